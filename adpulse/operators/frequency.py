@@ -118,7 +118,8 @@ def _block_and_mask(value: Column, shape: BloomShape) -> tuple[Column, Column]:
     bits = F.xxhash64(F.lit(shape.hashes), value)
     mask = None
     for i in range(shape.hashes):
-        bit = F.shiftleft(F.lit(1).cast("long"), F.shiftright(bits, 6 * i).bitwiseAND(F.lit(63)).cast("int"))
+        position = F.shiftright(bits, 6 * i).bitwiseAND(F.lit(63)).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), position)
         mask = bit if mask is None else mask.bitwiseOR(bit)
     return block, mask
 

@@ -129,12 +129,17 @@ def range_reach(sketches: DataFrame, start, end, ad_id: str | None = None, grain
     )
 
 
+def merge_by_key(sketches: DataFrame, keys=("ad_id", "bucket_start")) -> DataFrame:
+    """Merge every sketch of a key into one, with its estimate."""
+    return (
+        sketches.groupBy(*keys).agg(F.hll_union_agg("sketch").alias("sketch"))
+        .withColumn("users_estimate", F.hll_sketch_estimate("sketch"))
+    )
+
+
 def upsert_sketches(stored: DataFrame, new_sketches: DataFrame, keys=("ad_id", "bucket_start")) -> DataFrame:
     """Merge newly built sketches into a stored sketch table: a bucket that
     already exists is merged, never added as a second row."""
     keys = list(keys)
     both = stored.select(*keys, "sketch").unionByName(new_sketches.select(*keys, "sketch"))
-    return (
-        both.groupBy(*keys).agg(F.hll_union_agg("sketch").alias("sketch"))
-        .withColumn("users_estimate", F.hll_sketch_estimate("sketch"))
-    )
+    return merge_by_key(both, keys)
