@@ -96,8 +96,15 @@ def annotate_matches(
     return matched.unionByName(unmatched)
 
 
-def _earliest_first(ts: str, tie: str) -> list[Column]:
-    return [F.col(ts).asc_nulls_last(), F.col(tie).asc_nulls_last()]
+def _earliest_first(ts: str, tie: str, rest: Sequence[str] = ()) -> list[Column]:
+    """Earliest time, then smallest ``tie``, then the remaining columns, all
+    with nulls last: a total order, so the kept row is the same on every run
+    and on every recomputation of a lost task."""
+    return [F.col(c).asc_nulls_last() for c in (ts, tie, *rest)]
+
+
+def _others(df: DataFrame, *skip: str) -> list[str]:
+    return [c for c in df.columns if c not in skip]
 
 
 def dedupe_clicks(clicks: DataFrame, key: str = "impression_id", ts: str = "click_timestamp", tie: str = "click_id") -> DataFrame:
@@ -106,7 +113,7 @@ def dedupe_clicks(clicks: DataFrame, key: str = "impression_id", ts: str = "clic
 
     ``row_number() == 1`` lets Spark cut each key to one row inside every
     task before the shuffle, so repeats never cross the network."""
-    w = Window.partitionBy(key).orderBy(*_earliest_first(ts, tie))
+    w = Window.partitionBy(key).orderBy(*_earliest_first(ts, tie, _others(clicks, key, ts, tie)))
     keyed = clicks.where(F.col(key).isNotNull())
     kept = keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
     return kept.unionByName(clicks.where(F.col(key).isNull()))
@@ -131,7 +138,8 @@ def annotate_trust(
     )
     trusted = F.col("signed") & F.col("matched")
     keyed = annotated.where(F.col("impression_id").isNotNull())
-    w = Window.partitionBy("impression_id").orderBy(trusted.desc(), *_earliest_first(ts, "click_id"))
+    rest = _others(clicks, "impression_id", ts, "click_id")
+    w = Window.partitionBy("impression_id").orderBy(trusted.desc(), *_earliest_first(ts, "click_id", rest))
     keyed = keyed.withColumn("trusted_kept", trusted & (F.row_number().over(w) == 1))
     loose = annotated.where(F.col("impression_id").isNull()).withColumn("trusted_kept", F.lit(False))
     return keyed.unionByName(loose)

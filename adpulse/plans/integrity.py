@@ -124,7 +124,10 @@ SELECT click_id, ad_id, user_id, timezone('UTC', click_timestamp) AS click_times
        timezone('UTC', received_at) AS received_at, ip, country, impression_id, signature, user_agent
 FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY impression_id
-                               ORDER BY click_timestamp ASC NULLS LAST, click_id ASC NULLS LAST) AS rn
+                               ORDER BY click_timestamp ASC NULLS LAST, click_id ASC NULLS LAST, ad_id ASC NULLS LAST,
+                                        user_id ASC NULLS LAST, received_at ASC NULLS LAST, ip ASC NULLS LAST,
+                                        country ASC NULLS LAST, signature ASC NULLS LAST,
+                                        user_agent ASC NULLS LAST) AS rn
   FROM click_log WHERE impression_id IS NOT NULL
 ) WHERE rn = 1
 UNION ALL
