@@ -228,4 +228,69 @@ def read_clicks(spark: SparkSession, path: str) -> DataFrame:
     return read_history(spark, path, CLICK_LOG)
 
 
-__all__ = [name for name in dir() if not name.startswith("_")] + [BATCH_COLUMN]
+_RFC3339 = "'^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?([Zz]|[+-][0-9]{2}:[0-9]{2})$'"
+
+TOPIC_CLICK_MINUTE_COUNTS_SQL = """
+WITH m AS (
+  SELECT decode(value) AS v FROM topic_messages WHERE topic = 'clicks'
+), p AS (
+  SELECT json_extract_string(v, '$.adsId') AS ad_id, json_extract_string(v, '$.createdAt') AS created
+  FROM m WHERE json_valid(v) AND json_type(v) = 'OBJECT'
+), c AS (
+  SELECT ad_id, timezone('UTC', TRY_CAST(created AS TIMESTAMPTZ)) AS ts FROM p
+  WHERE ad_id IS NOT NULL AND regexp_matches(created, """ + _RFC3339 + """)
+)
+SELECT time_bucket(INTERVAL 1 MINUTE, ts, TIMESTAMP '1970-01-01') AS window_start,
+       time_bucket(INTERVAL 1 MINUTE, ts, TIMESTAMP '1970-01-01') + INTERVAL 1 MINUTE AS window_end,
+       ad_id, COUNT(*) AS click_count
+FROM c WHERE ts IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+UPDATE_LOG_COMPACTION_SQL = TOPIC_CLICK_MINUTE_COUNTS_SQL
+
+SALTED_TOPIC_ARRIVAL_COUNTS_SQL = """
+SELECT time_bucket(INTERVAL 1 MINUTE, timezone('UTC', timestamp), TIMESTAMP '1970-01-01') AS window_start,
+       time_bucket(INTERVAL 1 MINUTE, timezone('UTC', timestamp), TIMESTAMP '1970-01-01') + INTERVAL 1 MINUTE AS window_end,
+       split_part(decode(value), ':', 1) AS ad_id, COUNT(*) AS click_count
+FROM topic_messages WHERE topic = 'clicks-salted' GROUP BY 1, 2, 3
+"""
+
+LIVE_CLICK_COUNTER_STREAM_SQL = """
+WITH m AS (SELECT decode(value) AS v FROM topic_messages WHERE topic = 'ad-clicks')
+SELECT json_extract_string(v, '$.ad_id') AS ad_id, COUNT(*) AS click_count
+FROM m WHERE json_valid(v) AND json_type(v) = 'OBJECT' AND json_extract_string(v, '$.ad_id') IS NOT NULL
+GROUP BY 1
+"""
+
+CLICK_LOG_STREAM_WINDOW_COUNTS_SQL = """
+WITH c AS (
+  SELECT ad_id, timezone('UTC', click_timestamp) AS ts
+  FROM click_log WHERE ad_id IS NOT NULL AND click_timestamp IS NOT NULL
+)
+SELECT time_bucket(INTERVAL 1 MINUTE, ts, TIMESTAMP '1970-01-01') AS window_start,
+       time_bucket(INTERVAL 1 MINUTE, ts, TIMESTAMP '1970-01-01') + INTERVAL 1 MINUTE AS window_end,
+       ad_id, COUNT(*) AS click_count
+FROM c GROUP BY 1, 2, 3
+"""
+
+STREAM_VALID_CLICK_COUNTS_SQL = """
+WITH c AS (
+  SELECT ad_id, impression_id, date_trunc('hour', timezone('UTC', click_timestamp)) AS window_start
+  FROM click_log WHERE ad_id IS NOT NULL AND click_timestamp IS NOT NULL
+)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, ad_id,
+       COUNT(DISTINCT impression_id) + COUNT(*) FILTER (WHERE impression_id IS NULL) AS click_count
+FROM c GROUP BY 1, 2, 3
+"""
+
+STREAM_IMPRESSION_CLICK_MATCH_SQL = """
+WITH served AS (SELECT impression_id, MIN(served_at) AS served_at FROM impression_log GROUP BY 1)
+SELECT c.click_id, c.impression_id, c.ad_id, timezone('UTC', s.served_at) AS served_at,
+       timezone('UTC', c.click_timestamp) AS click_timestamp
+FROM click_log c JOIN served s ON c.impression_id = s.impression_id
+WHERE c.click_timestamp >= s.served_at AND c.click_timestamp <= s.served_at + INTERVAL 10 MINUTE
+"""
+
+STREAM_HOT_AD_SALTING_KEYS_SQL = """
+SELECT click_id, ad_id FROM click_log WHERE ad_id IS NOT NULL
+"""
