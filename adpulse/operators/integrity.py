@@ -119,32 +119,28 @@ def dedupe_clicks(clicks: DataFrame, key: str = "impression_id", ts: str = "clic
     return kept.unionByName(clicks.where(F.col(key).isNull()))
 
 
-def annotate_trust(
+def annotate_checks(
     clicks: DataFrame,
     impressions: DataFrame,
     key: bytes | str,
     ttl: str = "10 minutes",
     ts: str = "click_timestamp",
 ) -> DataFrame:
-    """Add ``signed``, ``matched`` and ``trusted_kept`` flags to every click.
-
-    A click is trusted when it is signed correctly and matched to a recent
-    impression; among trusted clicks sharing an impression the earliest is
-    kept. The window runs on the join's output, which is already partitioned
-    by impression id, so it adds no shuffle."""
+    """Add ``served_at``, ``match_status``, ``signed`` and ``matched`` to
+    every click."""
     annotated = annotate_matches(clicks, impressions, ttl, ts=ts)
-    annotated = annotated.withColumn("signed", signature_valid(key)).withColumn(
+    return annotated.withColumn("signed", signature_valid(key)).withColumn(
         "matched", F.col("match_status") == F.lit(MATCHED)
     )
-    trusted = F.col("signed") & F.col("matched")
-    keyed = annotated.where(F.col("impression_id").isNotNull())
-    rest = _others(clicks, "impression_id", ts, "click_id")
-    w = Window.partitionBy("impression_id").orderBy(trusted.desc(), *_earliest_first(ts, "click_id", rest))
-    keyed = keyed.withColumn("trusted_kept", trusted & (F.row_number().over(w) == 1))
-    loose = annotated.where(F.col("impression_id").isNull()).withColumn("trusted_kept", F.lit(False))
-    return keyed.unionByName(loose)
 
 
 def trusted_clicks(clicks: DataFrame, impressions: DataFrame, key: bytes | str, ttl: str = "10 minutes") -> DataFrame:
-    """The clicks kept as trustworthy, with the click log's columns."""
-    return annotate_trust(clicks, impressions, key, ttl).where(F.col("trusted_kept")).select(*clicks.columns)
+    """The clicks kept as trustworthy: signed correctly, matched to a recent
+    impression, and the earliest of the trusted clicks on each impression.
+
+    Keeping one row per impression is a row-number-equals-one filter, which
+    Spark trims inside every task before the shuffle; an impression id that
+    is replayed millions of times still sends one row per task."""
+    checked = annotate_checks(clicks, impressions, key, ttl)
+    trusted = checked.where(F.col("signed") & F.col("matched")).select(*clicks.columns)
+    return dedupe_clicks(trusted)

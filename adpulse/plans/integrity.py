@@ -69,16 +69,28 @@ def trusted_click_counts(spark: SparkSession, folder: str, key: str = SIGNING_KE
 
 
 def click_integrity_summary(spark: SparkSession, folder: str, key: str = SIGNING_KEY, ttl: str = TTL) -> DataFrame:
-    """Per UTC day and ad: logged, distinct, signed, matched and trusted clicks."""
-    flagged = integrity.annotate_trust(tables.clicks(spark, folder), tables.impressions(spark, folder), key, ttl)
-    rows = flagged.where(F.col("ad_id").isNotNull() & F.col("click_timestamp").isNotNull())
+    """Per UTC day and ad: logged, distinct, signed, matched and trusted clicks.
+
+    The per-row checks are summed in one aggregation; the trusted clicks are
+    chosen separately (one per impression) and counted per day and ad, then
+    joined on, so no impression's clicks are ever gathered into one task."""
+    clicks = tables.clicks(spark, folder)
+    impressions = tables.impressions(spark, folder)
+    present = F.col("ad_id").isNotNull() & F.col("click_timestamp").isNotNull()
+    day = utc_day("click_timestamp").alias("day_start")
+    checked = integrity.annotate_checks(clicks, impressions, key, ttl).where(present)
     as_long = lambda c: F.sum(F.col(c).cast("long"))  # noqa: E731 - a tiny local helper
-    return rows.groupBy(utc_day("click_timestamp").alias("day_start"), "ad_id").agg(
+    base = checked.groupBy(day, "ad_id").agg(
         F.count(F.lit(1)).alias("logged_rows"),
         F.count_distinct(F.struct(*CLICK_COLUMNS)).alias("distinct_rows"),
         as_long("signed").alias("signed"),
         as_long("matched").alias("matched"),
-        as_long("trusted_kept").alias("trusted"),
+    )
+    kept = integrity.trusted_clicks(clicks, impressions, key, ttl).where(present)
+    trusted = kept.groupBy(day, "ad_id").agg(F.count(F.lit(1)).alias("trusted"))
+    return base.join(trusted, on=["day_start", "ad_id"], how="left").select(
+        "day_start", "ad_id", "logged_rows", "distinct_rows", "signed", "matched",
+        F.coalesce("trusted", F.lit(0)).cast("bigint").alias("trusted"),
     )
 
 

@@ -113,3 +113,16 @@ def test_bloom_false_positive_rate(spark):
     hits = frequency.might_contain(probes, "v", bloom, shape).where("maybe_member").count()
     assert hits / 20000 <= 0.015
     assert frequency.might_contain(members, "v", bloom, shape).where("maybe_member").count() == 5000
+
+
+def test_a_replayed_impression_is_trimmed_before_the_shuffle(spark):
+    # Made-up traffic where one impression id carries a third of all clicks.
+    t0 = R.at("2024-08-10 01:00:00")
+    rows = [{"click_id": i, "ad_id": "a", "impression_id": "hot" if i % 3 == 0 else f"i{i}",
+             "click_timestamp": t0} for i in range(3000)]
+    kept = integrity.dedupe_clicks(R.clicks(spark, rows))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
+    got = [r for r in kept.collect() if r.impression_id == "hot"]
+    assert [r.click_id for r in got] == [0]
+    assert kept.count() == 2001
