@@ -60,6 +60,21 @@ def flatten_window(df: DataFrame, column: str = "window") -> DataFrame:
     )
 
 
+def with_time_bucket(df: DataFrame, grain: str = "minute", ts: str = "served_at", name: str = "bucket_start") -> DataFrame:
+    """Add the UTC bucket of each row as its own column, next to the key."""
+    return df.withColumn(name, floor_time(ts, grain))
+
+
+def filter_range(df: DataFrame, start, end, ts: str, key_value: str | None = None, key: str = "ad_id") -> DataFrame:
+    """Rows with ``start <= ts <= end`` (both ends included), optionally of
+    one key. A reversed range keeps nothing. Both tests are plain
+    comparisons on stored columns, so they reach the Parquet scan."""
+    cond = (F.col(ts) >= utc_literal(start)) & (F.col(ts) <= utc_literal(end))
+    if key_value is not None:
+        cond = cond & (F.col(key) == F.lit(key_value))
+    return df.where(cond)
+
+
 def period_counts(
     events: DataFrame, grain: str, key: str = "ad_id", ts: str = "click_timestamp", count_name: str = "click_count"
 ) -> DataFrame:

@@ -64,12 +64,16 @@ def update_log_compaction(spark: SparkSession, folder: str) -> DataFrame:
 # Salted click keys: arrival counts per minute, complete output.
 
 def count_salted_arrivals(spark: SparkSession, broker: Broker, output: str, checkpoint: str, size: str = "1 minute",
-                          trigger: dict | None = None) -> CompleteTable:
+                          trigger: dict | None = None, clock: str | None = "timestamp") -> CompleteTable:
     """Unsalt plain-text click keys and count arrivals per ad and window of
     arrival time, replacing the complete table after every micro-batch. The
-    default trigger is a one-minute processing-time trigger."""
+    default trigger is a one-minute processing-time trigger.
+
+    Arrival time is the message column ``clock`` (the broker's time by
+    default); with ``clock=None`` it is the processing time of the batch."""
+    arrived = F.col(clock) if clock else F.current_timestamp()
     values = stream_topic(spark, broker, "clicks-salted").select(
-        unsalted_key(msg.payload_text()).alias("ad_id"), F.col("timestamp").alias("arrived_at")
+        unsalted_key(msg.payload_text()).alias("ad_id"), arrived.alias("arrived_at")
     )
     counts = window_counts(values, size=size, ts="arrived_at")
     sink = CompleteTable(output)

@@ -100,6 +100,29 @@ class CompleteTable:
         return spark.read.schema(schema).parquet(self.path)
 
 
+def write_complete(stream: DataFrame, sink: str = "console", trigger: dict | None = None, path: str | None = None,
+                   checkpoint: str | None = None, name: str | None = None, order_by: Sequence | None = None
+                   ) -> StreamingQuery:
+    """Emit the whole result table after every micro-batch.
+
+    ``sink`` is 'console' (for people watching), 'memory' (queried as the
+    table ``name``) or 'parquet' (``path`` replaced each batch; needs a
+    checkpoint). ``trigger`` defaults to every minute."""
+    trigger = trigger or {"processingTime": "1 minute"}
+    if sink == "parquet":
+        if not (path and checkpoint):
+            raise ValueError("a parquet sink needs a path and a checkpoint")
+        return CompleteTable(path, order_by).start(stream, checkpoint, trigger, name)
+    writer = stream.writeStream.outputMode("complete").format(sink)
+    if sink == "console":
+        writer = writer.option("truncate", "false")
+    if name:
+        writer = writer.queryName(name)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.trigger(**trigger).start()
+
+
 def append_table(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append-mode file sink: exactly-once through the sink's own log."""
     return (

@@ -34,8 +34,9 @@ def test_no_python_in_the_plan(spark, small_dir, job):
 
 def test_range_filters_reach_the_scan(spark, small_dir):
     plan = _plan(reach.ad_range_slice(spark, small_dir))
-    assert "PushedFilters: [IsNotNull(ad_id), IsNotNull(served_at), EqualTo(ad_id,ad000007)" in plan
-    assert "GreaterThanOrEqual(served_at" in plan and "LessThanOrEqual(served_at" in plan
+    pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+    for part in ("EqualTo(ad_id,ad000007)", "GreaterThanOrEqual(served_at", "LessThanOrEqual(served_at"):
+        assert part in pushed
 
 
 def test_window_counts_read_two_columns(spark, small_dir):

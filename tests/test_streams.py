@@ -117,3 +117,14 @@ def test_stream_match_equals_batch_match(spark, mid_dir):
     batch = integrity.click_impression_match(spark, mid_dir).select("click_id", "impression_id", "click_timestamp")
     streamed = streams.stream_impression_click_match(spark, mid_dir).select("click_id", "impression_id", "click_timestamp")
     assert Counter(tuple(r) for r in batch.collect()) == Counter(tuple(r) for r in streamed.collect())
+
+
+def test_complete_output_to_memory(spark, mid_dir):
+    from adpulse.sources.sinks import run_to_end, write_complete
+
+    stream = tables.stream_table(spark, mid_dir, "click_log")
+    counts = jobs.watermarked_window_counts(stream, "1 day", None)
+    run_to_end(write_complete(counts, "memory", {"availableNow": True}, name="daily_board"))
+    assert spark.table("daily_board").count() == counts.sparkSession.read.parquet(
+        f"{mid_dir}/click_log.parquet").where("ad_id is not null and click_timestamp is not null").select(
+        F.window("click_timestamp", "1 day"), "ad_id").distinct().count()
