@@ -238,8 +238,9 @@ TOPIC_CLICK_MINUTE_COUNTS_SQL = """
 WITH m AS (
   SELECT decode(value) AS v FROM topic_messages WHERE topic = 'clicks'
 ), p AS (
-  SELECT json_extract_string(v, '$.adsId') AS ad_id, json_extract_string(v, '$.createdAt') AS created
-  FROM m WHERE json_valid(v) AND json_type(v) = 'OBJECT'
+  SELECT CASE WHEN json_valid(v) THEN json_extract_string(v, '$.adsId') END AS ad_id,
+         CASE WHEN json_valid(v) THEN json_extract_string(v, '$.createdAt') END AS created
+  FROM m WHERE CASE WHEN json_valid(v) THEN json_type(v) = 'OBJECT' ELSE false END
 ), c AS (
   SELECT ad_id, timezone('UTC', TRY_CAST(created AS TIMESTAMPTZ)) AS ts FROM p
   WHERE ad_id IS NOT NULL AND regexp_matches(created, """ + _RFC3339 + """)
@@ -261,8 +262,11 @@ FROM topic_messages WHERE topic = 'clicks-salted' GROUP BY 1, 2, 3
 
 LIVE_CLICK_COUNTER_STREAM_SQL = """
 WITH m AS (SELECT decode(value) AS v FROM topic_messages WHERE topic = 'ad-clicks')
-SELECT json_extract_string(v, '$.ad_id') AS ad_id, COUNT(*) AS click_count
-FROM m WHERE json_valid(v) AND json_type(v) = 'OBJECT' AND json_extract_string(v, '$.ad_id') IS NOT NULL
+SELECT ad_id, COUNT(*) AS click_count FROM (
+  SELECT CASE WHEN json_valid(v) AND json_type(CASE WHEN json_valid(v) THEN v END) = 'OBJECT'
+              THEN json_extract_string(CASE WHEN json_valid(v) THEN v END, '$.ad_id') END AS ad_id
+  FROM m
+) WHERE ad_id IS NOT NULL
 GROUP BY 1
 """
 

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from adpulse.plans import counting, integrity, reach, serving, skew
+from adpulse.plans import counting, integrity, messages, reach, serving, skew
 from tests.conftest import data_root
 from tests.support import assert_same_rows
 
@@ -35,6 +35,10 @@ CASES = [
     (integrity.click_impression_match, integrity.CLICK_IMPRESSION_MATCH_SQL),
     (integrity.unmatched_click_report, integrity.UNMATCHED_CLICK_REPORT_SQL),
     (integrity.click_dedupe, integrity.CLICK_DEDUPE_SQL),
+    (messages.click_beacon_parse, messages.CLICK_BEACON_PARSE_SQL),
+    (messages.click_message_rejects, messages.CLICK_MESSAGE_REJECTS_SQL),
+    (messages.impression_feed_parse, messages.IMPRESSION_FEED_PARSE_SQL),
+    (messages.impression_message_rejects, messages.IMPRESSION_MESSAGE_REJECTS_SQL),
 ]
 
 
