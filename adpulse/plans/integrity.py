@@ -97,12 +97,11 @@ def click_integrity_summary(spark: SparkSession, folder: str, key: str = SIGNING
 def seen_impression_filter(spark: SparkSession, folder: str, fp_rate: float = 0.01) -> DataFrame:
     """Clicks flagged by a Bloom filter of all served impression ids.
 
-    The filter is sized from an estimate of the distinct served ids (padded
-    by 5% for the estimate's error) before it is built, so its size is known
-    up front."""
+    The filter is sized before it is built from the number of impression
+    rows, an upper bound on the distinct ids that Parquet answers from its
+    footers, so its size is known up front and never too small."""
     served = tables.impressions(spark, folder).select("impression_id")
-    estimate = served.agg(F.approx_count_distinct("impression_id", 0.01)).first()[0] or 0
-    shape = frequency.BloomShape.for_items(int(estimate * 1.05) + 1, fp_rate)
+    shape = frequency.BloomShape.for_items(served.count(), fp_rate)
     bloom = frequency.build_bloom_filter(served, "impression_id", shape)
     clicks = tables.clicks(spark, folder).select("click_id", "impression_id")
     return frequency.might_contain(clicks, "impression_id", bloom, shape, name="maybe_served")

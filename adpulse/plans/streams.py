@@ -18,7 +18,7 @@ from adpulse.operators.counts import window_counts
 from adpulse.plans.skew import MIN_SHARE, SUB_KEYS
 from adpulse.sources import tables
 from adpulse.sources.files import read_history
-from adpulse.sources.sinks import BATCH_COLUMN, CompleteTable, KeyedUpdates, append_table, compact, run_to_end
+from adpulse.sources.sinks import CompleteTable, KeyedUpdates, append_table, compact, run_to_end, run_together
 from adpulse.sources.tables import CLICK_LOG
 from adpulse.sources.topics import Broker, stream_topic
 from adpulse.sources.workspace import run_folder
@@ -41,9 +41,11 @@ def count_click_topic(spark: SparkSession, broker: Broker, output: str, checkpoi
     clicks per ad and event-time window with a watermark, and upsert each
     micro-batch's changed totals into ``output/counts``."""
     decoded = msg.decode_click_beacons(stream_topic(spark, broker, "clicks", starting_offsets))
-    jobs.quarantine_rejects(decoded, f"{output}/rejects", f"{checkpoint}/rejects", trigger)
+    rejects = jobs.start_quarantine(decoded, f"{output}/rejects", f"{checkpoint}/rejects", trigger)
     counts = jobs.watermarked_window_counts(msg.valid(decoded), size, delay, ts="ts")
-    return jobs.upsert_window_counts(counts, f"{output}/counts", f"{checkpoint}/counts", trigger)
+    sink = KeyedUpdates(f"{output}/counts", jobs.WINDOW_KEYS)
+    run_together([rejects, sink.start(counts, f"{checkpoint}/counts", "update", trigger)])
+    return sink
 
 
 def topic_click_minute_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,10 +122,10 @@ def count_live_clicks(spark: SparkSession, broker: Broker, output: str, checkpoi
     """Running click total per ad from the live click topic, upserted per
     micro-batch; unreadable messages are quarantined."""
     decoded = msg.decode_live_clicks(stream_topic(spark, broker, "ad-clicks", starting_offsets))
-    jobs.quarantine_rejects(decoded, f"{output}/rejects", f"{checkpoint}/rejects", trigger)
+    rejects = jobs.start_quarantine(decoded, f"{output}/rejects", f"{checkpoint}/rejects", trigger)
     totals = msg.valid(decoded).groupBy("ad_id").agg(F.count(F.lit(1)).alias("click_count"))
     sink = KeyedUpdates(f"{output}/totals", ["ad_id"])
-    run_to_end(sink.start(totals, f"{checkpoint}/totals", "update", trigger))
+    run_together([rejects, sink.start(totals, f"{checkpoint}/totals", "update", trigger)])
     return sink
 
 

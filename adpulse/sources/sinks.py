@@ -134,7 +134,20 @@ def append_table(stream: DataFrame, path: str, checkpoint: str, trigger: dict |
 
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for a bounded (available-now) stream and raise its error."""
-    query.awaitTermination()
-    error = query.exception()
-    if error is not None:
-        raise error
+    run_together([query])
+
+
+def run_together(queries: list[StreamingQuery]) -> None:
+    """Supervise streams that run side by side: return when all have ended,
+    and if one fails, stop the others and raise its error. Continuous
+    streams keep this call blocked for as long as they run."""
+    while True:
+        running = [q for q in queries if q.isActive]
+        failed = [q for q in queries if not q.isActive and q.exception() is not None]
+        if failed:
+            for q in running:
+                q.stop()
+            raise failed[0].exception()
+        if not running:
+            return
+        running[0].awaitTermination(1)

@@ -19,6 +19,8 @@ from adpulse.functions import messages as msg
 from adpulse.functions.time import interval_micros
 from adpulse.operators import reach
 from adpulse.operators.counts import window_counts
+from pyspark.sql.streaming import StreamingQuery
+
 from adpulse.sources.sinks import KeyedUpdates, run_to_end
 
 WINDOW_KEYS = ["window_start", "ad_id"]
@@ -58,17 +60,17 @@ def upsert_window_counts(stream_counts: DataFrame, output: str, checkpoint: str,
     return sink
 
 
-def quarantine_rejects(decoded: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> None:
-    """Append rejected messages with their reason to a quarantine table."""
+def start_quarantine(decoded: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start appending rejected messages, with their reason, to a quarantine
+    table; the caller supervises the returned stream."""
     rejected = msg.rejects(decoded).select(
         "topic", "partition", "offset", "raw", F.col("reject_reason").alias("reason")
     )
-    query = (
+    return (
         rejected.writeStream.outputMode("append").format("parquet")
         .option("path", output).option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True})).start()
     )
-    run_to_end(query)
 
 
 class SketchLog:
@@ -96,6 +98,14 @@ class SketchLog:
         """One row per ad and minute: every stored sketch of the key merged."""
         return reach.merge_by_key(self.stored(spark), self.KEYS)
 
+    def compact(self, spark: SparkSession, target: str) -> DataFrame:
+        """Write the merged table, partitioned by day, to ``target`` (a new
+        folder) so readers merge one row per key instead of one per batch.
+        The batch folders stay readable until readers switch over."""
+        merged = self.merged(spark).withColumn(reach.DAY_PARTITION, reach.utc_date("bucket_start"))
+        merged.write.mode("overwrite").partitionBy(reach.DAY_PARTITION).parquet(target)
+        return spark.read.parquet(target)
+
 
 def ingest_impression_sketches(
     spark: SparkSession,
