@@ -79,12 +79,11 @@ def click_integrity_summary(spark: SparkSession, folder: str, key: str = SIGNING
     present = F.col("ad_id").isNotNull() & F.col("click_timestamp").isNotNull()
     day = utc_day("click_timestamp").alias("day_start")
     checked = integrity.annotate_checks(clicks, impressions, key, ttl).where(present)
-    as_long = lambda c: F.sum(F.col(c).cast("long"))  # noqa: E731 - a tiny local helper
     base = checked.groupBy(day, "ad_id").agg(
         F.count(F.lit(1)).alias("logged_rows"),
         F.count_distinct(F.struct(*CLICK_COLUMNS)).alias("distinct_rows"),
-        as_long("signed").alias("signed"),
-        as_long("matched").alias("matched"),
+        F.count_if(F.col("signed")).alias("signed"),
+        F.count_if(F.col("matched")).alias("matched"),
     )
     kept = integrity.trusted_clicks(clicks, impressions, key, ttl).where(present)
     trusted = kept.groupBy(day, "ad_id").agg(F.count(F.lit(1)).alias("trusted"))

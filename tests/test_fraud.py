@@ -29,7 +29,9 @@ def test_signals_match_a_brute_force_recount(spark):
     got = {r.click_id: r for r in score_clicks(R.clicks(spark, clicks), R.impressions(spark, imps)).collect()}
     assert len(got) == len(clicks)
 
-    minute = lambda t: t.replace(second=0, microsecond=0)  # noqa: E731 - a tiny local helper
+    def minute(t):
+        return t.replace(second=0, microsecond=0)
+
     per_user = Counter((c["user_id"], c["ad_id"], minute(c["click_timestamp"])) for c in clicks
                        if c["user_id"] and c["ad_id"] and c["click_timestamp"])
     per_ip = Counter((c["ip"], minute(c["click_timestamp"])) for c in clicks if c["click_timestamp"])
