@@ -16,12 +16,14 @@ import sys
 from pyspark.sql import SparkSession
 
 from adpulse.plans import files, serving, streams
+from adpulse.session import apply_scale_defaults
 from adpulse.sources.topics import Broker
 
 
 def _broker(args) -> Broker:
     options = dict(opt.split("=", 1) for opt in (args.kafka_option or []))
-    return Broker(files=args.messages, bootstrap_servers=args.bootstrap_servers, options=options)
+    return Broker(files=args.messages, bootstrap_servers=args.bootstrap_servers, options=options,
+                  max_per_trigger=args.max_per_trigger)
 
 
 def _trigger(args) -> dict:
@@ -32,6 +34,8 @@ def _topic_args(p: argparse.ArgumentParser) -> None:
     p.add_argument("--messages", help="message files (Parquet with broker columns)")
     p.add_argument("--bootstrap-servers")
     p.add_argument("--kafka-option", action="append", help="extra Kafka client option key=value")
+    p.add_argument("--max-per-trigger", type=int,
+                   help="cap on offsets (Kafka) or files (message files) read per micro-batch")
     p.add_argument("--output", required=True)
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--once", action="store_true", help="process what is available, then stop")
@@ -87,6 +91,7 @@ def parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"adpulse-{args.job}").getOrCreate()
+    apply_scale_defaults(spark)
     if args.job == "batch-view":
         serving.refresh_batch_view(spark, args.clicks, args.impressions, args.output, args.cutoff)
     elif args.job == "export":

@@ -25,11 +25,14 @@ class Broker:
 
     ``files`` points at message files (a Parquet file or folder); otherwise
     ``bootstrap_servers`` and any ``kafka.*`` options (for example SASL and
-    TLS settings) describe a Kafka cluster."""
+    TLS settings) describe a Kafka cluster. ``max_per_trigger`` caps one
+    micro-batch (offsets for Kafka, files for message files), so a backlog
+    after an outage is worked off in bounded batches."""
 
     files: str | None = None
     bootstrap_servers: str | None = None
     options: dict[str, str] = field(default_factory=dict)
+    max_per_trigger: int | None = None
 
     def kafka_options(self) -> dict[str, str]:
         if not self.bootstrap_servers:
@@ -74,16 +77,20 @@ def stream_topic(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Subscribe to ``topic`` as a stream of messages."""
+    cap = max_files_per_trigger or broker.max_per_trigger
     if broker.files:
         reader = spark.readStream.schema(TOPIC_MESSAGES)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        if cap:
+            reader = reader.option("maxFilesPerTrigger", cap)
         return reader.parquet(_file_glob(broker.files)).where(F.col("topic") == topic)
-    return (
+    reader = (
         spark.readStream.format("kafka").options(**broker.kafka_options())
-        .option("subscribe", topic).option("startingOffsets", starting_offsets).load()
-        .select(*MESSAGE_COLUMNS)
+        .option("subscribe", topic).option("startingOffsets", starting_offsets)
+        .option("failOnDataLoss", "true")
     )
+    if broker.max_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", broker.max_per_trigger)
+    return reader.load().select(*MESSAGE_COLUMNS)
 
 
 def publish(messages: DataFrame, broker: Broker, path: str | None = None) -> None:

@@ -2,7 +2,21 @@
 
 from __future__ import annotations
 
+import pytest
+
 from adpulse import cli
+from adpulse.session import SCALE_DEFAULTS
+
+
+@pytest.fixture(autouse=True)
+def restore_settings(spark):
+    before = {k: spark.conf.get(k, None) for k in SCALE_DEFAULTS}
+    yield
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 def test_export_and_batch_view_from_the_command_line(spark, mid_dir, scratch):
