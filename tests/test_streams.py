@@ -128,3 +128,26 @@ def test_complete_output_to_memory(spark, mid_dir):
     assert spark.table("daily_board").count() == counts.sparkSession.read.parquet(
         f"{mid_dir}/click_log.parquet").where("ad_id is not null and click_timestamp is not null").select(
         F.window("click_timestamp", "1 day"), "ad_id").distinct().count()
+
+
+def test_topic_jobs_resume_without_loss_or_repeats(spark, mid_dir, scratch):
+    topic = tables.messages(spark, mid_dir)
+    cut = F.lit(R.at("2026-03-16 00:00:00"))
+    landing = f"{scratch}/messages"
+    topic.where(F.col("timestamp") < cut).write.parquet(landing)
+    broker = streams.Broker(files=landing)
+    live = streams.count_live_clicks(spark, broker, f"{scratch}/live", f"{scratch}/live_cp")
+    log = streams.ingest_sketches(spark, broker, f"{scratch}/sk", f"{scratch}/sk_cp")
+    first = live.latest(spark, jobs.AD_COUNT_SCHEMA).count()
+    assert first > 0
+
+    topic.where(F.col("timestamp") >= cut).write.mode("append").parquet(landing)
+    live = streams.count_live_clicks(spark, broker, f"{scratch}/live", f"{scratch}/live_cp")
+    log = streams.ingest_sketches(spark, broker, f"{scratch}/sk", f"{scratch}/sk_cp")
+    # A third run with nothing new changes nothing.
+    live = streams.count_live_clicks(spark, broker, f"{scratch}/live", f"{scratch}/live_cp")
+
+    assert_same_rows(live.latest(spark, jobs.AD_COUNT_SCHEMA), mid_dir, streams.LIVE_CLICK_COUNTER_STREAM_SQL)
+    resumed = {(r.ad_id, r.bucket_start): r.users_estimate for r in log.merged(spark).collect()}
+    at_once = {(r.ad_id, r.bucket_start): r.users_estimate for r in streams.impression_sketch_ingest(spark, mid_dir).collect()}
+    assert resumed == at_once
