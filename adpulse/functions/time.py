@@ -48,6 +48,16 @@ def floor_time(ts: Column | str, grain: str) -> Column:
     raise ValueError(f"unknown time grain: {grain!r}")
 
 
+def next_period(ts: Column | str, grain: str) -> Column:
+    """Start of the UTC period after the one holding ``ts``."""
+    start = floor_time(ts, grain)
+    if grain in GRAIN_MICROS:
+        return F.timestamp_micros(F.unix_micros(start) + F.lit(GRAIN_MICROS[grain]))
+    day = F.date_from_unix_date((F.unix_micros(start) / F.lit(DAY_MICROS)).cast("int"))
+    months = 1 if grain == "month" else 12
+    return F.timestamp_micros(F.unix_date(F.add_months(day, months)).cast("long") * F.lit(DAY_MICROS))
+
+
 def utc_day(ts: Column | str) -> Column:
     """UTC midnight of the timestamp's day."""
     return floor_time(ts, "day")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.functions.time import floor_time, next_period, utc_literal
 from adpulse.operators import catalog as cat_ops
 from adpulse.operators.counts import click_metrics, period_counts, rollup_counts, window_counts
 from adpulse.operators.ranking import leaderboard, rank_ads, top_ads
@@ -65,10 +66,19 @@ def advertiser_click_metrics(
     grain: str = "day",
 ) -> DataFrame:
     """Clicks per day for each ad of the advertiser that owns ``ad_id``,
-    read from minute counts, both end days included."""
+    read from minute counts, both end days included.
+
+    The clicks are narrowed before counting: a plain range on the stored
+    time column (pushed into the Parquet scan) and a semi-join with the
+    advertiser's ads, which adaptive execution broadcasts when small."""
     ads = cat_ops.advertiser_ads(tables.catalog(spark, folder), ad_id)
-    counts = minute_click_counts(tables.clicks(spark, folder))
-    return click_metrics(counts, start, end, grain=grain, ad_ids=ads).select("period_start", "ad_id", "click_count")
+    first = floor_time(utc_literal(start), grain)
+    after_last = next_period(utc_literal(end), grain)
+    clicks = tables.clicks(spark, folder).where(
+        (F.col("click_timestamp") >= first) & (F.col("click_timestamp") < after_last)
+    ).join(ads.select("ad_id"), on="ad_id", how="left_semi")
+    counts = minute_click_counts(clicks)
+    return click_metrics(counts, start, end, grain=grain).select("period_start", "ad_id", "click_count")
 
 
 _CLICKS_CTE = """

@@ -77,3 +77,21 @@ def test_click_metrics_includes_both_end_days(spark):
     df = R.clicks(spark, [{"ad_id": "a", "click_timestamp": R.at(t)} for t in times])
     out = click_metrics(period_counts(df, "minute"), "2024-03-09T00:00:00Z", "2024-03-22T00:00:00Z", "day", ["a"])
     assert Counter(r.period_start.day for r in out.collect()) == Counter({9: 1, 22: 1})
+
+
+def test_next_period_handles_calendar_months(spark):
+    from adpulse.functions.time import next_period
+
+    df = spark.createDataFrame([(R.at("2024-01-31 23:59:59"),), (R.at("2024-12-05 00:00:00"),)], "ts timestamp")
+    got = [r.n for r in df.select(next_period("ts", "month").alias("n")).collect()]
+    assert got == [R.at("2024-02-01 00:00:00"), R.at("2025-01-01 00:00:00")]
+    assert [r.n for r in df.select(next_period("ts", "hour").alias("n")).collect()][0] == R.at("2024-02-01 00:00:00")
+
+
+def test_advertiser_query_by_month(spark, mid_dir):
+    days = counting.advertiser_click_metrics(spark, mid_dir)
+    months = counting.advertiser_click_metrics(spark, mid_dir, start="2026-03-01T00:00:00Z", end="2026-03-31T00:00:00Z",
+                                               grain="month")
+    by_month = {r.ad_id: r.click_count for r in months.collect()}
+    assert set(by_month) >= {r.ad_id for r in days.collect()}
+    assert all(r.period_start == R.at("2026-03-01 00:00:00") for r in months.collect())

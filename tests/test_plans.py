@@ -46,3 +46,9 @@ def test_window_counts_read_two_columns(spark, small_dir):
 
 def test_hot_list_is_broadcast(spark, small_dir):
     assert "BroadcastHashJoin" in _plan(skew.hot_ad_salting(spark, small_dir))
+
+
+def test_advertiser_query_pushes_its_time_range(spark, small_dir):
+    plan = _plan(counting.advertiser_click_metrics(spark, small_dir))
+    scans = [p for p in plan.split("PushedFilters: [")[1:] if "click_timestamp" in p.split("]", 1)[0]]
+    assert any("GreaterThanOrEqual(click_timestamp" in p.split("]", 1)[0] for p in scans)
