@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from adpulse.plans import counting, integrity, messages, reach, serving, skew
+from adpulse.plans import breakdowns, counting, integrity, messages, reach, serving, skew
 from tests.conftest import data_root
 from tests.support import assert_same_rows
 
@@ -39,6 +39,9 @@ CASES = [
     (messages.click_message_rejects, messages.CLICK_MESSAGE_REJECTS_SQL),
     (messages.impression_feed_parse, messages.IMPRESSION_FEED_PARSE_SQL),
     (messages.impression_message_rejects, messages.IMPRESSION_MESSAGE_REJECTS_SQL),
+    (breakdowns.country_click_counts, breakdowns.COUNTRY_CLICK_COUNTS_SQL),
+    (breakdowns.user_frequency_report, breakdowns.USER_FREQUENCY_REPORT_SQL),
+    (breakdowns.placement_ctr, breakdowns.PLACEMENT_CTR_SQL),
 ]
 
 
