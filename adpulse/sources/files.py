@@ -63,5 +63,10 @@ def write_capped_parquet(df: DataFrame, path: str, max_records: int = 100) -> No
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with headed CSV; times as UTC 'yyyy-MM-dd HH:mm:ss'."""
-    df.write.mode("overwrite").options(**_UTC_CSV).csv(path)
+    """Replace ``path`` with headed CSV; times as UTC 'yyyy-MM-dd HH:mm:ss'.
+    Leading and trailing spaces are kept (the writer trims them by default)."""
+    (
+        df.write.mode("overwrite").options(**_UTC_CSV)
+        .options(ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+        .csv(path)
+    )

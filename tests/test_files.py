@@ -56,3 +56,18 @@ def test_csv_stream_leaderboard_is_sorted(spark, scratch):
     assert [(r.window_start.minute, r.ad_id, r.click_count) for r in board] == [
         (0, "ad001", 3), (0, "ad002", 1), (2, "ad003", 2), (2, "ad001", 1), (2, "ad002", 1)]
     assert os.path.isdir(f"{scratch}/cp")
+
+
+def test_click_csv_keeps_spaces_and_nulls(spark, scratch):
+    # Made-up rows with padded text, an empty string and nulls.
+    rows = R.clicks(spark, [
+        {"ad_id": " ad1 ", "click_timestamp": R.at("2024-08-10 01:02:03"), "user_id": "", "ip": None, "country": "IN "},
+        {"ad_id": None, "click_timestamp": None, "user_id": None, "ip": "1.2.3.4", "country": None},
+    ])
+    write_csv(rows.select("ad_id", "click_timestamp", F.col("user_id").alias("user"), "ip", "country"), f"{scratch}/c")
+    from adpulse.sources.files import read_clicks_csv
+
+    back = sorted(read_clicks_csv(spark, f"{scratch}/c").collect(), key=lambda r: r.ip or "")
+    # An empty field means null in these files, so the empty user reads back as null.
+    assert tuple(back[0]) == (" ad1 ", R.at("2024-08-10 01:02:03"), None, None, "IN ")
+    assert tuple(back[1]) == (None, None, None, "1.2.3.4", None)
