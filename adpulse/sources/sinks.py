@@ -11,7 +11,8 @@ micro-batch, for complete-mode queries.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,40 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "batch_id"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_BUILT_IN_SHUFFLE_PARTITIONS = "200"
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions for a new stream's state: the session's shuffle setting
+    when it was chosen on purpose, otherwise the cluster's default
+    parallelism. Adaptive execution never resizes streaming state, so
+    Spark's built-in 200 would make every micro-batch run 200 state tasks
+    however small the state is."""
+    current = spark.conf.get(SHUFFLE_PARTITIONS)
+    if spark.sparkContext.getConf().contains(SHUFFLE_PARTITIONS) or current != _BUILT_IN_SHUFFLE_PARTITIONS:
+        return int(current)
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def stream_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+    """Start streams inside this block with ``partitions`` state partitions.
+
+    A stream copies the session's settings when it starts, and a restarted
+    stream keeps the count stored in its checkpoint, so the session setting
+    is only changed while the stream starts."""
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(partitions or state_partitions(spark)))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)
+
+
+def start_stream(writer, spark: SparkSession, partitions: int | None = None) -> StreamingQuery:
+    with stream_partitions(spark, partitions):
+        return writer.start()
 
 
 class KeyedUpdates:
@@ -41,7 +76,7 @@ class KeyedUpdates:
         if name:
             writer = writer.queryName(name)
         writer = writer.trigger(**(trigger or {"availableNow": True}))
-        return writer.start()
+        return start_stream(writer, stream.sparkSession)
 
     def read_log(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """Every stored row with its ``batch_id``."""
@@ -94,7 +129,7 @@ class CompleteTable:
         )
         if name:
             writer = writer.queryName(name)
-        return writer.trigger(**(trigger or {"availableNow": True})).start()
+        return start_stream(writer.trigger(**(trigger or {"availableNow": True})), stream.sparkSession)
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         return spark.read.schema(schema).parquet(self.path)
@@ -120,16 +155,17 @@ def write_complete(stream: DataFrame, sink: str = "console", trigger: dict | Non
         writer = writer.queryName(name)
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
-    return writer.trigger(**trigger).start()
+    return start_stream(writer.trigger(**trigger), stream.sparkSession)
 
 
 def append_table(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append-mode file sink: exactly-once through the sink's own log."""
-    return (
+    writer = (
         stream.writeStream.outputMode("append").format("parquet")
         .option("path", path).option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True})).start()
+        .trigger(**(trigger or {"availableNow": True}))
     )
+    return start_stream(writer, stream.sparkSession)
 
 
 def run_to_end(query: StreamingQuery) -> None:

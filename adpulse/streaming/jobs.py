@@ -21,7 +21,7 @@ from adpulse.operators import reach
 from adpulse.operators.counts import window_counts
 from pyspark.sql.streaming import StreamingQuery
 
-from adpulse.sources.sinks import KeyedUpdates, run_to_end
+from adpulse.sources.sinks import KeyedUpdates, run_to_end, start_stream
 
 WINDOW_KEYS = ["window_start", "ad_id"]
 WINDOW_COUNT_SCHEMA = T.StructType([
@@ -66,11 +66,12 @@ def start_quarantine(decoded: DataFrame, output: str, checkpoint: str, trigger:
     rejected = msg.rejects(decoded).select(
         "topic", "partition", "offset", "raw", F.col("reject_reason").alias("reason")
     )
-    return (
+    writer = (
         rejected.writeStream.outputMode("append").format("parquet")
         .option("path", output).option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True})).start()
+        .trigger(**(trigger or {"availableNow": True}))
     )
+    return start_stream(writer, decoded.sparkSession)
 
 
 class SketchLog:
@@ -133,10 +134,11 @@ def ingest_impression_sketches(
         finally:
             decoded.unpersist()
 
-    query = (
+    writer = (
         impressions_stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(process).trigger(**(trigger or {"availableNow": True})).start()
+        .foreachBatch(process).trigger(**(trigger or {"availableNow": True}))
     )
+    query = start_stream(writer, spark)
     run_to_end(query)
     return log
 

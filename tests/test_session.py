@@ -27,3 +27,17 @@ def test_kafka_options_come_from_the_caller():
     assert opts["kafka.bootstrap.servers"] == "broker.example:9093"
     assert opts["kafka.security.protocol"] == "SASL_SSL"
     assert 'username="user"' in opts["kafka.sasl.jaas.config"]
+
+
+def test_state_partitions_follow_a_deliberate_setting(spark):
+    from adpulse.sources.sinks import SHUFFLE_PARTITIONS, state_partitions, stream_partitions
+
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    try:
+        spark.conf.set(SHUFFLE_PARTITIONS, "3")
+        assert state_partitions(spark) == 3
+        with stream_partitions(spark, 5):
+            assert spark.conf.get(SHUFFLE_PARTITIONS) == "5"
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == "3"
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)
