@@ -17,7 +17,6 @@ from adpulse.operators import reach, skew
 from adpulse.operators.counts import window_counts
 from adpulse.plans.skew import MIN_SHARE, SUB_KEYS
 from adpulse.sources import tables
-from adpulse.sources.files import read_history
 from adpulse.sources.sinks import CompleteTable, KeyedUpdates, append_table, compact, run_to_end, run_together
 from adpulse.sources.tables import CLICK_LOG
 from adpulse.sources.topics import Broker, stream_topic
@@ -230,10 +229,6 @@ def late_drop_audit(raw_clicks: DataFrame, streamed_counts: DataFrame, size: str
     return out.where(F.col("dropped") > 0)
 
 
-def read_clicks(spark: SparkSession, path: str) -> DataFrame:
-    return read_history(spark, path, CLICK_LOG)
-
-
 _RFC3339 = "'^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?([Zz]|[+-][0-9]{2}:[0-9]{2})$'"
 
 TOPIC_CLICK_MINUTE_COUNTS_SQL = """
