@@ -111,3 +111,18 @@ def test_sketch_upsert_matches_building_at_once(spark, mid_dir, scratch):
 
 def test_topic_schema_is_the_broker_shape():
     assert [f.name for f in TOPIC_MESSAGES.fields][:3] == ["key", "value", "topic"]
+
+
+def test_ingested_sketches_are_accurate(spark, mid_dir):
+    from adpulse.plans import messages
+
+    got = {(r.ad_id, r.bucket_start): r.users_estimate for r in streams.impression_sketch_ingest(spark, mid_dir).collect()}
+    exact = sql_rows(mid_dir, "SELECT ad_id, date_trunc('minute', ts), COUNT(DISTINCT user_id) FROM ("
+                     + messages.IMPRESSION_FEED_PARSE_SQL + ") GROUP BY 1, 2")
+    assert len(got) == len(exact)
+    assert all(_within(got[(a, b)], n) for a, b, n in exact)
+    lookup = streams.sketch_range_reach_lookup(spark, mid_dir).collect()[0]
+    want = sql_rows(mid_dir, "SELECT COUNT(DISTINCT user_id) FROM (" + messages.IMPRESSION_FEED_PARSE_SQL + """)
+        WHERE ad_id = 'ad000007' AND date_trunc('minute', ts)
+              BETWEEN TIMESTAMP '2026-03-09 14:00:00' AND TIMESTAMP '2026-03-15 14:10:00'""")[0][0]
+    assert _within(lookup.reach, want)
