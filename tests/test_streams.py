@@ -151,3 +151,23 @@ def test_topic_jobs_resume_without_loss_or_repeats(spark, mid_dir, scratch):
     resumed = {(r.ad_id, r.bucket_start): r.users_estimate for r in log.merged(spark).collect()}
     at_once = {(r.ad_id, r.bucket_start): r.users_estimate for r in streams.impression_sketch_ingest(spark, mid_dir).collect()}
     assert resumed == at_once
+
+
+def test_compaction_keeps_the_latest_total_and_is_stable(spark, scratch):
+    from adpulse.sources.sinks import compact
+
+    sink = KeyedUpdates(f"{scratch}/log", jobs.WINDOW_KEYS)
+    t1, t2, t3 = R.at("2024-08-10 01:00:00"), R.at("2024-08-10 01:01:00"), R.at("2024-08-10 01:02:00")
+    batches = [[(t1, t2, "a", 1), (t1, t2, "b", 2)], [(t1, t2, "a", 4)], [(t2, t3, "a", 1), (t1, t2, "b", 7)]]
+    for n, rows in enumerate(batches):
+        sink.write_batch(spark.createDataFrame(rows, jobs.WINDOW_COUNT_SCHEMA), n)
+    once = compact(spark, sink.path, f"{scratch}/c1", jobs.WINDOW_KEYS, jobs.WINDOW_COUNT_SCHEMA)
+    got = {(r.window_start, r.ad_id): r.click_count for r in once.collect()}
+    assert got == {(t1, "a"): 4, (t1, "b"): 7, (t2, "a"): 1}
+    # Compacting the compacted table again (as a single batch) gives the same rows.
+    again_log = KeyedUpdates(f"{scratch}/log2", jobs.WINDOW_KEYS)
+    again_log.write_batch(once, 0)
+    twice = compact(spark, again_log.path, f"{scratch}/c2", jobs.WINDOW_KEYS, jobs.WINDOW_COUNT_SCHEMA)
+    assert Counter(tuple(r) for r in twice.collect()) == Counter(tuple(r) for r in once.collect())
+    # The batch folders stay readable after the compaction.
+    assert sink.read_log(spark, jobs.WINDOW_COUNT_SCHEMA).count() == 5
