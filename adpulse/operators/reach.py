@@ -14,12 +14,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adpulse.functions.time import GRAIN_MICROS, as_utc, floor_time, utc_literal
 
 LG_K = 14
 DAY_PARTITION = "bucket_day"
 
+# A stored minute sketch table, partitioned by the bucket's UTC date.
+SKETCH_TABLE = T.StructType([
+    T.StructField("ad_id", T.StringType()),
+    T.StructField("bucket_start", T.TimestampType()),
+    T.StructField("sketch", T.BinaryType()),
+    T.StructField("users_estimate", T.LongType()),
+    T.StructField(DAY_PARTITION, T.DateType()),
+])
+# Sketches merged into coarser periods (for example hours).
+PERIOD_SKETCHES = T.StructType([
+    T.StructField("ad_id", T.StringType()),
+    T.StructField("hour_start", T.TimestampType()),
+    T.StructField("sketch", T.BinaryType()),
+    T.StructField("users_estimate", T.LongType()),
+])
+
 
 def utc_date(ts: str):
     """The UTC calendar date of a timestamp, as a DATE."""

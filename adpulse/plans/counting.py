@@ -4,16 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adpulse.functions.time import floor_time, next_period, utc_literal
 from adpulse.operators import catalog as cat_ops
 from adpulse.operators.counts import click_metrics, period_counts, rollup_counts, window_counts
 from adpulse.operators.ranking import leaderboard, rank_ads, top_ads
 from adpulse.sources import tables
-from adpulse.sources.files import write_snapshot
+from adpulse.sources.files import read_stored, write_snapshot
 from adpulse.sources.workspace import run_folder
 
 WINDOW_COLUMNS = ["window_start", "window_end", "ad_id", "click_count"]
+# Stored rollups, partitioned by grain so a query of one grain reads one folder.
+ROLLUP_TABLE = T.StructType([
+    T.StructField("period_start", T.TimestampType()),
+    T.StructField("ad_id", T.StringType()),
+    T.StructField("click_count", T.LongType()),
+    T.StructField("grain", T.StringType()),
+])
 RANK_COLUMNS = WINDOW_COLUMNS + ["rank"]
 
 
@@ -53,8 +61,7 @@ def click_count_rollups(spark: SparkSession, folder: str, output: str | None = N
     rollups = rollup_counts(minute_click_counts(tables.clicks(spark, folder)))
     target = output or run_folder(spark, "click_count_rollups")
     write_snapshot(rollups, target, partition_by=["grain"])
-    stored = spark.read.parquet(target)
-    return stored.select("grain", "period_start", "ad_id", "click_count")
+    return read_stored(spark, target, ROLLUP_TABLE).select("grain", "period_start", "ad_id", "click_count")
 
 
 def advertiser_click_metrics(

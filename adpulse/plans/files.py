@@ -11,7 +11,8 @@ from adpulse.operators.counts import window_counts
 from adpulse.operators.ranking import leaderboard, top_ads
 from adpulse.sources import tables
 from adpulse.sources.files import (
-    read_clicks_csv, read_csv_inferred, read_history, stream_clicks_csv, write_capped_parquet, write_snapshot,
+    read_clicks_csv, read_csv_inferred, read_history, read_stored, stream_clicks_csv, write_capped_parquet,
+    write_snapshot,
 )
 from adpulse.sources.sinks import CompleteTable, run_to_end
 from adpulse.sources.tables import CLICK_LOG
@@ -74,9 +75,9 @@ def upsert_sketch_table(spark: SparkSession, table: str, new_impressions: DataFr
 
     The merged table is first written to ``staging`` and then copied over
     ``table``, so the replace never reads the folder it overwrites."""
-    stored = spark.read.parquet(table)
+    stored = read_stored(spark, table, reach.SKETCH_TABLE)
     merged = reach.upsert_sketches(stored, reach.build_sketches(new_impressions))
     merged = merged.withColumn(reach.DAY_PARTITION, reach.utc_date("bucket_start"))
     write_snapshot(merged, staging, partition_by=[reach.DAY_PARTITION])
-    write_snapshot(spark.read.parquet(staging), table, partition_by=[reach.DAY_PARTITION])
-    return spark.read.parquet(table).select("ad_id", "bucket_start", "sketch", "users_estimate")
+    write_snapshot(read_stored(spark, staging, reach.SKETCH_TABLE), table, partition_by=[reach.DAY_PARTITION])
+    return read_stored(spark, table, reach.SKETCH_TABLE).select("ad_id", "bucket_start", "sketch", "users_estimate")

@@ -3,6 +3,7 @@ Parquet outputs that replace what a folder held."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -45,6 +46,18 @@ def read_history(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stored table read with its declared schema. A table that was never
+    written (a stream that has not run a batch yet) reads as empty, and an
+    empty partitioned table needs no files to know its columns."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path`` so that a rerun leaves no old rows."""
     writer = df.write.mode("overwrite")

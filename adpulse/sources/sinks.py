@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from adpulse.sources.files import read_stored
+
 BATCH_COLUMN = "batch_id"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _BUILT_IN_SHUFFLE_PARTITIONS = "200"
@@ -81,7 +83,7 @@ class KeyedUpdates:
     def read_log(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """Every stored row with its ``batch_id``."""
         full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-        return spark.read.schema(full).parquet(self.path)
+        return read_stored(spark, self.path, full)
 
     def latest(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The latest row per key."""
@@ -106,7 +108,7 @@ def compact(spark: SparkSession, log_path: str, target: str, keys: Sequence[str]
     readers switch to the compacted table once it is complete."""
     sink = KeyedUpdates(log_path, keys)
     sink.latest(spark, schema).write.mode("overwrite").parquet(target)
-    return spark.read.schema(schema).parquet(target)
+    return read_stored(spark, target, schema)
 
 
 class CompleteTable:
@@ -132,7 +134,7 @@ class CompleteTable:
         return start_stream(writer.trigger(**(trigger or {"availableNow": True})), stream.sparkSession)
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        return spark.read.schema(schema).parquet(self.path)
+        return read_stored(spark, self.path, schema)
 
 
 def write_complete(stream: DataFrame, sink: str = "console", trigger: dict | None = None, path: str | None = None,

@@ -21,7 +21,8 @@ from adpulse.operators import reach
 from adpulse.operators.counts import window_counts
 from pyspark.sql.streaming import StreamingQuery
 
-from adpulse.sources.sinks import KeyedUpdates, run_to_end, start_stream
+from adpulse.sources.files import read_stored
+from adpulse.sources.sinks import BATCH_COLUMN, KeyedUpdates, run_to_end, start_stream
 
 WINDOW_KEYS = ["window_start", "ad_id"]
 WINDOW_COUNT_SCHEMA = T.StructType([
@@ -92,8 +93,17 @@ class SketchLog:
         out = sketches.select(*self.KEYS, "sketch").withColumn(reach.DAY_PARTITION, reach.utc_date("bucket_start"))
         out.write.mode("overwrite").partitionBy(reach.DAY_PARTITION).parquet(f"{self.path}/batch_id={batch_id}")
 
+    STORED = T.StructType([
+        T.StructField("ad_id", T.StringType()),
+        T.StructField("bucket_start", T.TimestampType()),
+        T.StructField("sketch", T.BinaryType()),
+        T.StructField(BATCH_COLUMN, T.LongType()),
+        T.StructField(reach.DAY_PARTITION, T.DateType()),
+    ])
+
     def stored(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
+        """Every stored sketch, from every batch folder."""
+        return read_stored(spark, self.path, self.STORED)
 
     def merged(self, spark: SparkSession) -> DataFrame:
         """One row per ad and minute: every stored sketch of the key merged."""
@@ -105,7 +115,7 @@ class SketchLog:
         The batch folders stay readable until readers switch over."""
         merged = self.merged(spark).withColumn(reach.DAY_PARTITION, reach.utc_date("bucket_start"))
         merged.write.mode("overwrite").partitionBy(reach.DAY_PARTITION).parquet(target)
-        return spark.read.parquet(target)
+        return read_stored(spark, target, reach.SKETCH_TABLE)
 
 
 def ingest_impression_sketches(
