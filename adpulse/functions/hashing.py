@@ -60,3 +60,14 @@ def content_id(*cols: Column | str) -> Column:
         name = c if isinstance(c, str) else None
         fields.append(_col(c).alias(name) if name else c)
     return F.sha2(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}), 256)
+
+
+def spread_nulls(key: Column | str, *row: Column | str) -> Column:
+    """A string join key whose nulls become distinct values that never match.
+
+    A null key cannot join anyway, but every null hashes to the same shuffle
+    partition; replacing it with a hash of the row's own columns spreads
+    those rows over all partitions. The hash is deterministic, so a
+    recomputed task produces the same keys."""
+    marker = F.concat(F.lit("\u0000"), F.xxhash64(*[_col(c) for c in row]).cast("string"))
+    return F.coalesce(_col(key).cast("string"), marker)

@@ -4,7 +4,9 @@ duplicate removal.
 Each signal is a grouped count over a time bucket (or the whole span), so a
 busy address or a bot user never forces all its rows into one sorted window
 partition: counts are combined map-side and joined back per key, where
-adaptive execution splits any skewed join partition.
+adaptive execution splits any skewed join partition. Clicks without an
+impression id or user join on spread, never-matching keys instead of null,
+so they do not all land in one partition.
 
 Signals:
 
@@ -27,6 +29,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.functions.hashing import spread_nulls
 from adpulse.functions.time import floor_time, interval_micros
 
 WEIGHTS = {
@@ -67,10 +70,11 @@ def score_clicks(
     out = base.join(repeats, on=["user_id", "ad_id", "_minute"], how="left")
     out = out.join(bursts, on=["ip", "_minute"], how="left")
 
-    served = impressions.where(F.col("impression_id").isNotNull()).groupBy("impression_id").agg(
-        F.min("served_at").alias("_served_at")
-    )
-    out = out.join(served, on="impression_id", how="left")
+    served = impressions.where(F.col("impression_id").isNotNull()).groupBy(
+        F.col("impression_id").alias("_imp_key")).agg(F.min("served_at").alias("_served_at"))
+    row = [F.col(c) for c in clicks.columns]
+    out = out.withColumn("_imp_key", spread_nulls("impression_id", *row))
+    out = out.join(served, on="_imp_key", how="left")
 
     views = (
         impressions.where(F.col("user_id").isNotNull())
@@ -81,9 +85,11 @@ def score_clicks(
         .groupBy("user_id", "ad_id").agg(F.count(F.lit(1)).alias("_user_clicks"))
     )
     ratio = user_clicks.join(views, on=["user_id", "ad_id"], how="left").select(
-        "user_id", "ad_id", (F.col("_user_clicks") > F.coalesce("_views", F.lit(0))).alias("clicks_exceed_views")
+        F.col("user_id").alias("_user_key"), F.col("ad_id").alias("_ad_key"),
+        (F.col("_user_clicks") > F.coalesce("_views", F.lit(0))).alias("clicks_exceed_views"),
     )
-    out = out.join(ratio, on=["user_id", "ad_id"], how="left")
+    out = out.withColumn("_row_user", spread_nulls("user_id", *row))
+    out = out.join(ratio, (F.col("_row_user") == F.col("_user_key")) & (F.col("ad_id") == F.col("_ad_key")), "left")
 
     dwell = F.unix_micros("click_timestamp") - F.unix_micros("_served_at")
     flags = {

@@ -53,7 +53,7 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
+        if exc.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
 
