@@ -41,3 +41,15 @@ def test_state_partitions_follow_a_deliberate_setting(spark):
         assert spark.conf.get(SHUFFLE_PARTITIONS) == "3"
     finally:
         spark.conf.set(SHUFFLE_PARTITIONS, before)
+
+
+def test_kafka_subscription_reaches_the_connector(spark):
+    # Made-up broker address; no Kafka connector is installed here, so the
+    # stream is planned up to the point where Spark looks the source up.
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from adpulse.sources.topics import stream_topic
+
+    with pytest.raises(AnalysisException, match="(?i)kafka"):
+        stream_topic(spark, Broker(bootstrap_servers="broker.example:9093", max_per_trigger=10), "clicks")
