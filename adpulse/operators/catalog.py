@@ -51,3 +51,42 @@ def advertiser_daily_report(clicks: DataFrame, impressions: DataFrame, catalog:
         F.try_divide(clks.cast("double"), imps.cast("double")).alias("ctr"),
         F.coalesce("reach", F.lit(0)).cast("bigint").alias("reach"),
     )
+
+
+def campaign_daily_rollup(clicks: DataFrame, impressions: DataFrame, catalog: DataFrame,
+                          sketches: DataFrame) -> DataFrame:
+    """Per campaign and UTC day: clicks, distinct impressions, CTR and an
+    estimate of distinct users across all the campaign's ads.
+
+    Reach comes from merging the ads' minute sketches (``ad_id``,
+    ``bucket_start``, ``sketch``) per campaign and day, so a user who saw
+    several of the campaign's ads counts once; estimates are never added.
+    Ads the catalog lacks belong to no campaign and are left out. The
+    catalog holds one row per ad, so the joins never multiply traffic."""
+    owners = catalog.select("ad_id", "campaign_id")
+    imp = (
+        impressions.join(owners, "ad_id", "inner")
+        .groupBy("campaign_id", utc_day("served_at").alias("day_start"))
+        .agg(F.count_distinct("impression_id").alias("impressions"))
+    )
+    clk = (
+        clicks.where(F.col("click_id").isNotNull() & F.col("click_timestamp").isNotNull())
+        .join(owners, "ad_id", "inner")
+        .groupBy("campaign_id", utc_day("click_timestamp").alias("day_start"))
+        .agg(F.count(F.lit(1)).alias("clicks"))
+    )
+    reach = (
+        sketches.join(owners, "ad_id", "inner")
+        .groupBy("campaign_id", utc_day("bucket_start").alias("day_start"))
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+        .select("campaign_id", "day_start", F.hll_sketch_estimate("sketch").alias("reach_estimate"))
+    )
+    keys = ["campaign_id", "day_start"]
+    days = imp.join(clk, keys, "full").join(reach, keys, "left")
+    imps = F.coalesce("impressions", F.lit(0)).cast("bigint")
+    clks = F.coalesce("clicks", F.lit(0)).cast("bigint")
+    return days.select(
+        "campaign_id", "day_start", imps.alias("impressions"), clks.alias("clicks"),
+        F.try_divide(clks.cast("double"), imps.cast("double")).alias("ctr"),
+        F.coalesce("reach_estimate", F.lit(0)).cast("bigint").alias("reach_estimate"),
+    )

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators import breakdowns
+from adpulse.operators import catalog as cat_ops
+from adpulse.plans.reach import store_minute_sketches
 from adpulse.sources import tables
+from adpulse.sources.workspace import run_folder
 
 
 def country_click_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,6 +27,15 @@ def placement_ctr(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.placement_rates(tables.clicks(spark, folder), tables.impressions(spark, folder))
 
 
+def campaign_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per campaign and UTC day: clicks, impressions, CTR and reach merged
+    from the stored minute sketches of the campaign's ads."""
+    sketches = store_minute_sketches(spark, tables.impressions(spark, folder), run_folder(spark, "campaign_sketches"))
+    return cat_ops.campaign_daily_rollup(
+        tables.clicks(spark, folder), tables.impressions(spark, folder), tables.catalog(spark, folder), sketches
+    )
+
+
 COUNTRY_CLICK_COUNTS_SQL = """
 SELECT date_trunc('day', timezone('UTC', click_timestamp)) AS day_start, ad_id,
        CASE WHEN regexp_matches(upper(trim(country)), '^[A-Z]{2}$') THEN upper(trim(country)) ELSE 'unknown' END

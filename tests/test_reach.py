@@ -126,3 +126,27 @@ def test_ingested_sketches_are_accurate(spark, mid_dir):
         WHERE ad_id = 'ad000007' AND date_trunc('minute', ts)
               BETWEEN TIMESTAMP '2026-03-09 14:00:00' AND TIMESTAMP '2026-03-15 14:10:00'""")[0][0]
     assert _within(lookup.reach, want)
+
+
+def test_campaign_rollup_merges_reach_across_ads(spark, mid_dir):
+    from adpulse.plans import breakdowns
+
+    got = {(r.campaign_id, r.day_start): r for r in breakdowns.campaign_daily_rollup(spark, mid_dir).collect()}
+    want = sql_rows(mid_dir, """
+        WITH i AS (
+          SELECT c.campaign_id, date_trunc('day', timezone('UTC', i.served_at)) AS d,
+                 COUNT(DISTINCT i.impression_id) AS imps, COUNT(DISTINCT i.user_id) AS users
+          FROM impression_log i JOIN ad_catalog c ON c.ad_id = i.ad_id GROUP BY 1, 2
+        ), k AS (
+          SELECT c.campaign_id, date_trunc('day', timezone('UTC', k.click_timestamp)) AS d, COUNT(*) AS clicks
+          FROM click_log k JOIN ad_catalog c ON c.ad_id = k.ad_id
+          WHERE k.click_id IS NOT NULL AND k.click_timestamp IS NOT NULL GROUP BY 1, 2
+        )
+        SELECT COALESCE(i.campaign_id, k.campaign_id), COALESCE(i.d, k.d), COALESCE(imps, 0), COALESCE(clicks, 0),
+               COALESCE(users, 0)
+        FROM i FULL JOIN k ON i.campaign_id = k.campaign_id AND i.d = k.d""")
+    assert len(got) == len(want)
+    for campaign, day, imps, clicks, users in want:
+        row = got[(campaign, day)]
+        assert (row.impressions, row.clicks) == (imps, clicks)
+        assert _within(row.reach_estimate, users)
