@@ -19,7 +19,8 @@ from adpulse.plans.skew import MIN_SHARE, SUB_KEYS
 from adpulse.sources import tables
 from adpulse.sources.sinks import CompleteTable, KeyedUpdates, append_table, compact, run_to_end, run_together
 from adpulse.sources.tables import CLICK_LOG
-from adpulse.sources.topics import Broker, stream_topic
+from adpulse.sources.files import read_stored
+from adpulse.sources.topics import Broker, publish_stream, stream_topic
 from adpulse.sources.workspace import run_folder
 from adpulse.streaming import jobs
 
@@ -180,15 +181,39 @@ def stream_impression_click_match(spark: SparkSession, folder: str, ttl: str = T
     return spark.read.parquet(f"{run}/out").select("click_id", "impression_id", "ad_id", "served_at", "click_timestamp")
 
 
+SALTED_TOPIC = "clicks-keyed"
+SALTED_PAYLOAD = "click_id BIGINT, ad_id STRING"
+
+
+def publish_salted_clicks(spark: SparkSession, clicks_stream: DataFrame, hot: DataFrame, broker: Broker,
+                          checkpoint: str, n: int = SUB_KEYS, trigger: dict | None = None) -> None:
+    """Salt the hot ads of a click stream and publish every click keyed by
+    its partition key, so one hot ad spreads over up to ``n`` topic
+    partitions while other ads keep one key each. ``hot`` is a static list
+    (at most ``1 / min_share`` ads), joined to the stream as a broadcast."""
+    salted = skew.salt_hot_keys(clicks_stream.where(F.col("ad_id").isNotNull()), hot, n=n)
+    messages = salted.select(
+        F.encode("partition_key", "UTF-8").alias("key"),
+        msg.encode_json({"click_id": "click_id", "ad_id": "ad_id"}).alias("value"),
+        F.lit(SALTED_TOPIC).alias("topic"),
+    )
+    run_to_end(publish_stream(messages, broker, checkpoint, trigger))
+
+
 def stream_hot_ad_salting(spark: SparkSession, folder: str, min_share: float = MIN_SHARE, n: int = SUB_KEYS) -> DataFrame:
-    """Streamed clicks salted by a static list of hot ads, written to a sink
-    keyed (and partitioned) by the salted key's ad."""
+    """Streamed clicks of hot ads salted over ``n`` sub-keys by a static
+    hot-ad list and published keyed by the salted key; returns the
+    published rows read back."""
     run = run_folder(spark, "stream_hot_ad_salting")
     hot = skew.hot_keys(tables.clicks(spark, folder), min_share)
-    stream = tables.stream_table(spark, folder, "click_log").where(F.col("ad_id").isNotNull())
-    salted = skew.salt_hot_keys(stream, hot, n=n).select("click_id", "ad_id", "partition_key")
-    run_to_end(append_table(salted, f"{run}/out", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/out").select("click_id", "ad_id", "partition_key")
+    broker = Broker(files=f"{run}/messages")
+    publish_salted_clicks(spark, tables.stream_table(spark, folder, "click_log"), hot, broker, f"{run}/checkpoint", n)
+    published = read_stored(spark, broker.files, tables.TOPIC_MESSAGES)
+    payload = F.from_json(msg.payload_text(), SALTED_PAYLOAD)
+    return published.select(
+        payload["click_id"].alias("click_id"), payload["ad_id"].alias("ad_id"),
+        F.col("key").cast("string").alias("partition_key"),
+    )
 
 
 # Ordered day files: late data and scheduled incremental runs.

@@ -93,18 +93,11 @@ def stream_topic(
     return reader.load().select(*MESSAGE_COLUMNS)
 
 
-def publish(messages: DataFrame, broker: Broker, path: str | None = None) -> None:
-    """Write messages (key, value, topic) to Kafka or to message files.
-
-    Message files get the broker's columns: the partition is taken from the
-    key's hash as a keyed producer would, offsets are left null because only
-    a broker assigns them, and the time is the write time."""
-    if broker.files is None and path is None:
-        messages.select("key", "value", "topic").write.format("kafka").options(**broker.kafka_options()).save()
-        return
-    target = path or broker.files
-    partitions = int(broker.options.get("partitions", "3"))
-    out = messages.select(
+def _as_message_files(messages: DataFrame, partitions: int) -> DataFrame:
+    """Messages in the broker's columns. The partition follows the key's
+    hash, as a keyed producer would place it; offsets are left null because
+    only a broker assigns them; the time is the write time."""
+    return messages.select(
         "key",
         "value",
         "topic",
@@ -114,4 +107,32 @@ def publish(messages: DataFrame, broker: Broker, path: str | None = None) -> Non
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
-    out.write.mode("append").parquet(target)
+
+
+def publish(messages: DataFrame, broker: Broker, path: str | None = None) -> None:
+    """Write messages (key, value, topic) to Kafka or to message files."""
+    if broker.files is None and path is None:
+        messages.select("key", "value", "topic").write.format("kafka").options(**broker.kafka_options()).save()
+        return
+    partitions = int(broker.options.get("partitions", "3"))
+    _as_message_files(messages, partitions).write.mode("append").parquet(path or broker.files)
+
+
+def publish_stream(messages: DataFrame, broker: Broker, checkpoint: str, trigger: dict | None = None):
+    """Continuously publish a stream of messages (key, value, topic) to Kafka
+    or to message files; the checkpoint makes each message land once."""
+    from adpulse.sources.sinks import start_stream
+
+    trigger = trigger or {"availableNow": True}
+    if broker.files is None:
+        writer = (
+            messages.select("key", "value", "topic").writeStream.format("kafka")
+            .options(**broker.kafka_options()).option("checkpointLocation", checkpoint).trigger(**trigger)
+        )
+    else:
+        partitions = int(broker.options.get("partitions", "3"))
+        writer = (
+            _as_message_files(messages, partitions).writeStream.outputMode("append").format("parquet")
+            .option("path", broker.files).option("checkpointLocation", checkpoint).trigger(**trigger)
+        )
+    return start_stream(writer, messages.sparkSession)

@@ -171,3 +171,16 @@ def test_compaction_keeps_the_latest_total_and_is_stable(spark, scratch):
     assert Counter(tuple(r) for r in twice.collect()) == Counter(tuple(r) for r in once.collect())
     # The batch folders stay readable after the compaction.
     assert sink.read_log(spark, jobs.WINDOW_COUNT_SCHEMA).count() == 5
+
+
+def test_salted_clicks_spread_the_hot_ad_over_partitions(spark, mid_dir, scratch):
+    from adpulse.operators import skew
+
+    hot = skew.hot_keys(tables.clicks(spark, mid_dir), 0.05)
+    broker = streams.Broker(files=f"{scratch}/messages", options={"partitions": "12"})
+    streams.publish_salted_clicks(spark, tables.stream_table(spark, mid_dir, "click_log"), hot, broker, f"{scratch}/cp")
+    published = spark.read.parquet(f"{scratch}/messages").select(F.col("key").cast("string").alias("k"), "partition")
+    ads = published.select(F.substring_index("k", ":", 1).alias("ad"), "partition").distinct()
+    spread = {r.ad: r.n for r in ads.groupBy("ad").agg(F.count("partition").alias("n")).collect()}
+    assert spread["ad000007"] > 1
+    assert all(n == 1 for ad, n in spread.items() if ad != "ad000007")
