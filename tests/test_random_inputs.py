@@ -20,7 +20,8 @@ click = st.fixed_dictionaries({
     "impression_id": st.one_of(st.none(), st.sampled_from(["i1", "i2", "i3"])),
     "click_timestamp": st.one_of(st.none(), st.integers(0, 7200).map(lambda s: BASE + dt.timedelta(seconds=s))),
 })
-SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SETTINGS = settings(max_examples=15, deadline=None, derandomize=True,
+                    suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
 @SETTINGS
