@@ -81,3 +81,10 @@ def upsert_sketch_table(spark: SparkSession, table: str, new_impressions: DataFr
     write_snapshot(merged, staging, partition_by=[reach.DAY_PARTITION])
     write_snapshot(read_stored(spark, staging, reach.SKETCH_TABLE), table, partition_by=[reach.DAY_PARTITION])
     return read_stored(spark, table, reach.SKETCH_TABLE).select("ad_id", "bucket_start", "sketch", "users_estimate")
+
+
+CAPPED_PARQUET_EXPORT_SQL = """
+SELECT click_id, ad_id, user_id, timezone('UTC', click_timestamp) AS click_timestamp,
+       timezone('UTC', received_at) AS received_at, ip, country, impression_id, signature, user_agent
+FROM click_log
+"""

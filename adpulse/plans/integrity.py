@@ -145,3 +145,64 @@ SELECT click_id, ad_id, user_id, timezone('UTC', click_timestamp), timezone('UTC
        impression_id, signature, user_agent
 FROM click_log WHERE impression_id IS NULL
 """
+
+
+def _hmac_sql(text_expr: str, key: str = SIGNING_KEY) -> str:
+    """HMAC-SHA256 of a text expression, written in SQL with the key's inner
+    and outer pads as hex literals."""
+    raw = key.encode("utf-8").ljust(64, b"\0")
+    inner = bytes(b ^ 0x36 for b in raw).hex()
+    outer = bytes(b ^ 0x5C for b in raw).hex()
+    return f"sha256(unhex('{outer}') || unhex(sha256(unhex('{inner}') || encode({text_expr}))))"
+
+
+IMPRESSION_SIGNING_SQL = f"""
+SELECT DISTINCT impression_id, {_hmac_sql("impression_id")} AS signature
+FROM impression_log WHERE impression_id IS NOT NULL
+"""
+
+CLICK_SIGNATURE_CHECK_SQL = f"""
+SELECT click_id, impression_id, signature, COALESCE(signature = {_hmac_sql("impression_id")}, false) AS valid
+FROM click_log
+"""
+
+_TRUST_CTE = "WITH " + _SERVED_CTE.strip() + f""",
+checked AS (
+  SELECT c.*, COALESCE(c.signature = {_hmac_sql("c.impression_id")}, false) AS signed,
+         COALESCE(c.click_timestamp >= s.served_at AND c.click_timestamp <= s.served_at + INTERVAL 10 MINUTE, false)
+           AS matched
+  FROM click_log c LEFT JOIN served s ON c.impression_id = s.impression_id
+), kept AS (
+  SELECT * FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY impression_id
+                                 ORDER BY click_timestamp ASC NULLS LAST, click_id ASC NULLS LAST, ad_id ASC NULLS LAST,
+                                          user_id ASC NULLS LAST, received_at ASC NULLS LAST, ip ASC NULLS LAST,
+                                          country ASC NULLS LAST, signature ASC NULLS LAST,
+                                          user_agent ASC NULLS LAST) AS rn
+    FROM checked WHERE signed AND matched
+  ) WHERE rn = 1
+)"""
+
+TRUSTED_CLICK_COUNTS_SQL = _TRUST_CTE + """
+SELECT date_trunc('hour', timezone('UTC', click_timestamp)) AS window_start,
+       date_trunc('hour', timezone('UTC', click_timestamp)) + INTERVAL 1 HOUR AS window_end,
+       ad_id, COUNT(*) AS click_count
+FROM kept WHERE ad_id IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+CLICK_INTEGRITY_SUMMARY_SQL = _TRUST_CTE + """,
+base AS (
+  SELECT date_trunc('day', timezone('UTC', click_timestamp)) AS day_start, ad_id,
+         COUNT(*) AS logged_rows, COUNT(*) FILTER (WHERE signed) AS signed, COUNT(*) FILTER (WHERE matched) AS matched
+  FROM checked WHERE ad_id IS NOT NULL AND click_timestamp IS NOT NULL GROUP BY 1, 2
+), dist AS (
+  SELECT date_trunc('day', timezone('UTC', click_timestamp)) AS day_start, ad_id, COUNT(*) AS distinct_rows
+  FROM (SELECT DISTINCT * FROM click_log WHERE ad_id IS NOT NULL AND click_timestamp IS NOT NULL) GROUP BY 1, 2
+), trusted AS (
+  SELECT date_trunc('day', timezone('UTC', click_timestamp)) AS day_start, ad_id, COUNT(*) AS trusted
+  FROM kept WHERE ad_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT b.day_start, b.ad_id, b.logged_rows, d.distinct_rows, b.signed, b.matched, COALESCE(t.trusted, 0) AS trusted
+FROM base b JOIN dist d ON b.day_start = d.day_start AND b.ad_id = d.ad_id
+LEFT JOIN trusted t ON b.day_start = t.day_start AND b.ad_id = t.ad_id
+"""

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from adpulse.plans import breakdowns, counting, integrity, messages, reach, serving, skew
+from adpulse.plans import breakdowns, counting, files, integrity, messages, reach, serving, skew
 from tests.conftest import data_root
 from tests.support import assert_same_rows
 
@@ -35,6 +35,10 @@ CASES = [
     (integrity.click_impression_match, integrity.CLICK_IMPRESSION_MATCH_SQL),
     (integrity.unmatched_click_report, integrity.UNMATCHED_CLICK_REPORT_SQL),
     (integrity.click_dedupe, integrity.CLICK_DEDUPE_SQL),
+    (integrity.impression_signing, integrity.IMPRESSION_SIGNING_SQL),
+    (integrity.click_signature_check, integrity.CLICK_SIGNATURE_CHECK_SQL),
+    (integrity.trusted_click_counts, integrity.TRUSTED_CLICK_COUNTS_SQL),
+    (integrity.click_integrity_summary, integrity.CLICK_INTEGRITY_SUMMARY_SQL),
     (messages.click_beacon_parse, messages.CLICK_BEACON_PARSE_SQL),
     (messages.click_message_rejects, messages.CLICK_MESSAGE_REJECTS_SQL),
     (messages.impression_feed_parse, messages.IMPRESSION_FEED_PARSE_SQL),
@@ -42,6 +46,7 @@ CASES = [
     (breakdowns.country_click_counts, breakdowns.COUNTRY_CLICK_COUNTS_SQL),
     (breakdowns.user_frequency_report, breakdowns.USER_FREQUENCY_REPORT_SQL),
     (breakdowns.placement_ctr, breakdowns.PLACEMENT_CTR_SQL),
+    (files.capped_parquet_export, files.CAPPED_PARQUET_EXPORT_SQL),
 ]
 
 
