@@ -141,6 +141,12 @@ def trusted_clicks(clicks: DataFrame, impressions: DataFrame, key: bytes | str,
     Keeping one row per impression is a row-number-equals-one filter, which
     Spark trims inside every task before the shuffle; an impression id that
     is replayed millions of times still sends one row per task."""
-    checked = annotate_checks(clicks, impressions, key, ttl)
-    trusted = checked.where(F.col("signed") & F.col("matched")).select(*clicks.columns)
+    return keep_trusted(annotate_checks(clicks, impressions, key, ttl), clicks.columns)
+
+
+def keep_trusted(checked: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """From clicks annotated by ``annotate_checks``, the trusted ones, one per
+    impression; pass the same annotated frame that other aggregates use so
+    Spark computes the impression join once for all of them."""
+    trusted = checked.where(F.col("signed") & F.col("matched")).select(*columns)
     return dedupe_clicks(trusted)

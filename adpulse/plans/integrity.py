@@ -73,19 +73,22 @@ def click_integrity_summary(spark: SparkSession, folder: str, key: str = SIGNING
 
     The per-row checks are summed in one aggregation; the trusted clicks are
     chosen separately (one per impression) and counted per day and ad, then
-    joined on, so no impression's clicks are ever gathered into one task."""
+    joined on, so no impression's clicks are ever gathered into one task.
+    Both branches start from one annotated frame, so the join with the
+    impression log is computed once."""
     clicks = tables.clicks(spark, folder)
     impressions = tables.impressions(spark, folder)
     present = F.col("ad_id").isNotNull() & F.col("click_timestamp").isNotNull()
     day = utc_day("click_timestamp").alias("day_start")
-    checked = integrity.annotate_checks(clicks, impressions, key, ttl).where(present)
+    annotated = integrity.annotate_checks(clicks, impressions, key, ttl)
+    checked = annotated.where(present)
     base = checked.groupBy(day, "ad_id").agg(
         F.count(F.lit(1)).alias("logged_rows"),
         F.count_distinct(F.struct(*CLICK_COLUMNS)).alias("distinct_rows"),
         F.count_if(F.col("signed")).alias("signed"),
         F.count_if(F.col("matched")).alias("matched"),
     )
-    kept = integrity.trusted_clicks(clicks, impressions, key, ttl).where(present)
+    kept = integrity.keep_trusted(annotated, CLICK_COLUMNS).where(present)
     trusted = kept.groupBy(day, "ad_id").agg(F.count(F.lit(1)).alias("trusted"))
     return base.join(trusted, on=["day_start", "ad_id"], how="left").select(
         "day_start", "ad_id", "logged_rows", "distinct_rows", "signed", "matched",
