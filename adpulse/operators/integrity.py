@@ -96,6 +96,20 @@ def annotate_matches(
     return matched.unionByName(unmatched)
 
 
+def match_impressions(clicks: DataFrame, impressions: DataFrame, ttl: str = "10 minutes",
+                      keep: str = "matched") -> DataFrame:
+    """The clicks whose impression was served at most ``ttl`` earlier
+    (``keep="matched"``), or the others with their reason
+    (``keep="unmatched"``). Together they are exactly the input."""
+    annotated = annotate_matches(clicks, impressions, ttl)
+    if keep == "matched":
+        return annotated.where(F.col("match_status") == MATCHED).select(*clicks.columns)
+    if keep == "unmatched":
+        return annotated.where(F.col("match_status") != MATCHED).select(
+            *clicks.columns, F.col("match_status").alias("reason"))
+    raise ValueError("keep must be 'matched' or 'unmatched'")
+
+
 def _earliest_first(ts: str, tie: str, rest: Sequence[str] = ()) -> list[Column]:
     """Earliest time, then smallest ``tie``, then the remaining columns, all
     with nulls last: a total order, so the kept row is the same on every run

@@ -9,10 +9,11 @@ the salted key is summed back per ad in a second, much smaller step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.hashing import salted_key, unsalted_key
+from adpulse.operators.counts import window_counts
 
 
 def key_shares(events: DataFrame, key: str = "ad_id", count_name: str = "click_count") -> DataFrame:
@@ -26,13 +27,24 @@ def key_shares(events: DataFrame, key: str = "ad_id", count_name: str = "click_c
 
 
 def hot_keys(events: DataFrame, min_share: float = 0.05, min_count: int | None = None, key: str = "ad_id",
-             count_name: str = "click_count") -> DataFrame:
+             count_name: str = "click_count", size: str | None = None, ts: str = "click_timestamp") -> DataFrame:
     """Keys whose share of all rows is at least ``min_share`` (and, if given,
     whose count is at least ``min_count``). At most ``1 / min_share`` keys can
-    qualify, which bounds the result's size."""
+    qualify, which bounds the result's size.
+
+    With ``size`` the shares are taken within each tumbling window of ``ts``
+    instead: a key can be hot in a burst without being hot overall. Window
+    totals come from a sum over each window's per-key counts, which hold at
+    most one row per key."""
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be in (0, 1]")
-    out = key_shares(events, key, count_name).where(F.col("share") >= F.lit(min_share))
+    if size is None:
+        out = key_shares(events, key, count_name)
+    else:
+        counts = window_counts(events, size=size, key=key, ts=ts, count_name=count_name)
+        total = F.sum(count_name).over(Window.partitionBy("window_start"))
+        out = counts.withColumn("share", F.col(count_name).cast("double") / total.cast("double"))
+    out = out.where(F.col("share") >= F.lit(min_share))
     if min_count is not None:
         out = out.where(F.col(count_name) >= F.lit(min_count))
     return out
@@ -59,13 +71,20 @@ def salt_hot_keys(events: DataFrame, hot: DataFrame, n: int = 10, by: str = "cli
 
 
 def merge_salted_counts(salted: DataFrame, salted_col: str = "partition_key", key: str = "ad_id",
-                        count_name: str = "click_count") -> DataFrame:
-    """Count per salted sub-key, then sum the sub-key counts per key.
+                        count_name: str = "click_count", size: str | None = None,
+                        ts: str = "click_timestamp") -> DataFrame:
+    """Count per salted sub-key, then sum the sub-key counts per key (and per
+    tumbling window of ``ts`` when ``size`` is given).
 
     The first aggregation spreads a hot key over its sub-keys; the second
     works on at most ``n`` rows per key."""
-    per_sub = salted.groupBy(salted_col).agg(F.count(F.lit(1)).alias("_sub_count"))
-    return per_sub.groupBy(unsalted_key(salted_col).alias(key)).agg(
+    if size is None:
+        per_sub = salted.groupBy(salted_col).agg(F.count(F.lit(1)).alias("_sub_count"))
+        return per_sub.groupBy(unsalted_key(salted_col).alias(key)).agg(
+            F.sum("_sub_count").cast("bigint").alias(count_name)
+        )
+    per_sub = window_counts(salted, size=size, key=salted_col, ts=ts, count_name="_sub_count")
+    return per_sub.groupBy("window_start", "window_end", unsalted_key(salted_col).alias(key)).agg(
         F.sum("_sub_count").cast("bigint").alias(count_name)
     )
 

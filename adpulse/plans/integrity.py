@@ -36,20 +36,16 @@ def click_signature_check(spark: SparkSession, folder: str, key: str = SIGNING_K
     return integrity.check_signatures(tables.clicks(spark, folder), key)
 
 
-def _annotated(spark: SparkSession, folder: str, ttl: str) -> DataFrame:
-    return integrity.annotate_matches(tables.clicks(spark, folder), tables.impressions(spark, folder), ttl)
-
-
 def click_impression_match(spark: SparkSession, folder: str, ttl: str = TTL) -> DataFrame:
     """Clicks whose impression was served at most ``ttl`` earlier."""
-    return _annotated(spark, folder, ttl).where(F.col("match_status") == integrity.MATCHED).select(*CLICK_COLUMNS)
+    return integrity.match_impressions(tables.clicks(spark, folder), tables.impressions(spark, folder), ttl, "matched")
 
 
 def unmatched_click_report(spark: SparkSession, folder: str, ttl: str = TTL) -> DataFrame:
     """Clicks that fail the impression check, each with its reason."""
-    return _annotated(spark, folder, ttl).where(F.col("match_status") != integrity.MATCHED).select(
-        "click_id", "impression_id", "click_timestamp", F.col("match_status").alias("reason")
-    )
+    unmatched = integrity.match_impressions(tables.clicks(spark, folder), tables.impressions(spark, folder), ttl,
+                                            "unmatched")
+    return unmatched.select("click_id", "impression_id", "click_timestamp", "reason")
 
 
 def click_dedupe(spark: SparkSession, folder: str) -> DataFrame:

@@ -126,3 +126,11 @@ def test_a_replayed_impression_is_trimmed_before_the_shuffle(spark):
     got = [r for r in kept.collect() if r.impression_id == "hot"]
     assert [r.click_id for r in got] == [0]
     assert kept.count() == 2001
+
+
+def test_match_impressions_selects_either_side(spark, mid_dir):
+    clicks, imps = tables.clicks(spark, mid_dir), tables.impressions(spark, mid_dir)
+    matched = integrity.match_impressions(clicks, imps, keep="matched")
+    unmatched = integrity.match_impressions(clicks, imps, keep="unmatched")
+    assert matched.count() + unmatched.count() == clicks.count()
+    assert "reason" in unmatched.columns

@@ -54,3 +54,19 @@ def test_count_min_never_underestimates(spark, mid_dir):
     assert sum(r.est_count > r["count"] + 0.001 * total for r in joined) <= max(1, 0.01 * len(joined) * 3)
     heavy = {r.ad_id for r in skew_jobs.approx_hot_ads_sketch(spark, mid_dir).collect()}
     assert heavy == {r.ad_id for r in skew_jobs.hot_ad_detection(spark, mid_dir).collect()}
+
+
+def test_hot_keys_per_window_and_windowed_merge(spark):
+    # Made-up clicks: ad "b" is hot only in the second window.
+    t = "2024-08-10 01:0{}:00"
+    rows = [{"click_id": i, "ad_id": "a", "click_timestamp": R.at(t.format(0))} for i in range(9)]
+    rows += [{"click_id": 100 + i, "ad_id": "b", "click_timestamp": R.at(t.format(6))} for i in range(3)]
+    rows += [{"click_id": 200, "ad_id": "a", "click_timestamp": R.at(t.format(7))}]
+    clicks = R.clicks(spark, rows)
+    overall = {r.ad_id for r in skew.hot_keys(clicks, 0.5).collect()}
+    windowed = {(r.window_start.minute, r.ad_id) for r in skew.hot_keys(clicks, 0.5, size="5 minutes").collect()}
+    assert overall == {"a"} and windowed == {(0, "a"), (5, "b")}
+    salted = skew.salt_keys(clicks, n=4, name="partition_key")
+    merged = {(r.window_start.minute, r.ad_id): r.click_count
+              for r in skew.merge_salted_counts(salted, size="5 minutes").collect()}
+    assert merged == {(0, "a"): 9, (5, "b"): 3, (5, "a"): 1}
