@@ -46,20 +46,24 @@ def _parsed(text: Column, schema: str) -> tuple[Column, Column]:
     return parsed, bad_json
 
 
-def decode_click_beacons(messages: DataFrame) -> DataFrame:
-    """Browser clicks: adds ``raw``, ``ad_id`` (adsId as sent), ``ts`` (UTC)
-    and ``reject_reason``."""
+def decode_click_beacons(messages: DataFrame, ad_field: str = "adsId", time_field: str = "createdAt") -> DataFrame:
+    """Browser clicks: adds ``raw``, ``ad_id`` (the ad field as sent), ``ts``
+    (the time field as a UTC instant) and ``reject_reason``."""
+    schema = CLICK_BEACON_SCHEMA
+    if (ad_field, time_field) != ("adsId", "createdAt"):
+        schema = f"`{ad_field}` STRING, `{time_field}` STRING, {CORRUPT} STRING"
     text = payload_text()
-    parsed, bad_json = _parsed(text, CLICK_BEACON_SCHEMA)
+    parsed, bad_json = _parsed(text, schema)
     out = messages.withColumn("raw", text).withColumn("_p", parsed).withColumn("_bad", bad_json)
-    ts = parse_rfc3339(F.col("_p.createdAt"))
+    ad, created = F.col("_p").getField(ad_field), F.col("_p").getField(time_field)
+    ts = parse_rfc3339(created)
     reason = (
         F.when(F.col("_bad"), F.lit(BAD_JSON))
-        .when(F.col("_p.adsId").isNull() | F.col("_p.createdAt").isNull(), F.lit(MISSING_FIELD))
+        .when(ad.isNull() | created.isNull(), F.lit(MISSING_FIELD))
         .when(ts.isNull(), F.lit(BAD_TIMESTAMP))
     )
     return (
-        out.withColumn("ad_id", F.col("_p.adsId"))
+        out.withColumn("ad_id", ad)
         .withColumn("ts", ts)
         .withColumn("reject_reason", reason)
         .drop("_p", "_bad")

@@ -82,3 +82,11 @@ def test_published_impressions_decode_back(spark, mid_dir):
     want = Counter((i.user_id, i.ad_id, i.served_at) for i in imps if i.user_id is not None)
     assert Counter((r.user_id, r.ad_id, r.ts) for r in decoded if r.reject_reason is None) == want
     assert all(bytes(r.key).decode() == json.loads(r.raw)["event_id"] for r in decoded[:100])
+
+
+def test_beacon_field_names_are_parameters(spark):
+    # Made-up payloads with other field names.
+    values = ['{"ad": "x", "at": "2024-08-10T01:02:03Z"}', '{"ad": "x"}']
+    decoded = msg.decode_click_beacons(R.messages(spark, "clicks", values), ad_field="ad", time_field="at")
+    got = [(r.ad_id, r.reject_reason) for r in decoded.orderBy("offset").collect()]
+    assert got == [("x", None), ("x", "missing_field")]
