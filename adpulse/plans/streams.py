@@ -19,7 +19,7 @@ from adpulse.plans.skew import MIN_SHARE, SUB_KEYS
 from adpulse.sources import tables
 from adpulse.sources.sinks import CompleteTable, KeyedUpdates, append_table, compact, run_to_end, run_together
 from adpulse.sources.tables import CLICK_LOG
-from adpulse.sources.files import read_stored
+from adpulse.sources.files import read_stored, stream_path
 from adpulse.sources.topics import Broker, publish_stream, stream_topic
 from adpulse.sources.workspace import run_folder
 from adpulse.streaming import jobs
@@ -223,7 +223,7 @@ def count_late_clicks(spark: SparkSession, day_files: str, output: str, checkpoi
     """Stream a folder of click files, one file per micro-batch in arrival
     order, counting per window with a watermark: late rows revise open
     windows and are dropped from closed ones."""
-    stream = spark.readStream.schema(CLICK_LOG).option("maxFilesPerTrigger", 1).parquet(day_files)
+    stream = spark.readStream.schema(CLICK_LOG).option("maxFilesPerTrigger", 1).parquet(stream_path(day_files))
     counts = jobs.watermarked_window_counts(stream, size, delay)
     return jobs.upsert_window_counts(counts, output, checkpoint)
 
@@ -237,7 +237,7 @@ def resume_hourly_counts(spark: SparkSession, input_folder: str, output: str, si
     hourly totals, then stop. The checkpoint lives beside the output, so
     output and checkpoint are created and discarded together; a replayed
     batch overwrites its own folder, never adds."""
-    stream = spark.readStream.schema(CLICK_LOG).parquet(input_folder)
+    stream = spark.readStream.schema(CLICK_LOG).parquet(stream_path(input_folder))
     counts = jobs.watermarked_window_counts(stream, size, delay=None)
     sink = jobs.upsert_window_counts(counts, f"{output}/counts", f"{output}/_checkpoint")
     return sink.latest(spark, jobs.WINDOW_COUNT_SCHEMA).select(*WINDOW_COLUMNS)

@@ -20,6 +20,13 @@ CLICK_CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _UTC_CSV = {"header": "true", "timestampFormat": CLICK_CSV_TIME_FORMAT, "timeZone": "UTC", "mode": "PERMISSIVE"}
 
 
+def stream_path(path: str) -> str:
+    """A path the file stream source accepts whether it names one file or a
+    folder: the last character becomes a one-character glob."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_clicks_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headed click CSV with the declared click schema (no inference)."""
     return spark.read.schema(CLICK_CSV).options(**_UTC_CSV).csv(path)
@@ -30,7 +37,7 @@ def stream_clicks_csv(spark: SparkSession, folder: str, max_files_per_trigger: i
     reader = spark.readStream.schema(CLICK_CSV).options(**_UTC_CSV)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.csv(folder)
+    return reader.csv(stream_path(folder))
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

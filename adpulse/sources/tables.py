@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from adpulse.sources.files import stream_path
+
 IMPRESSION_LOG = T.StructType([
     T.StructField("impression_id", T.StringType()),
     T.StructField("ad_id", T.StringType()),
@@ -79,12 +81,10 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
 
     The path is given as a one-character glob so that a table stored as a
     single file and a table stored as a folder of files both stream."""
-    path = table_path(folder, name)
-    head, last = path[:-1], path[-1]
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{head}[{last}]")
+    return reader.parquet(stream_path(table_path(folder, name)))
 
 
 def impressions(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.sources.files import stream_path
 from adpulse.sources.tables import TOPIC_MESSAGES
 
 MESSAGE_COLUMNS = [f.name for f in TOPIC_MESSAGES.fields]
@@ -52,12 +53,6 @@ def sasl_options(username: str, password: str, mechanism: str = "SCRAM-SHA-256")
     }
 
 
-def _file_glob(path: str) -> str:
-    # A one-character glob lets a single file stream like a folder.
-    path = path.rstrip("/")
-    return f"{path[:-1]}[{path[-1]}]"
-
-
 def read_topic(spark: SparkSession, broker: Broker, topic: str, starting_offsets: str = "earliest") -> DataFrame:
     """All messages of ``topic`` as a bounded table."""
     if broker.files:
@@ -82,7 +77,7 @@ def stream_topic(
         reader = spark.readStream.schema(TOPIC_MESSAGES)
         if cap:
             reader = reader.option("maxFilesPerTrigger", cap)
-        return reader.parquet(_file_glob(broker.files)).where(F.col("topic") == topic)
+        return reader.parquet(stream_path(broker.files)).where(F.col("topic") == topic)
     reader = (
         spark.readStream.format("kafka").options(**broker.kafka_options())
         .option("subscribe", topic).option("startingOffsets", starting_offsets)
