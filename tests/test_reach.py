@@ -150,3 +150,12 @@ def test_campaign_rollup_merges_reach_across_ads(spark, mid_dir):
         row = got[(campaign, day)]
         assert (row.impressions, row.clicks) == (imps, clicks)
         assert _within(row.reach_estimate, users)
+
+
+def test_hourly_sketches_are_accurate(spark, mid_dir):
+    got = {(r.ad_id, r.hour_start): r.users_estimate for r in reach_jobs.hourly_reach_sketch_rollup(spark, mid_dir).collect()}
+    want = sql_rows(mid_dir, """
+        SELECT ad_id, date_trunc('hour', timezone('UTC', served_at)), COUNT(DISTINCT user_id)
+        FROM impression_log WHERE user_id IS NOT NULL GROUP BY 1, 2""")
+    assert len(got) == len(want)
+    assert all(_within(got[(a, h)], n) for a, h, n in want)
