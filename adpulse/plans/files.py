@@ -53,11 +53,11 @@ def csv_top_ads_report(spark: SparkSession, csv_path: str, output: str | None =
 
 
 def csv_stream_leaderboard(spark: SparkSession, csv_folder: str, output: str, checkpoint: str, size: str = "2 minutes",
-                           trigger: dict | None = None) -> DataFrame:
+                           trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Treat CSV files arriving in ``csv_folder`` as a click stream and keep a
     complete, sorted leaderboard of window counts (no watermark, so every
     late row still counts). Returns the table after the last micro-batch."""
-    counts = window_counts(stream_clicks_csv(spark, csv_folder), size=size)
+    counts = window_counts(stream_clicks_csv(spark, csv_folder, max_files_per_trigger), size=size)
     order = [F.col("window_start").asc(), F.col("click_count").desc(), F.col("ad_id").asc()]
     sink = CompleteTable(output, order_by=order)
     run_to_end(sink.start(counts, checkpoint, trigger))

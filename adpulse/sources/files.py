@@ -32,8 +32,9 @@ def read_clicks_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CLICK_CSV).options(**_UTC_CSV).csv(path)
 
 
-def stream_clicks_csv(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """New CSV files dropped into ``folder`` as a click stream."""
+def stream_clicks_csv(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New CSV files dropped into ``folder`` as a click stream; by default
+    each micro-batch takes every file that has arrived."""
     reader = spark.readStream.schema(CLICK_CSV).options(**_UTC_CSV)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -52,7 +52,7 @@ def test_csv_stream_leaderboard_is_sorted(spark, scratch):
     csv = f"{scratch}/incoming"
     clicks = R.day_clicks(spark, R.ON_TIME_CLICKS + [p for b in R.LATE_CLICK_BATCHES for p in b])
     write_csv(clicks.select("ad_id", "click_timestamp", F.col("user_id").alias("user"), "ip", "country").repartition(3), csv)
-    board = files.csv_stream_leaderboard(spark, csv, f"{scratch}/out", f"{scratch}/cp").collect()
+    board = files.csv_stream_leaderboard(spark, csv, f"{scratch}/out", f"{scratch}/cp", max_files_per_trigger=1).collect()
     assert [(r.window_start.minute, r.ad_id, r.click_count) for r in board] == [
         (0, "ad001", 3), (0, "ad002", 1), (2, "ad003", 2), (2, "ad001", 1), (2, "ad002", 1)]
     assert os.path.isdir(f"{scratch}/cp")
