@@ -70,6 +70,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--size", default="2 minutes")
     p.add_argument("--once", action="store_true")
     p.add_argument("--every", default="1 minute")
+    p.add_argument("--max-per-trigger", type=int, help="cap on files read per micro-batch")
 
     p = jobs.add_parser("reconcile", help="recount the durable click log and compare with live counts")
     p.add_argument("--clicks", required=True)
@@ -99,7 +100,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "top-ads-csv":
         files.csv_top_ads_report(spark, args.input, args.output, args.n, args.size).show(truncate=False)
     elif args.job == "csv-leaderboard":
-        files.csv_stream_leaderboard(spark, args.input, args.output, args.checkpoint, args.size, _trigger(args))
+        files.csv_stream_leaderboard(spark, args.input, args.output, args.checkpoint, args.size, _trigger(args),
+                                     args.max_per_trigger)
     elif args.job == "reconcile":
         serving.reconcile_clicks(spark, args.clicks, args.messages, args.output)
     elif args.job == "resume-counts":
