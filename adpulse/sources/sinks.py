@@ -54,6 +54,7 @@ def stream_partitions(spark: SparkSession, partitions: int | None = None) -> Ite
 
 
 def start_stream(writer, spark: SparkSession, partitions: int | None = None) -> StreamingQuery:
+    """Start a configured stream writer with deliberately sized state."""
     with stream_partitions(spark, partitions):
         return writer.start()
 
@@ -93,8 +94,9 @@ class KeyedUpdates:
 def latest_per_key(log: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key, the row of the highest ``batch_id``.
 
-    One hash aggregation keyed by the table's keys; ``max_by`` keeps only one
-    row per key in the aggregation buffer, so no group is ever gathered."""
+    One aggregation keyed by the table's keys, partial before the shuffle;
+    ``max_by`` keeps only one row per key in its buffer, so no group is ever
+    gathered."""
     values = [c for c in columns if c not in keys]
     agg = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_latest")
