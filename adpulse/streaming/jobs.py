@@ -14,13 +14,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.functions import messages as msg
 from adpulse.functions.time import interval_micros
 from adpulse.operators import reach
 from adpulse.operators.counts import window_counts
-from pyspark.sql.streaming import StreamingQuery
-
 from adpulse.sources.files import read_stored
 from adpulse.sources.sinks import BATCH_COLUMN, KeyedUpdates, run_to_end, start_stream
 
@@ -44,6 +43,11 @@ REJECT_SCHEMA = T.StructType([
 ])
 
 
+def quarantined(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected messages a stream set aside at ``path``, with reasons."""
+    return read_stored(spark, path, REJECT_SCHEMA)
+
+
 def watermarked_window_counts(stream: DataFrame, size: str, delay: str | None, ts: str = "click_timestamp",
                               key: str = "ad_id") -> DataFrame:
     """Event-time counts per key and window. With a ``delay`` the state of a
@@ -139,7 +143,7 @@ def ingest_impression_sketches(
             rejected = msg.rejects(decoded).select(
                 "topic", "partition", "offset", "raw", F.col("reject_reason").alias("reason")
             )
-            rejected.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+            rejected.write.mode("overwrite").parquet(f"{quarantine_path}/{BATCH_COLUMN}={batch_id}")
             log.write_sketches(reach.build_sketches(msg.valid(decoded), ts="ts"), batch_id)
         finally:
             decoded.unpersist()

@@ -184,3 +184,13 @@ def test_salted_clicks_spread_the_hot_ad_over_partitions(spark, mid_dir, scratch
     spread = {r.ad: r.n for r in ads.groupBy("ad").agg(F.count("partition").alias("n")).collect()}
     assert spread["ad000007"] > 1
     assert all(n == 1 for ad, n in spread.items() if ad != "ad000007")
+
+
+def test_stream_quarantine_equals_batch_rejects(spark, mid_dir, scratch):
+    from adpulse.plans import messages
+
+    streams.count_click_topic(spark, streams.Broker(files=f"{mid_dir}/topic_messages.parquet"), f"{scratch}/out",
+                              f"{scratch}/cp")
+    streamed = jobs.quarantined(spark, f"{scratch}/out/rejects").select("partition", "offset", "raw", "reason")
+    batch = messages.click_message_rejects(spark, mid_dir)
+    assert Counter(tuple(r) for r in streamed.collect()) == Counter(tuple(r) for r in batch.collect())
