@@ -12,7 +12,7 @@ from adpulse.operators.counts import window_counts
 from adpulse.sources import tables
 from adpulse.sources.files import write_snapshot
 from adpulse.sources.tables import CLICK_COLUMNS
-from adpulse.sources.workspace import run_folder
+from adpulse.sources.workspace import run_folder, shared_root
 
 # Key under which the impression server signs impression ids (UTF-8 bytes).
 SIGNING_KEY = "impression-signing-key-2026"
@@ -70,13 +70,17 @@ def click_integrity_summary(spark: SparkSession, folder: str, key: str = SIGNING
     The per-row checks are summed in one aggregation; the trusted clicks are
     chosen separately (one per impression) and counted per day and ad, then
     joined on, so no impression's clicks are ever gathered into one task.
-    Both branches start from one annotated frame, so the join with the
-    impression log is computed once."""
+    Both branches start from one checkpointed annotated frame, so the join
+    with the impression log is computed once."""
     clicks = tables.clicks(spark, folder)
     impressions = tables.impressions(spark, folder)
     present = F.col("ad_id").isNotNull() & F.col("click_timestamp").isNotNull()
     day = utc_day("click_timestamp").alias("day_start")
-    annotated = integrity.annotate_checks(clicks, impressions, key, ttl)
+    # Both branches read the annotated clicks; checkpointing them into the
+    # shared checkpoint folder computes the impression join once and cuts the
+    # lineage, so a lost executor does not send the job back to the logs.
+    shared_root(spark)
+    annotated = integrity.annotate_checks(clicks, impressions, key, ttl).checkpoint()
     checked = annotated.where(present)
     base = checked.groupBy(day, "ad_id").agg(
         F.count(F.lit(1)).alias("logged_rows"),
