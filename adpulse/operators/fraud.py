@@ -63,7 +63,13 @@ def score_clicks(
 ) -> DataFrame:
     """Every click with its fraud signals, score and verdict."""
     dwell_us = interval_micros(min_dwell)
-    base = clicks.withColumn("_minute", floor_time("click_timestamp", "minute"))
+    # Row-level signals are computed before any join, so long client text
+    # never travels through a shuffle.
+    base = clicks.select(
+        "click_id", "ad_id", "user_id", "click_timestamp", "received_at", "ip", "impression_id",
+        floor_time("click_timestamp", "minute").alias("_minute"),
+        F.coalesce(F.length(F.trim("user_agent")) == 0, F.lit(True)).alias("no_user_agent"),
+    )
 
     repeats = _bucket_counts(clicks, ["user_id", "ad_id"], "_user_ad_minute")
     bursts = _bucket_counts(clicks, ["ip"], "_ip_minute")
@@ -72,7 +78,9 @@ def score_clicks(
 
     served = impressions.where(F.col("impression_id").isNotNull()).groupBy(
         F.col("impression_id").alias("_imp_key")).agg(F.min("served_at").alias("_served_at"))
-    row = [F.col(c) for c in clicks.columns]
+    # Enough of the row to spread keyless clicks; a narrow hash lets the
+    # unused click columns be pruned from the scan.
+    row = [F.col(c) for c in ("click_id", "click_timestamp", "received_at", "ip")]
     out = out.withColumn("_imp_key", spread_nulls("impression_id", *row))
     out = out.join(served, on="_imp_key", how="left")
 
@@ -96,7 +104,7 @@ def score_clicks(
         "rapid_repeat": F.coalesce(F.col("_user_ad_minute") >= F.lit(repeat_limit), F.lit(False)),
         "ip_burst": F.coalesce(F.col("_ip_minute") >= F.lit(burst_limit), F.lit(False)),
         "too_fast": F.coalesce((dwell >= 0) & (dwell < F.lit(dwell_us)), F.lit(False)),
-        "no_user_agent": F.coalesce(F.length(F.trim("user_agent")) == 0, F.lit(True)),
+        "no_user_agent": F.col("no_user_agent"),
         "clicks_exceed_views": F.coalesce(F.col("clicks_exceed_views"), F.lit(False)),
     }
     out = out.select(
