@@ -70,3 +70,14 @@ def test_hot_keys_per_window_and_windowed_merge(spark):
     merged = {(r.window_start.minute, r.ad_id): r.click_count
               for r in skew.merge_salted_counts(salted, size="5 minutes").collect()}
     assert merged == {(0, "a"): 9, (5, "b"): 3, (5, "a"): 1}
+
+
+def test_salts_spread_over_all_choices(spark, mid_dir):
+    rows = skew_jobs.hot_ad_salting(spark, mid_dir).where("ad_id = 'ad000007'").collect()
+    salts = {}
+    for r in rows:
+        s = int(r.partition_key.split(":")[1])
+        salts[s] = salts.get(s, 0) + 1
+    assert sorted(salts) == list(range(10))
+    # No sub-key holds more than twice its fair share.
+    assert max(salts.values()) <= 2 * len(rows) / 10
