@@ -52,3 +52,11 @@ def test_advertiser_query_pushes_its_time_range(spark, small_dir):
     plan = _plan(counting.advertiser_click_metrics(spark, small_dir))
     scans = [p for p in plan.split("PushedFilters: [")[1:] if "click_timestamp" in p.split("]", 1)[0]]
     assert any("GreaterThanOrEqual(click_timestamp" in p.split("]", 1)[0] for p in scans)
+
+
+def test_range_reach_prunes_day_partitions(spark, small_dir):
+    df = reach.range_reach_all_ads(spark, small_dir)
+    df.collect()
+    plan = _plan(df)
+    partition_filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "bucket_day" in partition_filters and ">=" in partition_filters and "<=" in partition_filters
