@@ -15,6 +15,7 @@ from adpulse.functions import messages as msg
 from adpulse.functions.hashing import unsalted_key
 from adpulse.operators import reach, skew
 from adpulse.operators.counts import window_counts
+from adpulse.operators.ranking import top_ads
 from adpulse.plans.skew import MIN_SHARE, SUB_KEYS
 from adpulse.sources import tables
 from adpulse.sources.sinks import CompleteTable, KeyedUpdates, append_table, compact, run_to_end, run_together
@@ -55,6 +56,17 @@ def topic_click_minute_counts(spark: SparkSession, folder: str) -> DataFrame:
     return sink.latest(spark, jobs.WINDOW_COUNT_SCHEMA).select(*WINDOW_COLUMNS)
 
 
+def stream_top_ads_board(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
+    """The top ``n`` ads (ties kept) of every minute window of the browser
+    click topic. Spark refuses to rank a stream, so the stream keeps its
+    upserted window totals and the board ranks the stored latest totals;
+    rerun it after each micro-batch or on any schedule."""
+    run = run_folder(spark, "stream_top_ads_board")
+    sink = count_click_topic(spark, _broker(folder), f"{run}/out", f"{run}/checkpoint")
+    latest = sink.latest(spark, jobs.WINDOW_COUNT_SCHEMA)
+    return top_ads(latest, n).select(*WINDOW_COLUMNS, "rank")
+
+
 def update_log_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Fold the per-batch folders of the click-topic count table into one
     table of the latest value per key."""
@@ -275,6 +287,13 @@ FROM c WHERE ts IS NOT NULL GROUP BY 1, 2, 3
 
 UPDATE_LOG_COMPACTION_SQL = TOPIC_CLICK_MINUTE_COUNTS_SQL
 
+STREAM_TOP_ADS_BOARD_SQL = """
+SELECT * FROM (
+  SELECT *, CAST(DENSE_RANK() OVER (PARTITION BY window_start ORDER BY click_count DESC) AS INTEGER) AS rank
+  FROM (""" + TOPIC_CLICK_MINUTE_COUNTS_SQL + """)
+) WHERE rank <= 2
+"""
+
 SALTED_TOPIC_ARRIVAL_COUNTS_SQL = """
 SELECT time_bucket(INTERVAL 1 MINUTE, timezone('UTC', timestamp), TIMESTAMP '1970-01-01') AS window_start,
        time_bucket(INTERVAL 1 MINUTE, timezone('UTC', timestamp), TIMESTAMP '1970-01-01') + INTERVAL 1 MINUTE AS window_end,

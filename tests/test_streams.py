@@ -26,6 +26,7 @@ def test_drained_streams_equal_batch_sql(spark, mid_dir):
         (streams.live_click_counter_stream, streams.LIVE_CLICK_COUNTER_STREAM_SQL),
         (streams.stream_valid_click_counts, streams.STREAM_VALID_CLICK_COUNTS_SQL),
         (streams.stream_impression_click_match, streams.STREAM_IMPRESSION_CLICK_MATCH_SQL),
+        (streams.stream_top_ads_board, streams.STREAM_TOP_ADS_BOARD_SQL),
     ):
         assert_same_rows(job(spark, mid_dir), mid_dir, sql)
 
