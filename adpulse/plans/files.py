@@ -11,8 +11,8 @@ from adpulse.operators.counts import window_counts
 from adpulse.operators.ranking import leaderboard, top_ads
 from adpulse.sources import tables
 from adpulse.sources.files import (
-    read_clicks_csv, read_csv_inferred, read_history, read_stored, stream_clicks_csv, write_capped_parquet,
-    write_snapshot,
+    is_complete, read_clicks_csv, read_csv_inferred, read_history, read_stored, stream_clicks_csv,
+    write_capped_parquet, write_snapshot,
 )
 from adpulse.sources.sinks import CompleteTable, run_to_end
 from adpulse.sources.tables import CLICK_LOG
@@ -74,7 +74,12 @@ def upsert_sketch_table(spark: SparkSession, table: str, new_impressions: DataFr
     minute sketch table at ``table`` and replace it.
 
     The merged table is first written to ``staging`` and then copied over
-    ``table``, so the replace never reads the folder it overwrites."""
+    ``table``, so the replace never reads the folder it overwrites. If an
+    earlier run died during the copy (the table is incomplete but staging
+    is complete), the table is restored from staging first; merging the
+    same batch again changes nothing, because sketch unions are idempotent."""
+    if is_complete(spark, staging) and not is_complete(spark, table):
+        write_snapshot(read_stored(spark, staging, reach.SKETCH_TABLE), table, partition_by=[reach.DAY_PARTITION])
     stored = read_stored(spark, table, reach.SKETCH_TABLE)
     merged = reach.upsert_sketches(stored, reach.build_sketches(new_impressions))
     merged = merged.withColumn(reach.DAY_PARTITION, reach.utc_date("bucket_start"))

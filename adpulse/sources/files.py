@@ -66,6 +66,18 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
         return spark.createDataFrame([], schema)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet folder was written to the end: Spark leaves a
+    ``_SUCCESS`` marker only after the last file is committed."""
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
+        return True
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path`` so that a rerun leaves no old rows."""
     writer = df.write.mode("overwrite")

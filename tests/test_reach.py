@@ -159,3 +159,24 @@ def test_hourly_sketches_are_accurate(spark, mid_dir):
         FROM impression_log WHERE user_id IS NOT NULL GROUP BY 1, 2""")
     assert len(got) == len(want)
     assert all(_within(got[(a, h)], n) for a, h, n in want)
+
+
+def test_sketch_upsert_recovers_from_a_crash_during_the_copy(spark, mid_dir, scratch):
+    import glob
+    import os
+
+    imp = spark.read.parquet(f"{mid_dir}/impression_log.parquet")
+    cut = F.lit(dt.datetime(2026, 3, 16))
+    first, second = imp.where(F.col("served_at") < cut), imp.where(F.col("served_at") >= cut)
+    reach_jobs.store_minute_sketches(spark, first, f"{scratch}/table")
+    files.upsert_sketch_table(spark, f"{scratch}/table", second, f"{scratch}/staging")
+    # Simulate a run that died while copying staging over the table: the
+    # marker and part of the table's files are gone.
+    os.remove(f"{scratch}/table/_SUCCESS")
+    for path in sorted(glob.glob(f"{scratch}/table/*/*.parquet"))[::2]:
+        os.remove(path)
+    merged = files.upsert_sketch_table(spark, f"{scratch}/table", second, f"{scratch}/staging")
+    at_once = reach.build_sketches(imp).withColumnRenamed("users_estimate", "e").drop("sketch")
+    joined = merged.join(at_once, ["ad_id", "bucket_start"], "full")
+    assert joined.where(F.col("e").isNull() | F.col("users_estimate").isNull() |
+                        (F.col("e") != F.col("users_estimate"))).count() == 0
