@@ -72,7 +72,8 @@ def update_log_compaction(spark: SparkSession, folder: str) -> DataFrame:
     table of the latest value per key."""
     run = run_folder(spark, "update_log_compaction")
     sink = count_click_topic(spark, _broker(folder), f"{run}/out", f"{run}/checkpoint")
-    return compact(spark, sink.path, f"{run}/compacted", jobs.WINDOW_KEYS, jobs.WINDOW_COUNT_SCHEMA).select(*WINDOW_COLUMNS)
+    return compact(spark, sink.path, f"{run}/compacted", jobs.WINDOW_KEYS, jobs.WINDOW_COUNT_SCHEMA,
+                   sink.checkpoint).select(*WINDOW_COLUMNS)
 
 
 # Salted click keys: arrival counts per minute, complete output.

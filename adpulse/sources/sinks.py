@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,17 +61,23 @@ def start_stream(writer, spark: SparkSession, partitions: int | None = None) ->
 
 
 class KeyedUpdates:
-    """Upsert sink: the latest value per key, one folder per micro-batch."""
+    """Upsert sink: the latest value per key, one folder per micro-batch.
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    With the stream's ``checkpoint`` known (given here or by ``start``),
+    readers only see batches the stream has committed, so a batch cut short
+    by a crash stays invisible until the restarted stream redoes it."""
+
+    def __init__(self, path: str, keys: Sequence[str], checkpoint: str | None = None):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.checkpoint = checkpoint
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
 
     def start(self, stream: DataFrame, checkpoint: str, output_mode: str = "update", trigger: dict | None = None,
               name: str | None = None) -> StreamingQuery:
+        self.checkpoint = checkpoint
         writer = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", checkpoint)
@@ -81,10 +88,27 @@ class KeyedUpdates:
         writer = writer.trigger(**(trigger or {"availableNow": True}))
         return start_stream(writer, stream.sparkSession)
 
+    def committed_batches(self, spark: SparkSession) -> DataFrame:
+        """Ids of the batches the stream has committed, read from the
+        checkpoint's commit log (one small file per batch, named by its id)."""
+        ids = T.StructType([T.StructField(BATCH_COLUMN, T.LongType())])
+        try:
+            log = spark.read.format("binaryFile").load(f"{self.checkpoint.rstrip('/')}/commits")
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], ids)
+        batch = F.regexp_extract("path", "/commits/([0-9]+)$", 1)
+        return log.where(batch != "").select(batch.cast("long").alias(BATCH_COLUMN))
+
     def read_log(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """Every stored row with its ``batch_id``."""
+        """Every stored row with its ``batch_id`` (committed batches only,
+        when the checkpoint is known)."""
         full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-        return read_stored(spark, self.path, full)
+        rows = read_stored(spark, self.path, full)
+        if self.checkpoint is None:
+            return rows
+        return rows.join(self.committed_batches(spark), on=BATCH_COLUMN, how="left_semi").select(*full.names)
 
     def latest(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The latest row per key."""
@@ -104,11 +128,13 @@ def latest_per_key(log: DataFrame, keys: Sequence[str], columns: Sequence[str])
     return agg.select(*[F.col(k) for k in keys], *[F.col(f"_latest.{v}").alias(v) for v in values]).select(*columns)
 
 
-def compact(spark: SparkSession, log_path: str, target: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+def compact(spark: SparkSession, log_path: str, target: str, keys: Sequence[str], schema: T.StructType,
+            checkpoint: str | None = None) -> DataFrame:
     """Write the latest row per key of an update log to ``target`` (a new
     folder) and return it. The per-batch folders stay readable throughout;
-    readers switch to the compacted table once it is complete."""
-    sink = KeyedUpdates(log_path, keys)
+    readers switch to the compacted table once it is complete. With the
+    stream's checkpoint, only committed batches are folded in."""
+    sink = KeyedUpdates(log_path, keys, checkpoint)
     sink.latest(spark, schema).write.mode("overwrite").parquet(target)
     return read_stored(spark, target, schema)
 

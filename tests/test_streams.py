@@ -195,3 +195,19 @@ def test_stream_quarantine_equals_batch_rejects(spark, mid_dir, scratch):
     streamed = jobs.quarantined(spark, f"{scratch}/out/rejects").select("partition", "offset", "raw", "reason")
     batch = messages.click_message_rejects(spark, mid_dir)
     assert Counter(tuple(r) for r in streamed.collect()) == Counter(tuple(r) for r in batch.collect())
+
+
+def test_readers_see_only_committed_batches(spark, mid_dir, scratch):
+    import os
+
+    stream = tables.stream_table(spark, mid_dir, "click_log")
+    counts = jobs.watermarked_window_counts(stream, "1 day", None)
+    sink = jobs.upsert_window_counts(counts, f"{scratch}/log", f"{scratch}/cp")
+    full = sink.latest(spark, jobs.WINDOW_COUNT_SCHEMA).count()
+    assert full > 0
+    # Simulate a crash after batch 0 wrote its folder but before the stream
+    # committed it: readers must not see that batch yet.
+    os.remove(f"{scratch}/cp/commits/0")
+    assert sink.latest(spark, jobs.WINDOW_COUNT_SCHEMA).count() == 0
+    # Without the checkpoint, a reader sees every folder.
+    assert KeyedUpdates(sink.path, jobs.WINDOW_KEYS).latest(spark, jobs.WINDOW_COUNT_SCHEMA).count() == full
