@@ -211,3 +211,16 @@ def test_readers_see_only_committed_batches(spark, mid_dir, scratch):
     assert sink.latest(spark, jobs.WINDOW_COUNT_SCHEMA).count() == 0
     # Without the checkpoint, a reader sees every folder.
     assert KeyedUpdates(sink.path, jobs.WINDOW_KEYS).latest(spark, jobs.WINDOW_COUNT_SCHEMA).count() == full
+
+
+def test_compaction_with_checkpoint_folds_only_committed_batches(spark, mid_dir, scratch):
+    import os
+
+    from adpulse.sources.sinks import compact
+
+    stream = tables.stream_table(spark, mid_dir, "click_log")
+    sink = jobs.upsert_window_counts(jobs.watermarked_window_counts(stream, "1 day", None), f"{scratch}/log",
+                                     f"{scratch}/cp")
+    os.remove(f"{scratch}/cp/commits/0")
+    folded = compact(spark, sink.path, f"{scratch}/c", jobs.WINDOW_KEYS, jobs.WINDOW_COUNT_SCHEMA, sink.checkpoint)
+    assert folded.count() == 0
