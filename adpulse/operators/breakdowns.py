@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.functions.time import utc_day
+from adpulse.functions.time import floor_time, utc_day
 
 UNKNOWN_COUNTRY = "unknown"
 
@@ -64,3 +64,46 @@ def placement_rates(clicks: DataFrame, impressions: DataFrame) -> DataFrame:
         imps.alias("impressions"), clks.alias("clicks"),
         F.try_divide(clks.cast("double"), imps.cast("double")).alias("ctr"),
     )
+
+
+# Arrival-delay bands for choosing watermark delays, in seconds after the
+# click time: within 1 minute, up to 10 minutes, up to an hour, later.
+ARRIVAL_BANDS = (("within_1m", 60), ("within_10m", 600), ("within_60m", 3600))
+
+
+def arrival_profile(clicks: DataFrame) -> DataFrame:
+    """Per UTC hour of arrival: clicks by how long after their click time
+    they arrived. ``early`` counts arrivals stamped before the click time
+    (clock skew); each click falls in exactly one column."""
+    rows = clicks.where(F.col("click_timestamp").isNotNull() & F.col("received_at").isNotNull())
+    delay = (F.unix_micros("received_at") - F.unix_micros("click_timestamp")).alias("_delay")
+    hour = floor_time("received_at", "hour").alias("hour_start")
+    staged = rows.select(hour, delay)
+    cols = [F.count(F.lit(1)).alias("clicks"), F.count_if(F.col("_delay") < 0).alias("early")]
+    low = 0
+    for name, seconds in ARRIVAL_BANDS:
+        high = seconds * 1_000_000
+        cols.append(F.count_if((F.col("_delay") >= low) & (F.col("_delay") <= high)).alias(name))
+        low = high + 1
+    cols.append(F.count_if(F.col("_delay") >= low).alias("later"))
+    return staged.groupBy("hour_start").agg(*cols)
+
+
+# Impression-to-click latency bands for choosing the matching ttl, in seconds.
+LATENCY_BANDS = (("under_1s", 1), ("under_10s", 10), ("under_60s", 60))
+
+
+def click_latency(matched: DataFrame) -> DataFrame:
+    """Per ad: matched clicks (with ``served_at``) by time from impression to
+    click. Each click falls in exactly one column; ``longer`` holds the rest
+    up to the matching ttl."""
+    latency = F.unix_micros("click_timestamp") - F.unix_micros("served_at")
+    rows = matched.where(F.col("ad_id").isNotNull()).select("ad_id", latency.alias("_latency"))
+    cols = [F.count(F.lit(1)).alias("matched_clicks")]
+    low = 0
+    for name, seconds in LATENCY_BANDS:
+        high = seconds * 1_000_000
+        cols.append(F.count_if((F.col("_latency") >= low) & (F.col("_latency") < high)).alias(name))
+        low = high
+    cols.append(F.count_if(F.col("_latency") >= low).alias("longer"))
+    return rows.groupBy("ad_id").agg(*cols)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adpulse.operators import breakdowns
+from adpulse.operators import breakdowns, integrity
 from adpulse.operators import catalog as cat_ops
 from adpulse.plans.reach import store_minute_sketches
 from adpulse.sources import tables
@@ -36,6 +37,19 @@ def campaign_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC hour of arrival, clicks by how late they arrived after their
+    click time, for choosing watermark delays from data."""
+    return breakdowns.arrival_profile(tables.clicks(spark, folder))
+
+
+def click_latency_profile(spark: SparkSession, folder: str, ttl: str = "10 minutes") -> DataFrame:
+    """Per ad, matched clicks by time from impression to click, for choosing
+    the matching ttl."""
+    annotated = integrity.annotate_matches(tables.clicks(spark, folder), tables.impressions(spark, folder), ttl)
+    return breakdowns.click_latency(annotated.where(F.col("match_status") == integrity.MATCHED))
+
+
 COUNTRY_CLICK_COUNTS_SQL = """
 SELECT date_trunc('day', timezone('UTC', click_timestamp)) AS day_start, ad_id,
        CASE WHEN regexp_matches(upper(trim(country)), '^[A-Z]{2}$') THEN upper(trim(country)) ELSE 'unknown' END
@@ -67,3 +81,33 @@ SELECT COALESCE(v.placement, c.placement) AS placement, COALESCE(v.device, c.dev
        CASE WHEN COALESCE(impressions, 0) = 0 THEN NULL ELSE COALESCE(clicks, 0)::DOUBLE / impressions END AS ctr
 FROM v FULL JOIN c ON v.placement IS NOT DISTINCT FROM c.placement AND v.device IS NOT DISTINCT FROM c.device
 """
+
+LATE_ARRIVAL_PROFILE_SQL = """
+WITH c AS (
+  SELECT date_trunc('hour', timezone('UTC', received_at)) AS hour_start,
+         epoch_us(received_at) - epoch_us(click_timestamp) AS d
+  FROM click_log WHERE click_timestamp IS NOT NULL AND received_at IS NOT NULL
+)
+SELECT hour_start, COUNT(*) AS clicks, COUNT(*) FILTER (WHERE d < 0) AS early,
+       COUNT(*) FILTER (WHERE d BETWEEN 0 AND 60000000) AS within_1m,
+       COUNT(*) FILTER (WHERE d BETWEEN 60000001 AND 600000000) AS within_10m,
+       COUNT(*) FILTER (WHERE d BETWEEN 600000001 AND 3600000000) AS within_60m,
+       COUNT(*) FILTER (WHERE d > 3600000000) AS later
+FROM c GROUP BY 1
+"""
+
+CLICK_LATENCY_PROFILE_SQL = """
+WITH served AS (SELECT impression_id, MIN(served_at) AS served_at FROM impression_log GROUP BY 1),
+m AS (
+  SELECT c.ad_id, epoch_us(c.click_timestamp) - epoch_us(s.served_at) AS l
+  FROM click_log c JOIN served s ON c.impression_id = s.impression_id
+  WHERE c.click_timestamp >= s.served_at AND c.click_timestamp <= s.served_at + INTERVAL 10 MINUTE
+    AND c.ad_id IS NOT NULL
+)
+SELECT ad_id, COUNT(*) AS matched_clicks,
+       COUNT(*) FILTER (WHERE l < 1000000) AS under_1s,
+       COUNT(*) FILTER (WHERE l >= 1000000 AND l < 10000000) AS under_10s,
+       COUNT(*) FILTER (WHERE l >= 10000000 AND l < 60000000) AS under_60s,
+       COUNT(*) FILTER (WHERE l >= 60000000) AS longer
+FROM m GROUP BY 1
+"""

@@ -95,3 +95,12 @@ def test_advertiser_query_by_month(spark, mid_dir):
     by_month = {r.ad_id: r.click_count for r in months.collect()}
     assert set(by_month) >= {r.ad_id for r in days.collect()}
     assert all(r.period_start == R.at("2026-03-01 00:00:00") for r in months.collect())
+
+
+def test_profile_bands_split_every_row(spark, mid_dir):
+    from adpulse.plans import breakdowns
+
+    for r in breakdowns.late_arrival_profile(spark, mid_dir).collect():
+        assert r.early + r.within_1m + r.within_10m + r.within_60m + r.later == r.clicks
+    for r in breakdowns.click_latency_profile(spark, mid_dir).collect():
+        assert r.under_1s + r.under_10s + r.under_60s + r.longer == r.matched_clicks

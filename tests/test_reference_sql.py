@@ -47,6 +47,8 @@ CASES = [
     (breakdowns.user_frequency_report, breakdowns.USER_FREQUENCY_REPORT_SQL),
     (breakdowns.placement_ctr, breakdowns.PLACEMENT_CTR_SQL),
     (files.capped_parquet_export, files.CAPPED_PARQUET_EXPORT_SQL),
+    (breakdowns.late_arrival_profile, breakdowns.LATE_ARRIVAL_PROFILE_SQL),
+    (breakdowns.click_latency_profile, breakdowns.CLICK_LATENCY_PROFILE_SQL),
 ]
 
 
