@@ -3,7 +3,7 @@ the ad was shown."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.time import floor_time, utc_day
@@ -107,3 +107,50 @@ def click_latency(matched: DataFrame) -> DataFrame:
         low = high
     cols.append(F.count_if(F.col("_latency") >= low).alias("longer"))
     return rows.groupBy("ad_id").agg(*cols)
+
+
+def ctr_anomalies(clicks: DataFrame, impressions: DataFrame, history_days: int = 7, threshold: float = 3.0,
+                  min_history: int = 24, min_impressions: int = 20) -> DataFrame:
+    """Per ad and UTC hour: impressions, clicks and CTR, with the mean and
+    standard deviation of the same ad's hourly CTR over the preceding
+    ``history_days`` (the hour itself excluded). An hour is an anomaly when
+    it has at least ``min_impressions``, the history holds at least
+    ``min_history`` hours with impressions, and the CTR lies more than
+    ``threshold`` standard deviations from the mean, which catches broken
+    click or impression tracking early.
+
+    The window is partitioned by ad and holds one row per hour, so its size
+    grows with the time span, never with traffic: a hot ad has no more rows
+    than any other."""
+    hour_i = floor_time("served_at", "hour").alias("hour_start")
+    hour_c = floor_time("click_timestamp", "hour").alias("hour_start")
+    imp = impressions.where(F.col("ad_id").isNotNull()).groupBy("ad_id", hour_i).agg(
+        F.count_distinct("impression_id").alias("impressions"))
+    clk = (
+        clicks.where(F.col("ad_id").isNotNull() & F.col("click_id").isNotNull() & F.col("click_timestamp").isNotNull())
+        .groupBy("ad_id", hour_c).agg(F.count(F.lit(1)).alias("clicks"))
+    )
+    hours = imp.join(clk, ["ad_id", "hour_start"], "full").select(
+        "ad_id", "hour_start",
+        F.coalesce("impressions", F.lit(0)).cast("bigint").alias("impressions"),
+        F.coalesce("clicks", F.lit(0)).cast("bigint").alias("clicks"),
+    )
+    ctr = F.try_divide(F.col("clicks").cast("double"), F.col("impressions").cast("double"))
+    hours = hours.withColumn("ctr", ctr)
+    span = history_days * 86_400
+    past = Window.partitionBy("ad_id").orderBy(F.unix_seconds("hour_start")).rangeBetween(-span, -1)
+    out = (
+        hours.withColumn("trailing_mean", F.avg("ctr").over(past))
+        .withColumn("trailing_std", F.stddev_samp("ctr").over(past))
+        .withColumn("history_hours", F.count("ctr").over(past))
+    )
+    z = F.try_divide(F.col("ctr") - F.col("trailing_mean"), F.col("trailing_std"))
+    anomaly = (
+        (F.col("impressions") >= F.lit(min_impressions))
+        & (F.col("history_hours") >= F.lit(min_history))
+        & (F.abs(z) > F.lit(threshold))
+    )
+    return out.select(
+        "hour_start", "ad_id", "impressions", "clicks", "ctr", "trailing_mean", "trailing_std",
+        z.alias("z_score"), F.coalesce(anomaly, F.lit(False)).alias("anomaly"),
+    )

@@ -50,6 +50,12 @@ def click_latency_profile(spark: SparkSession, folder: str, ttl: str = "10 minut
     return breakdowns.click_latency(annotated.where(F.col("match_status") == integrity.MATCHED))
 
 
+def ctr_anomaly_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ad and UTC hour, CTR against the ad's trailing 7-day hourly CTR,
+    with hours far outside it flagged."""
+    return breakdowns.ctr_anomalies(tables.clicks(spark, folder), tables.impressions(spark, folder))
+
+
 COUNTRY_CLICK_COUNTS_SQL = """
 SELECT date_trunc('day', timezone('UTC', click_timestamp)) AS day_start, ad_id,
        CASE WHEN regexp_matches(upper(trim(country)), '^[A-Z]{2}$') THEN upper(trim(country)) ELSE 'unknown' END
@@ -111,3 +117,29 @@ SELECT ad_id, COUNT(*) AS matched_clicks,
        COUNT(*) FILTER (WHERE l >= 60000000) AS longer
 FROM m GROUP BY 1
 """
+
+CTR_ANOMALY_REPORT_SQL = """
+WITH i AS (
+  SELECT ad_id, date_trunc('hour', timezone('UTC', served_at)) AS hour_start, COUNT(DISTINCT impression_id) AS n
+  FROM impression_log WHERE ad_id IS NOT NULL GROUP BY 1, 2
+), c AS (
+  SELECT ad_id, date_trunc('hour', timezone('UTC', click_timestamp)) AS hour_start, COUNT(*) AS n
+  FROM click_log WHERE ad_id IS NOT NULL AND click_id IS NOT NULL AND click_timestamp IS NOT NULL GROUP BY 1, 2
+), h AS (
+  SELECT COALESCE(i.ad_id, c.ad_id) AS ad_id, COALESCE(i.hour_start, c.hour_start) AS hour_start,
+         COALESCE(i.n, 0) AS impressions, COALESCE(c.n, 0) AS clicks,
+         CASE WHEN COALESCE(i.n, 0) = 0 THEN NULL ELSE COALESCE(c.n, 0)::DOUBLE / i.n END AS ctr
+  FROM i FULL JOIN c ON i.ad_id = c.ad_id AND i.hour_start = c.hour_start
+), w AS (
+  SELECT *,
+         AVG(ctr) OVER p AS trailing_mean, STDDEV_SAMP(ctr) OVER p AS trailing_std, COUNT(ctr) OVER p AS history_hours
+  FROM h
+  WINDOW p AS (PARTITION BY ad_id ORDER BY epoch(hour_start) RANGE BETWEEN 604800 PRECEDING AND 1 PRECEDING)
+)
+SELECT hour_start, ad_id, impressions, clicks, ctr, trailing_mean, trailing_std,
+       CASE WHEN trailing_std = 0 THEN NULL ELSE (ctr - trailing_mean) / trailing_std END AS z_score,
+       COALESCE(impressions >= 20 AND history_hours >= 24
+                AND abs(CASE WHEN trailing_std = 0 THEN NULL ELSE (ctr - trailing_mean) / trailing_std END) > 3,
+                false) AS anomaly
+FROM w
+"""

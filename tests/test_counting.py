@@ -104,3 +104,23 @@ def test_profile_bands_split_every_row(spark, mid_dir):
         assert r.early + r.within_1m + r.within_10m + r.within_60m + r.later == r.clicks
     for r in breakdowns.click_latency_profile(spark, mid_dir).collect():
         assert r.under_1s + r.under_10s + r.under_60s + r.longer == r.matched_clicks
+
+
+def test_ctr_anomaly_flags_a_broken_hour(spark):
+    import datetime as dt
+
+    from adpulse.operators.breakdowns import ctr_anomalies
+
+    # Made-up traffic: 30 steady hours with CTR near 0.1, then an hour where
+    # clicks jump to 0.9 of impressions.
+    t0 = R.at("2024-08-10 00:00:00")
+    imps, clicks = [], []
+    for h in range(31):
+        ts = t0 + dt.timedelta(hours=h)
+        imps += [{"impression_id": f"{h}-{i}", "ad_id": "a", "served_at": ts} for i in range(100)]
+        n = 90 if h == 30 else 9 + h % 3
+        clicks += [{"click_id": h * 1000 + i, "ad_id": "a", "click_timestamp": ts} for i in range(n)]
+    out = {r.hour_start: r for r in ctr_anomalies(R.clicks(spark, clicks), R.impressions(spark, imps)).collect()}
+    flagged = [h for h, r in out.items() if r.anomaly]
+    assert flagged == [t0 + dt.timedelta(hours=30)]
+    assert out[t0].trailing_mean is None and not out[t0].anomaly

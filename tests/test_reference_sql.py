@@ -49,6 +49,7 @@ CASES = [
     (files.capped_parquet_export, files.CAPPED_PARQUET_EXPORT_SQL),
     (breakdowns.late_arrival_profile, breakdowns.LATE_ARRIVAL_PROFILE_SQL),
     (breakdowns.click_latency_profile, breakdowns.CLICK_LATENCY_PROFILE_SQL),
+    (breakdowns.ctr_anomaly_report, breakdowns.CTR_ANOMALY_REPORT_SQL),
 ]
 
 
