@@ -42,11 +42,11 @@ def frequency_distribution(impressions: DataFrame, cap: int = 5) -> DataFrame:
 def placement_rates(clicks: DataFrame, impressions: DataFrame) -> DataFrame:
     """Impressions, clicks and CTR per placement and device. A click is
     credited to the placement and device of the impression it names; clicks
-    naming no served impression are left out."""
+    naming no served impression are left out. Repeated impression rows are
+    copies; taking the least value keeps the choice deterministic anyway."""
     served = (
         impressions.where(F.col("impression_id").isNotNull())
-        .groupBy("impression_id").agg(F.first("placement", ignorenulls=True).alias("placement"),
-                                      F.first("device", ignorenulls=True).alias("device"))
+        .groupBy("impression_id").agg(F.min("placement").alias("placement"), F.min("device").alias("device"))
     )
     views = served.groupBy("placement", "device").agg(F.count(F.lit(1)).alias("impressions"))
     keyed_clicks = clicks.where(F.col("impression_id").isNotNull()).select("impression_id")

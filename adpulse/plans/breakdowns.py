@@ -76,8 +76,7 @@ SELECT day_start, ad_id, CAST(LEAST(views, 5) AS INTEGER) AS frequency, COUNT(*)
 
 PLACEMENT_CTR_SQL = """
 WITH served AS (
-  SELECT impression_id, FIRST(placement) FILTER (WHERE placement IS NOT NULL) AS placement,
-         FIRST(device) FILTER (WHERE device IS NOT NULL) AS device
+  SELECT impression_id, MIN(placement) AS placement, MIN(device) AS device
   FROM impression_log GROUP BY 1
 ), v AS (SELECT placement, device, COUNT(*) AS impressions FROM served GROUP BY 1, 2),
 c AS (SELECT s.placement, s.device, COUNT(*) AS clicks FROM click_log k JOIN served s ON k.impression_id = s.impression_id
