@@ -124,3 +124,16 @@ def test_ctr_anomaly_flags_a_broken_hour(spark):
     flagged = [h for h, r in out.items() if r.anomaly]
     assert flagged == [t0 + dt.timedelta(hours=30)]
     assert out[t0].trailing_mean is None and not out[t0].anomaly
+
+
+def test_window_helpers_agree_with_spark_windows(spark):
+    from adpulse.functions.time import window_bounds
+    from adpulse.operators.counts import flatten_window
+
+    df = R.clicks(spark, [{"ad_id": "a", "click_timestamp": R.at("2024-08-10 01:07:30")}])
+    start, end = window_bounds("click_timestamp", "5 minutes")
+    flat = flatten_window(df.select(F.window("click_timestamp", "5 minutes").alias("window"), "ad_id"))
+    got = df.select(start.alias("s"), end.alias("e")).first()
+    row = flat.first()
+    assert (got.s, got.e) == (row.window_start, row.window_end) == (R.at("2024-08-10 01:05:00"), R.at("2024-08-10 01:10:00"))
+    assert flat.columns == ["window_start", "window_end", "ad_id"]

@@ -180,3 +180,11 @@ def test_sketch_upsert_recovers_from_a_crash_during_the_copy(spark, mid_dir, scr
     joined = merged.join(at_once, ["ad_id", "bucket_start"], "full")
     assert joined.where(F.col("e").isNull() | F.col("users_estimate").isNull() |
                         (F.col("e") != F.col("users_estimate"))).count() == 0
+
+
+def test_sketch_log_compaction_keeps_every_bucket(spark, mid_dir, scratch):
+    log = streams.ingest_sketches(spark, streams.Broker(files=f"{mid_dir}/topic_messages.parquet"), f"{scratch}/out",
+                                  f"{scratch}/cp")
+    compacted = log.compact(spark, f"{scratch}/compacted")
+    merged = {(r.ad_id, r.bucket_start): r.users_estimate for r in log.merged(spark).collect()}
+    assert {(r.ad_id, r.bucket_start): r.users_estimate for r in compacted.collect()} == merged
