@@ -91,14 +91,16 @@ def build_sketches(
     ts: str = "served_at",
     user: str = "user_id",
     bucket_name: str = "bucket_start",
+    extra_keys: tuple[str, ...] = (),
 ) -> DataFrame:
-    """One sketch of distinct users per ad and bucket, with its estimate.
+    """One sketch of distinct users per ad and bucket (and any
+    ``extra_keys``, such as placement), with its estimate.
 
     The aggregation is partial before the shuffle, so each task sends at most
     one sketch per (ad, bucket) it saw."""
     return (
         impressions.where(F.col(user).isNotNull())
-        .groupBy(F.col("ad_id"), floor_time(ts, grain).alias(bucket_name))
+        .groupBy(F.col("ad_id"), floor_time(ts, grain).alias(bucket_name), *extra_keys)
         .agg(F.hll_sketch_agg(F.col(user), lg_k).alias("sketch"))
         .withColumn("users_estimate", F.hll_sketch_estimate("sketch"))
     )
@@ -109,12 +111,14 @@ def bucket_reach(sketches: DataFrame, bucket: str = "bucket_start") -> DataFrame
     return sketches.select("ad_id", bucket, F.hll_sketch_estimate("sketch").alias("users_estimate"))
 
 
-def merge_sketches(sketches: DataFrame, grain: str, bucket: str = "bucket_start", period_name: str | None = None) -> DataFrame:
+def merge_sketches(sketches: DataFrame, grain: str, bucket: str = "bucket_start", period_name: str | None = None,
+                   extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Merge stored sketches into coarser periods (for example minute to
-    hour); the merged sketch keeps the same precision."""
+    hour), keeping any ``extra_keys``; the merged sketch keeps the same
+    precision."""
     name = period_name or f"{grain}_start"
     return (
-        sketches.groupBy(F.col("ad_id"), floor_time(bucket, grain).alias(name))
+        sketches.groupBy(F.col("ad_id"), floor_time(bucket, grain).alias(name), *extra_keys)
         .agg(F.hll_union_agg("sketch").alias("sketch"))
         .withColumn("users_estimate", F.hll_sketch_estimate("sketch"))
     )

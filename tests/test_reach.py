@@ -188,3 +188,12 @@ def test_sketch_log_compaction_keeps_every_bucket(spark, mid_dir, scratch):
     compacted = log.compact(spark, f"{scratch}/compacted")
     merged = {(r.ad_id, r.bucket_start): r.users_estimate for r in log.merged(spark).collect()}
     assert {(r.ad_id, r.bucket_start): r.users_estimate for r in compacted.collect()} == merged
+
+
+def test_placement_reach_is_accurate(spark, mid_dir):
+    got = {(r.day_start, r.ad_id, r.placement): r.reach for r in reach_jobs.placement_reach(spark, mid_dir).collect()}
+    want = sql_rows(mid_dir, """
+        SELECT date_trunc('day', timezone('UTC', served_at)), ad_id, placement, COUNT(DISTINCT user_id)
+        FROM impression_log WHERE user_id IS NOT NULL GROUP BY 1, 2, 3""")
+    assert len(got) == len(want)
+    assert all(_within(got[(d, a, p)], n) for d, a, p, n in want)
