@@ -52,9 +52,10 @@ def unsalted_key(key: Column | str) -> Column:
 def content_id(*cols: Column | str) -> Column:
     """64 lowercase hex characters that depend only on the given columns.
 
-    Columns are serialised as a JSON object with nulls written out and
-    timestamps as epoch microseconds, so equal rows get equal ids on every
-    run and any difference in any column changes the id."""
+    Columns are serialised as a JSON object with nulls written out, so equal
+    rows get equal ids on every run and any difference in any column changes
+    the id. Pass times as epoch microseconds (``F.unix_micros``) so that
+    neither the session time zone nor the text format of times plays a part."""
     fields = []
     for c in cols:
         name = c if isinstance(c, str) else None
