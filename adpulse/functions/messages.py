@@ -115,10 +115,12 @@ def decode_live_clicks(messages: DataFrame, require_time: bool = False) -> DataF
 
 
 def valid(decoded: DataFrame) -> DataFrame:
+    """The decoded messages that are usable."""
     return decoded.where(F.col("reject_reason").isNull())
 
 
 def rejects(decoded: DataFrame) -> DataFrame:
+    """The decoded messages set aside, each with its reason."""
     return decoded.where(F.col("reject_reason").isNotNull())
 
 

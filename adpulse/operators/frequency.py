@@ -92,6 +92,9 @@ def blocked_false_positive_rate(items: float, blocks: int, hashes: int) -> float
 
 @dataclass(frozen=True)
 class BloomShape:
+    """Number of 64-bit blocks and of bits set per item in a blocked Bloom
+    filter; the filter holds ``blocks`` rows of 16 bytes."""
+
     blocks: int
     hashes: int
 

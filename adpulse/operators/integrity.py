@@ -51,6 +51,7 @@ def signature_valid(key: bytes | str, id_col: str = "impression_id", sig_col: st
 
 
 def check_signatures(clicks: DataFrame, key: bytes | str) -> DataFrame:
+    """Every click with whether its impression signature is the genuine one."""
     return clicks.select("click_id", "impression_id", "signature", signature_valid(key).alias("valid"))
 
 

@@ -125,6 +125,7 @@ def merge_sketches(sketches: DataFrame, grain: str, bucket: str = "bucket_start"
 
 
 def utc_date_literal(value):
+    """The UTC date of a parameter instant, as a DATE literal."""
     return F.lit(as_utc(value).date())
 
 

@@ -26,6 +26,7 @@ def salted_click_keys(spark: SparkSession, folder: str, n: int = SUB_KEYS) -> Da
 
 
 def salt_hot_clicks(clicks: DataFrame, min_share: float = MIN_SHARE, n: int = SUB_KEYS) -> DataFrame:
+    """Clicks with an ad, keyed by ad for ordinary ads and by a salted key for hot ones."""
     hot = skew.hot_keys(clicks, min_share)
     keyed = clicks.where(F.col("ad_id").isNotNull())
     return skew.salt_hot_keys(keyed, hot, n=n).select("click_id", "ad_id", "partition_key")

@@ -242,6 +242,7 @@ def count_late_clicks(spark: SparkSession, day_files: str, output: str, checkpoi
 
 
 def late_counts_table(spark: SparkSession, sink: KeyedUpdates) -> DataFrame:
+    """The final upserted window counts of the late-data stream."""
     return sink.latest(spark, jobs.WINDOW_COUNT_SCHEMA).select(*WINDOW_COLUMNS)
 
 

@@ -68,6 +68,7 @@ IMPRESSION_COLUMNS = [f.name for f in IMPRESSION_LOG.fields]
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where table ``name`` of ``folder`` is stored."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -88,16 +89,20 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
 
 
 def impressions(spark: SparkSession, folder: str) -> DataFrame:
+    """The served-impression log."""
     return read_table(spark, folder, "impression_log")
 
 
 def clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """The durable click log."""
     return read_table(spark, folder, "click_log")
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The broker messages of every topic."""
     return read_table(spark, folder, "topic_messages")
 
 
 def catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The ad catalog, one row per ad."""
     return read_table(spark, folder, "ad_catalog")
