@@ -154,3 +154,36 @@ def ctr_anomalies(clicks: DataFrame, impressions: DataFrame, history_days: int =
         "hour_start", "ad_id", "impressions", "clicks", "ctr", "trailing_mean", "trailing_std",
         z.alias("z_score"), F.coalesce(anomaly, F.lit(False)).alias("anomaly"),
     )
+
+
+def fatigue_curve(clicks: DataFrame, impressions: DataFrame, views: int = 3) -> DataFrame:
+    """Per ad and view number (1 to ``views``; ``views + 1`` stands for every
+    later view): distinct impressions served to known users, clicks that
+    name them, and CTR, to tune frequency caps.
+
+    Only the first ``views`` views of each user and ad need a number, so the
+    ranking is a row-number filter that Spark trims to ``views`` rows per
+    user and ad inside every task before the shuffle; a user who saw an ad a
+    million times sends no more. Every other impression is a later view."""
+    served = (
+        impressions.where(F.col("user_id").isNotNull() & F.col("impression_id").isNotNull())
+        .groupBy("impression_id").agg(F.min("ad_id").alias("ad_id"), F.min("user_id").alias("user_id"),
+                                      F.min("served_at").alias("served_at"))
+    )
+    order = Window.partitionBy("user_id", "ad_id").orderBy(F.col("served_at").asc_nulls_last(), "impression_id")
+    first_views = (
+        served.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= F.lit(views))
+        .select("impression_id", F.col("_n").alias("_view"))
+    )
+    numbered = served.join(first_views, "impression_id", "left").select(
+        "impression_id", "ad_id", F.coalesce("_view", F.lit(views + 1)).cast("int").alias("view_number")
+    )
+    clicked = (
+        clicks.where(F.col("impression_id").isNotNull() & F.col("click_id").isNotNull())
+        .groupBy("impression_id").agg(F.count(F.lit(1)).alias("_clicks"))
+    )
+    rows = numbered.join(clicked, "impression_id", "left")
+    out = rows.where(F.col("ad_id").isNotNull()).groupBy("ad_id", "view_number").agg(
+        F.count(F.lit(1)).alias("impressions"), F.coalesce(F.sum("_clicks"), F.lit(0)).cast("bigint").alias("clicks")
+    )
+    return out.withColumn("ctr", F.try_divide(F.col("clicks").cast("double"), F.col("impressions").cast("double")))

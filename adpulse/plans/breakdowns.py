@@ -56,6 +56,14 @@ def ctr_anomaly_report(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.ctr_anomalies(tables.clicks(spark, folder), tables.impressions(spark, folder))
 
 
+def ad_fatigue_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ad, CTR by how many times the user had already been served it
+    (first, second, third view, and later)."""
+    return breakdowns.fatigue_curve(tables.clicks(spark, folder), tables.impressions(spark, folder)).select(
+        "ad_id", "view_number", "impressions", "clicks", "ctr"
+    )
+
+
 COUNTRY_CLICK_COUNTS_SQL = """
 SELECT date_trunc('day', timezone('UTC', click_timestamp)) AS day_start, ad_id,
        CASE WHEN regexp_matches(upper(trim(country)), '^[A-Z]{2}$') THEN upper(trim(country)) ELSE 'unknown' END
@@ -142,3 +150,23 @@ SELECT hour_start, ad_id, impressions, clicks, ctr, trailing_mean, trailing_std,
                 false) AS anomaly
 FROM w
 """
+
+AD_FATIGUE_CURVE_SQL = """
+WITH served AS (
+  SELECT impression_id, MIN(ad_id) AS ad_id, MIN(user_id) AS user_id, MIN(served_at) AS served_at
+  FROM impression_log WHERE user_id IS NOT NULL AND impression_id IS NOT NULL GROUP BY 1
+), numbered AS (
+  SELECT impression_id, ad_id,
+         LEAST(ROW_NUMBER() OVER (PARTITION BY user_id, ad_id ORDER BY served_at ASC NULLS LAST, impression_id), 4)
+           AS view_number
+  FROM served
+), clicked AS (
+  SELECT impression_id, COUNT(*) AS n FROM click_log
+  WHERE impression_id IS NOT NULL AND click_id IS NOT NULL GROUP BY 1
+)
+SELECT n.ad_id, CAST(n.view_number AS INTEGER) AS view_number, COUNT(*) AS impressions,
+       COALESCE(SUM(c.n), 0) AS clicks, COALESCE(SUM(c.n), 0)::DOUBLE / COUNT(*) AS ctr
+FROM numbered n LEFT JOIN clicked c ON n.impression_id = c.impression_id
+WHERE n.ad_id IS NOT NULL
+GROUP BY 1, 2
+"""

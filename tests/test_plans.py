@@ -60,3 +60,11 @@ def test_range_reach_prunes_day_partitions(spark, small_dir):
     plan = _plan(df)
     partition_filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     assert "bucket_day" in partition_filters and ">=" in partition_filters and "<=" in partition_filters
+
+
+def test_fatigue_curve_trims_views_before_the_shuffle(spark, small_dir):
+    from adpulse.plans import breakdowns
+
+    df = breakdowns.ad_fatigue_curve(spark, small_dir)
+    df.collect()
+    assert _plan(df).count("WindowGroupLimit") >= 2

@@ -50,6 +50,7 @@ CASES = [
     (breakdowns.late_arrival_profile, breakdowns.LATE_ARRIVAL_PROFILE_SQL),
     (breakdowns.click_latency_profile, breakdowns.CLICK_LATENCY_PROFILE_SQL),
     (breakdowns.ctr_anomaly_report, breakdowns.CTR_ANOMALY_REPORT_SQL),
+    (breakdowns.ad_fatigue_curve, breakdowns.AD_FATIGUE_CURVE_SQL),
 ]
 
 
