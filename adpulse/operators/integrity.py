@@ -122,7 +122,8 @@ def _others(df: DataFrame, *skip: str) -> list[str]:
     return [c for c in df.columns if c not in skip]
 
 
-def dedupe_clicks(clicks: DataFrame, key: str = "impression_id", ts: str = "click_timestamp", tie: str = "click_id") -> DataFrame:
+def dedupe_clicks(clicks: DataFrame, key: str = "impression_id", ts: str = "click_timestamp",
+                  tie: str = "click_id") -> DataFrame:
     """Keep the earliest click per key (then the smallest ``tie``; nulls
     last). Rows with a null key all pass through.
 

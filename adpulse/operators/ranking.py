@@ -28,6 +28,7 @@ def top_ads_in_windows(clicks: DataFrame, n: int = 2, size: str = "5 minutes", t
     return top_ads(window_counts(clicks, size=size, ts=ts), n)
 
 
-def leaderboard(counts: DataFrame, window_col: str = "window_start", count_col: str = "click_count", key: str = "ad_id") -> DataFrame:
+def leaderboard(counts: DataFrame, window_col: str = "window_start", count_col: str = "click_count",
+                key: str = "ad_id") -> DataFrame:
     """Window ascending, then count descending, then ad ascending."""
     return counts.orderBy(F.col(window_col).asc(), F.col(count_col).desc(), F.col(key).asc())
