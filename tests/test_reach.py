@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from adpulse.operators import reach
 from adpulse.plans import files, reach as reach_jobs, streams
 from adpulse.sources.tables import TOPIC_MESSAGES
 from tests import rows as R
+from tests.conftest import data_root
 from tests.support import sql_rows
 
 
@@ -20,7 +24,11 @@ def _within(estimate: int, exact: int) -> bool:
     return abs(estimate - exact) <= 0.025 * exact
 
 
-def test_minute_sketches_are_accurate(spark, mid_dir):
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_minute_sketches_are_accurate(spark, table_set):
+    mid_dir = os.path.join(data_root(), table_set)
+    if not os.path.isdir(mid_dir):
+        pytest.skip(f"no {table_set} tables")
     got = {(r.ad_id, r.bucket_start): r.users_estimate for r in reach_jobs.minute_reach_sketches(spark, mid_dir).collect()}
     want = sql_rows(mid_dir, """
         SELECT ad_id, date_trunc('minute', timezone('UTC', served_at)), COUNT(DISTINCT user_id)
