@@ -37,7 +37,11 @@ def test_minute_sketches_are_accurate(spark, table_set):
     assert all(_within(got[(a, b)], n) for a, b, n in want)
 
 
-def test_daily_and_range_reach_from_merged_sketches(spark, mid_dir):
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_daily_and_range_reach_from_merged_sketches(spark, table_set):
+    mid_dir = os.path.join(data_root(), table_set)
+    if not os.path.isdir(mid_dir):
+        pytest.skip(f"no {table_set} tables")
     daily = {(r.day_start, r.ad_id): r.reach for r in reach_jobs.daily_unique_reach_approx(spark, mid_dir).collect()}
     exact = {(r.day_start, r.ad_id): r.reach for r in reach_jobs.daily_exact_reach(spark, mid_dir).collect()}
     assert daily.keys() == exact.keys()
