@@ -51,3 +51,12 @@ def mid_dir() -> str:
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def each_dir(request) -> str:
+    """The regular tables, then the odd ones (nulls, repeated rows and keys)."""
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path

@@ -28,7 +28,8 @@ def test_hmac_matches_the_standard_library(spark):
         assert got == [_py_sig(t, key) for t in texts]
 
 
-def test_signature_check_against_python(spark, mid_dir):
+def test_signature_check_against_python(spark, each_dir):
+    mid_dir = each_dir
     rows = jobs.click_signature_check(spark, mid_dir).collect()
     for r in rows:
         want = r.impression_id is not None and r.signature is not None and \
@@ -43,7 +44,8 @@ def test_signing_gives_one_row_per_id(spark, mid_dir):
     assert all(r.signature == _py_sig(r.impression_id, KEY.encode()) for r in signed.limit(50).collect())
 
 
-def test_match_and_unmatched_split_the_log(spark, mid_dir):
+def test_match_and_unmatched_split_the_log(spark, each_dir):
+    mid_dir = each_dir
     matched = jobs.click_impression_match(spark, mid_dir)
     unmatched = jobs.unmatched_click_report(spark, mid_dir)
     assert matched.count() + unmatched.count() == tables.clicks(spark, mid_dir).count()
@@ -65,7 +67,8 @@ def test_match_edges(spark):
                    10: "no_impression_id", 11: "no_time"}
 
 
-def test_dedupe_is_idempotent_and_keeps_the_earliest(spark, mid_dir):
+def test_dedupe_is_idempotent_and_keeps_the_earliest(spark, each_dir):
+    mid_dir = each_dir
     once = jobs.click_dedupe(spark, mid_dir)
     twice = integrity.dedupe_clicks(once)
     assert Counter(once.collect()) == Counter(twice.collect())
@@ -78,7 +81,8 @@ def test_dedupe_is_idempotent_and_keeps_the_earliest(spark, mid_dir):
     assert Counter(r.click_id for r in integrity.dedupe_clicks(rows).collect()) == Counter([1, 5, 5])
 
 
-def test_integrity_summary_laws(spark, mid_dir):
+def test_integrity_summary_laws(spark, each_dir):
+    mid_dir = each_dir
     summary = jobs.click_integrity_summary(spark, mid_dir).collect()
     for r in summary:
         assert r.trusted <= r.matched <= r.logged_rows and r.trusted <= r.signed
@@ -96,7 +100,8 @@ def test_derived_ids_follow_content(spark):
     assert ids[0] == ids[1] and len({ids[0], ids[2], ids[3]}) == 3 and all(len(i) == 64 for i in ids)
 
 
-def test_bloom_filter_has_no_false_negatives(spark, mid_dir):
+def test_bloom_filter_has_no_false_negatives(spark, each_dir):
+    mid_dir = each_dir
     flags = jobs.seen_impression_filter(spark, mid_dir)
     served = tables.impressions(spark, mid_dir).select("impression_id").distinct().withColumn("known", F.lit(True))
     joined = flags.join(served, "impression_id", "left").collect()

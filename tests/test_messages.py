@@ -54,7 +54,8 @@ def test_impression_reasons(spark):
     assert decoded[0].ts == dt.datetime(2024, 8, 10, 8, 2, 3, 123456)
 
 
-def test_parse_and_rejects_split_each_topic(spark, mid_dir):
+def test_parse_and_rejects_split_each_topic(spark, each_dir):
+    mid_dir = each_dir
     topic = tables.messages(spark, mid_dir)
     for parse, rejects, name in ((jobs.click_beacon_parse, jobs.click_message_rejects, "clicks"),
                                  (jobs.impression_feed_parse, jobs.impression_message_rejects, "impressions")):
@@ -64,7 +65,8 @@ def test_parse_and_rejects_split_each_topic(spark, mid_dir):
         assert not good & bad and good | bad == everything
 
 
-def test_published_clicks_decode_back(spark, mid_dir):
+def test_published_clicks_decode_back(spark, each_dir):
+    mid_dir = each_dir
     published = jobs.click_message_publish(spark, mid_dir)
     assert published.where("key is not null").count() == 0
     decoded = msg.decode_click_beacons(published).collect()
@@ -75,7 +77,8 @@ def test_published_clicks_decode_back(spark, mid_dir):
     assert sum(r.reject_reason == "missing_field" for r in decoded) == len(clicks) - sum(want.values())
 
 
-def test_published_impressions_decode_back(spark, mid_dir):
+def test_published_impressions_decode_back(spark, each_dir):
+    mid_dir = each_dir
     published = jobs.impression_message_publish(spark, mid_dir)
     decoded = msg.decode_impressions(published).collect()
     imps = tables.impressions(spark, mid_dir).collect()

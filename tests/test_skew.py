@@ -28,13 +28,15 @@ def test_unsalting_takes_the_text_before_the_first_colon(spark):
     assert [(r.ad_id, r.salt) for r in out] == [("abc", "1"), ("abc", None), ("abc", "1:2"), ("", "x")]
 
 
-def test_salting_keeps_totals(spark, mid_dir):
+def test_salting_keeps_totals(spark, each_dir):
+    mid_dir = each_dir
     merged = {r.ad_id: r.click_count for r in skew_jobs.salted_count_merge(spark, mid_dir).collect()}
     plain = tables.clicks(spark, mid_dir).where(F.col("ad_id").isNotNull()).groupBy("ad_id").count().collect()
     assert merged == {r.ad_id: r["count"] for r in plain}
 
 
-def test_only_hot_ads_are_salted(spark, mid_dir):
+def test_only_hot_ads_are_salted(spark, each_dir):
+    mid_dir = each_dir
     hot = {r.ad_id for r in skew_jobs.hot_ad_detection(spark, mid_dir).collect()}
     assert "ad000007" in hot
     for r in skew_jobs.hot_ad_salting(spark, mid_dir).collect():
