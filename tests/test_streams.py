@@ -17,7 +17,8 @@ from tests import rows as R
 from tests.support import assert_same_rows
 
 
-def test_drained_streams_equal_batch_sql(spark, mid_dir):
+def test_drained_streams_equal_batch_sql(spark, each_dir):
+    mid_dir = each_dir
     for job, sql in (
         (streams.click_log_stream_window_counts, streams.CLICK_LOG_STREAM_WINDOW_COUNTS_SQL),
         (streams.topic_click_minute_counts, streams.TOPIC_CLICK_MINUTE_COUNTS_SQL),
