@@ -93,3 +93,22 @@ def test_beacon_field_names_are_parameters(spark):
     decoded = msg.decode_click_beacons(R.messages(spark, "clicks", values), ad_field="ad", time_field="at")
     got = [(r.ad_id, r.reject_reason) for r in decoded.orderBy("offset").collect()]
     assert got == [("x", None), ("x", "missing_field")]
+
+
+def test_keyed_messages_keep_one_partition_per_key(spark, scratch):
+    from adpulse.sources.topics import Broker, publish
+
+    # Made-up messages: three keys, some repeated, one without a key.
+    values = [f"v{i}" for i in range(12)]
+    keys = ["a", "b", "c", "a", "b", "c", "a", None, "b", "c", "a", "b"]
+    messages = R.messages(spark, "impressions", values, keys).select("key", "value", "topic")
+    publish(messages, Broker(files=f"{scratch}/out", options={"partitions": "3"}))
+    rows = spark.read.parquet(f"{scratch}/out").collect()
+    by_key = {}
+    for r in rows:
+        if r.key is None:
+            assert r.partition is None
+            continue
+        by_key.setdefault(bytes(r.key), set()).add(r.partition)
+    assert all(len(p) == 1 and 0 <= next(iter(p)) < 3 for p in by_key.values())
+    assert len(rows) == 12
