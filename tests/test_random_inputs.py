@@ -58,3 +58,32 @@ def test_dedupe_matches_a_recount(spark, rows):
     for r in best.values():
         want[(r["impression_id"], r["click_timestamp"], r["click_id"])] += 1
     assert got == want
+
+
+stamp = st.tuples(
+    st.datetimes(min_value=dt.datetime(2000, 1, 1), max_value=dt.datetime(2099, 12, 31)),
+    st.integers(-12 * 60, 14 * 60).map(lambda m: m - m % 15),
+    st.integers(0, 6),
+)
+
+
+@SETTINGS
+@given(st.lists(stamp, min_size=1, max_size=20))
+def test_rfc3339_parsing_matches_python(spark, stamps):
+    from pyspark.sql import functions as F
+
+    from adpulse.functions.time import parse_rfc3339
+
+    texts, want = [], []
+    for local, offset_minutes, digits in stamps:
+        local = local.replace(microsecond=local.microsecond - local.microsecond % 10 ** (6 - digits))
+        zone = dt.timezone(dt.timedelta(minutes=offset_minutes))
+        text = local.replace(tzinfo=zone).isoformat(timespec="microseconds" if digits else "seconds")
+        if digits and digits < 6:
+            head, _, tail = text.partition(".")
+            text = head + "." + tail[:digits] + tail[6:]
+        texts.append(text.replace("+00:00", "Z"))
+        want.append(local.replace(tzinfo=zone).astimezone(dt.timezone.utc).replace(tzinfo=None))
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.ts for r in df.select(parse_rfc3339(F.col("t")).alias("ts")).collect()]
+    assert got == want
