@@ -6,13 +6,12 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 
 VOCABULARY = "byte_bpe_50k.json"
-#: Distinct words whose ids a worker keeps, about 60 MB.
-KEPT_WORDS = 300_000
+#: Distinct words whose ids a worker keeps, about 120 MB.
+KEPT_WORDS = 600_000
 _LONGEST_KEPT = 48
 #: Texts are split and encoded in groups of about so many characters.
 _GROUP_CHARS = 2_000_000
@@ -29,15 +28,6 @@ def vocabulary_file(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-class _Words(dict):
-    """Ids of the words kept for good, else of those last learnt."""
-
-    latest: dict[str, bytes] = {}
-
-    def __missing__(self, word: str) -> bytes:
-        return self.latest[word]
-
-
 class TokenCoder:
     """Encodes texts with the ``tokenizers`` library, each distinct word once.
 
@@ -51,7 +41,7 @@ class TokenCoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._words = _Words()
+        self._words: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text; a null text is an empty one."""
@@ -67,24 +57,24 @@ class TokenCoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         split = [_WORD_START.split(t) if _RUN.search(t) else t.split(" ") for t in texts]
         words = self._words
-        new = {w for parts in split for w in parts[1:] if w not in words}
-        words.latest = self._learn(list(new))
+        new = list({w for parts in split for w in parts[1:] if w not in words})
+        words.update(zip(new, self._learn(new)))
         ids = words.__getitem__
         coded = [(self._ids(parts[0]) if parts[0] else b"") + b"".join(map(ids, parts[1:])) for parts in split]
-        if (room := KEPT_WORDS - len(words)) > 0:
-            words.update((w, i) for w, i in islice(words.latest.items(), room) if len(w) <= _LONGEST_KEPT)
+        for word in new if len(words) > KEPT_WORDS else [w for w in new if len(w) > _LONGEST_KEPT]:
+            del words[word]
         return coded
 
     def _ids(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
+    def _learn(self, words: list[str]) -> list[bytes]:
         if not words:
-            return {}
+            return []
         found = self._tokenizer.encode([" " + w for w in words], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(found.ids, dtype="<u4").tobytes()
         ends = (np.bincount(np.array(found.word_ids, dtype="i8"), minlength=len(words)).cumsum() * 4).tolist()
-        return {w: ids[i:j] for w, i, j in zip(words, [0, *ends], ends)}
+        return [ids[i:j] for i, j in zip([0, *ends], ends)]
 
 
 @lru_cache(maxsize=1)
