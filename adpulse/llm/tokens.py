@@ -10,11 +10,11 @@ from functools import lru_cache
 import numpy as np
 
 VOCABULARY = "byte_bpe_50k.json"
-#: Distinct words whose ids a worker keeps, about 120 MB.
-KEPT_WORDS = 600_000
+#: Distinct words whose ids a worker keeps, about 60 MB.
+KEPT_WORDS = 300_000
 _LONGEST_KEPT = 48
 #: Texts are split and encoded in groups of about so many characters.
-_GROUP_CHARS = 2_000_000
+_GROUP_CHARS = 8_000_000
 #: White space before a space: only there is the space not the start of a word.
 _RUN = re.compile(r"\s ")
 _WORD_START = re.compile(r"(?<=\S) ")
