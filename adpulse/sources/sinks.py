@@ -24,30 +24,18 @@ from adpulse.sources.files import read_stored
 
 BATCH_COLUMN = "batch_id"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_BUILT_IN_SHUFFLE_PARTITIONS = "200"
-
-
-def state_partitions(spark: SparkSession) -> int:
-    """Partitions for a new stream's state: the session's shuffle setting
-    when it was chosen on purpose, otherwise the cluster's default
-    parallelism. Adaptive execution never resizes streaming state, so
-    Spark's built-in 200 would make every micro-batch run 200 state tasks
-    however small the state is."""
-    current = spark.conf.get(SHUFFLE_PARTITIONS)
-    if spark.sparkContext.getConf().contains(SHUFFLE_PARTITIONS) or current != _BUILT_IN_SHUFFLE_PARTITIONS:
-        return int(current)
-    return max(1, spark.sparkContext.defaultParallelism)
 
 
 @contextmanager
 def stream_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
-    """Start streams inside this block with ``partitions`` state partitions.
+    """Start streams inside this block with ``partitions`` state partitions,
+    by default the session's shuffle setting.
 
     A stream copies the session's settings when it starts, and a restarted
     stream keeps the count stored in its checkpoint, so the session setting
     is only changed while the stream starts."""
     before = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, str(partitions or state_partitions(spark)))
+    spark.conf.set(SHUFFLE_PARTITIONS, str(partitions or before))
     try:
         yield
     finally:
@@ -88,18 +76,20 @@ class KeyedUpdates:
         writer = writer.trigger(**(trigger or {"availableNow": True}))
         return start_stream(writer, stream.sparkSession)
 
-    def committed_batches(self, spark: SparkSession) -> DataFrame:
-        """Ids of the batches the stream has committed, read from the
-        checkpoint's commit log (one small file per batch, named by its id)."""
-        ids = T.StructType([T.StructField(BATCH_COLUMN, T.LongType())])
+    def last_committed(self, spark: SparkSession) -> int:
+        """Highest batch id that the stream has committed, -1 before the first.
+
+        Batches commit in order, and Spark deletes the entries of old ones, so
+        only the highest entry of the checkpoint's commit log counts."""
         try:
-            log = spark.read.format("binaryFile").load(f"{self.checkpoint.rstrip('/')}/commits")
+            log = spark.read.format("binaryFile").load(f"{self.checkpoint.rstrip('/')}/commits").select("path")
         except AnalysisException as exc:
             if exc.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return spark.createDataFrame([], ids)
+            return -1
         batch = F.regexp_extract("path", "/commits/([0-9]+)$", 1)
-        return log.where(batch != "").select(batch.cast("long").alias(BATCH_COLUMN))
+        found = log.where(batch != "").agg(F.max(batch.cast("long"))).first()[0]
+        return -1 if found is None else found
 
     def read_log(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """Every stored row with its ``batch_id`` (committed batches only,
@@ -108,7 +98,7 @@ class KeyedUpdates:
         rows = read_stored(spark, self.path, full)
         if self.checkpoint is None:
             return rows
-        return rows.join(self.committed_batches(spark), on=BATCH_COLUMN, how="left_semi").select(*full.names)
+        return rows.where(F.col(BATCH_COLUMN) <= self.last_committed(spark)).select(*full.names)
 
     def latest(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The latest row per key."""

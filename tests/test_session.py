@@ -29,13 +29,14 @@ def test_kafka_options_come_from_the_caller():
     assert 'username="user"' in opts["kafka.sasl.jaas.config"]
 
 
-def test_state_partitions_follow_a_deliberate_setting(spark):
-    from adpulse.sources.sinks import SHUFFLE_PARTITIONS, state_partitions, stream_partitions
+def test_state_partitions_follow_the_setting_or_argument(spark):
+    from adpulse.sources.sinks import SHUFFLE_PARTITIONS, stream_partitions
 
     before = spark.conf.get(SHUFFLE_PARTITIONS)
     try:
         spark.conf.set(SHUFFLE_PARTITIONS, "3")
-        assert state_partitions(spark) == 3
+        with stream_partitions(spark):
+            assert spark.conf.get(SHUFFLE_PARTITIONS) == "3"
         with stream_partitions(spark, 5):
             assert spark.conf.get(SHUFFLE_PARTITIONS) == "5"
         assert spark.conf.get(SHUFFLE_PARTITIONS) == "3"

@@ -10,7 +10,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from adpulse.plans import integrity, streams
-from adpulse.sources.sinks import KeyedUpdates
+from adpulse.sources.sinks import KeyedUpdates, compact
 from adpulse.streaming import jobs
 from adpulse.sources import tables
 from tests import rows as R
@@ -66,7 +66,7 @@ def test_late_rows_revise_open_windows_and_drop_from_closed(spark, scratch):
     _write_batches(spark, folder, [R.ON_TIME_CLICKS, *R.LATE_CLICK_BATCHES])
     sink = streams.count_late_clicks(spark, folder, f"{scratch}/out", f"{scratch}/cp", size="2 minutes", delay="1 minute")
     got = {(r.window_start.minute, r.ad_id): r.click_count for r in streams.late_counts_table(spark, sink).collect()}
-    assert got == {(0, "ad001"): 2, (2, "ad001"): 1, (0, "ad002"): 1, (2, "ad002"): 1, (2, "ad003"): 2}
+    assert got == {(0, "lamp"): 2, (0, "sofa"): 1, (2, "desk"): 2, (2, "sofa"): 3}
 
 
 def test_no_watermark_counts_every_late_row(spark, scratch):
@@ -76,7 +76,23 @@ def test_no_watermark_counts_every_late_row(spark, scratch):
     counts = jobs.watermarked_window_counts(stream, "2 minutes", None)
     sink = jobs.upsert_window_counts(counts, f"{scratch}/out", f"{scratch}/cp")
     got = {(r.window_start.minute, r.ad_id): r.click_count for r in sink.latest(spark, jobs.WINDOW_COUNT_SCHEMA).collect()}
-    assert got == {(0, "ad001"): 3, (2, "ad001"): 1, (0, "ad002"): 1, (2, "ad002"): 1, (2, "ad003"): 2}
+    assert got == {(0, "lamp"): 2, (0, "sofa"): 2, (2, "desk"): 2, (2, "sofa"): 3}
+
+
+def test_tables_keep_batches_whose_commits_are_deleted(spark, scratch):
+    # One click a file, more micro-batches than the checkpoint remembers.
+    folder, setting = f"{scratch}/days", "spark.sql.streaming.minBatchesToRetain"
+    _write_batches(spark, folder, [[(f"ad{i}", f"0{i}:00")] for i in range(8)])
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "2")
+    try:
+        sink = streams.count_late_clicks(spark, folder, f"{scratch}/out", f"{scratch}/cp", size="2 minutes", delay="1 hour")
+    finally:
+        spark.conf.set(setting, before)
+    assert len([f for f in os.listdir(f"{scratch}/cp/commits") if f.isdigit()]) < 8
+    assert {r.ad_id for r in streams.late_counts_table(spark, sink).collect()} == {f"ad{i}" for i in range(8)}
+    folded = compact(spark, sink.path, f"{scratch}/folded", jobs.WINDOW_KEYS, jobs.WINDOW_COUNT_SCHEMA, f"{scratch}/cp")
+    assert folded.count() == 8
 
 
 def test_late_drop_audit_finds_what_the_stream_dropped(spark, scratch):
@@ -85,7 +101,7 @@ def test_late_drop_audit_finds_what_the_stream_dropped(spark, scratch):
     sink = streams.count_late_clicks(spark, folder, f"{scratch}/out", f"{scratch}/cp", size="2 minutes", delay="1 minute")
     raw = spark.read.parquet(folder)
     audit = streams.late_drop_audit(raw, streams.late_counts_table(spark, sink), size="2 minutes").collect()
-    assert [(r.ad_id, r.raw_count, r.streamed_count, r.dropped) for r in audit] == [("ad001", 3, 2, 1)]
+    assert [(r.ad_id, r.raw_count, r.streamed_count, r.dropped) for r in audit] == [("sofa", 2, 1, 1)]
 
 
 def test_scheduled_runs_resume_without_loss_or_repeats(spark, scratch, mid_dir):
