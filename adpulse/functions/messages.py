@@ -8,8 +8,8 @@ for a usable message and otherwise one of:
   payload requires non-empty text);
 * ``bad_timestamp``: the time is not a full RFC 3339 date-time.
 
-JSON is parsed once per message with a declared schema; the corrupt-record
-column tells malformed payloads apart from objects that lack a field.
+Only the fields that a decoder needs are read, and they must be text; other
+fields may hold anything.
 """
 
 from __future__ import annotations
@@ -19,19 +19,11 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.time import parse_rfc3339
 
-CORRUPT = "_corrupt_record"
 BAD_JSON = "bad_json"
 MISSING_FIELD = "missing_field"
 BAD_TIMESTAMP = "bad_timestamp"
 
-# Browser click beacon: {"adsId": "...", "createdAt": "..."}
-CLICK_BEACON_SCHEMA = f"adsId STRING, createdAt STRING, {CORRUPT} STRING"
-# Impression feed: {"user_id": "...", "event_id": "<ad>", "timestamp": "..."}
-IMPRESSION_SCHEMA = f"user_id STRING, event_id STRING, timestamp STRING, {CORRUPT} STRING"
-# Live click copy: {"click_id": n, "ad_id": "...", "user_id": "...", "ts": "..."}
-LIVE_CLICK_SCHEMA = f"click_id BIGINT, ad_id STRING, user_id STRING, ts STRING, {CORRUPT} STRING"
-
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
 def payload_text(value: Column | str = "value") -> Column:
@@ -40,25 +32,32 @@ def payload_text(value: Column | str = "value") -> Column:
     return value.cast("string")
 
 
-def _parsed(text: Column, schema: str) -> tuple[Column, Column]:
-    parsed = F.from_json(text, schema, _JSON_OPTIONS)
-    bad_json = parsed.isNull() | parsed[CORRUPT].isNotNull()
-    return parsed, bad_json
+def _parsed(text: Column, *fields: str) -> Column:
+    """The named text fields of a payload, or null if it is not exactly one
+    complete JSON object. A field of another JSON type is null.
+
+    The text is read as the only element of an array, so anything before or
+    after the object breaks the array or adds to it."""
+    schema = ", ".join(f"`{f}`: VARIANT" for f in fields)
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"ARRAY<STRUCT<{schema}>>", _JSON_OPTIONS)
+    item = F.when(F.size(items) == 1, F.get(items, 0))
+
+    def text_field(name: str) -> Column:
+        value = item.getField(name)
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string")).alias(name)
+
+    return F.when(item.isNotNull(), F.struct(*map(text_field, fields)))
 
 
 def decode_click_beacons(messages: DataFrame, ad_field: str = "adsId", time_field: str = "createdAt") -> DataFrame:
     """Browser clicks: adds ``raw``, ``ad_id`` (the ad field as sent), ``ts``
     (the time field as a UTC instant) and ``reject_reason``."""
-    schema = CLICK_BEACON_SCHEMA
-    if (ad_field, time_field) != ("adsId", "createdAt"):
-        schema = f"`{ad_field}` STRING, `{time_field}` STRING, {CORRUPT} STRING"
     text = payload_text()
-    parsed, bad_json = _parsed(text, schema)
-    out = messages.withColumn("raw", text).withColumn("_p", parsed).withColumn("_bad", bad_json)
+    out = messages.withColumn("raw", text).withColumn("_p", _parsed(text, ad_field, time_field))
     ad, created = F.col("_p").getField(ad_field), F.col("_p").getField(time_field)
     ts = parse_rfc3339(created)
     reason = (
-        F.when(F.col("_bad"), F.lit(BAD_JSON))
+        F.when(F.col("_p").isNull(), F.lit(BAD_JSON))
         .when(ad.isNull() | created.isNull(), F.lit(MISSING_FIELD))
         .when(ts.isNull(), F.lit(BAD_TIMESTAMP))
     )
@@ -66,7 +65,7 @@ def decode_click_beacons(messages: DataFrame, ad_field: str = "adsId", time_fiel
         out.withColumn("ad_id", ad)
         .withColumn("ts", ts)
         .withColumn("reject_reason", reason)
-        .drop("_p", "_bad")
+        .drop("_p")
     )
 
 
@@ -74,12 +73,11 @@ def decode_impressions(messages: DataFrame) -> DataFrame:
     """Impression feed: adds ``raw``, ``user_id``, ``ad_id`` (the event_id),
     ``ts`` (UTC, with its fraction) and ``reject_reason``."""
     text = payload_text()
-    parsed, bad_json = _parsed(text, IMPRESSION_SCHEMA)
-    out = messages.withColumn("raw", text).withColumn("_p", parsed).withColumn("_bad", bad_json)
+    out = messages.withColumn("raw", text).withColumn("_p", _parsed(text, "user_id", "event_id", "timestamp"))
     user, event = F.col("_p.user_id"), F.col("_p.event_id")
     ts = parse_rfc3339(F.col("_p.timestamp"))
     reason = (
-        F.when(F.col("_bad"), F.lit(BAD_JSON))
+        F.when(F.col("_p").isNull(), F.lit(BAD_JSON))
         .when(F.coalesce(F.length(user), F.lit(0)) == 0, F.lit(MISSING_FIELD))
         .when(F.coalesce(F.length(event), F.lit(0)) == 0, F.lit(MISSING_FIELD))
         .when(ts.isNull(), F.lit(BAD_TIMESTAMP))
@@ -89,28 +87,25 @@ def decode_impressions(messages: DataFrame) -> DataFrame:
         .withColumn("ad_id", event)
         .withColumn("ts", ts)
         .withColumn("reject_reason", reason)
-        .drop("_p", "_bad")
+        .drop("_p")
     )
 
 
 def decode_live_clicks(messages: DataFrame, require_time: bool = False) -> DataFrame:
-    """Live click copies: adds ``raw``, ``click_id``, ``ad_id``, ``user_id``,
-    ``ts`` and ``reject_reason``. Only ``ad_id`` is required unless
+    """Live click copies: adds ``raw``, ``ad_id``, ``user_id``, ``ts`` and ``reject_reason``. Only ``ad_id`` is required unless
     ``require_time`` also asks for a parseable ``ts``."""
     text = payload_text()
-    parsed, bad_json = _parsed(text, LIVE_CLICK_SCHEMA)
-    out = messages.withColumn("raw", text).withColumn("_p", parsed).withColumn("_bad", bad_json)
+    out = messages.withColumn("raw", text).withColumn("_p", _parsed(text, "ad_id", "user_id", "ts"))
     ts = parse_rfc3339(F.col("_p.ts"))
-    reason = F.when(F.col("_bad"), F.lit(BAD_JSON)).when(F.col("_p.ad_id").isNull(), F.lit(MISSING_FIELD))
+    reason = F.when(F.col("_p").isNull(), F.lit(BAD_JSON)).when(F.col("_p.ad_id").isNull(), F.lit(MISSING_FIELD))
     if require_time:
         reason = reason.when(F.col("_p.ts").isNull(), F.lit(MISSING_FIELD)).when(ts.isNull(), F.lit(BAD_TIMESTAMP))
     return (
-        out.withColumn("click_id", F.col("_p.click_id"))
-        .withColumn("ad_id", F.col("_p.ad_id"))
+        out.withColumn("ad_id", F.col("_p.ad_id"))
         .withColumn("user_id", F.col("_p.user_id"))
         .withColumn("ts", ts)
         .withColumn("reject_reason", reason)
-        .drop("_p", "_bad")
+        .drop("_p")
     )
 
 

@@ -39,6 +39,22 @@ def test_click_beacon_reasons(spark):
     assert decoded[1].ts == dt.datetime(2024, 8, 10, 1, 2, 3, 456000)
 
 
+def test_only_one_complete_object_with_text_fields_is_valid(spark):
+    # Made-up payloads around one valid beacon.
+    good = '{"adsId": "ad1", "createdAt": "2025-03-04T01:02:03Z"}'
+    values = [good + "x", good + good, f"{good}, {good}", good.replace('"', "'"), good.replace('"ad1"', "7"),
+              good.replace('"ad1"', '{"id": "ad1"}'), f" {good} ", None, "null"]
+    decoded = msg.decode_click_beacons(R.messages(spark, "clicks", values)).orderBy("offset").collect()
+    assert [r.reject_reason for r in decoded] == ["bad_json"] * 4 + ["missing_field"] * 2 + [None] + ["bad_json"] * 2
+
+
+def test_live_clicks_need_only_the_ad(spark):
+    # Made-up ids that do not fit a 64-bit number.
+    values = [f'{{"click_id": {x}, "ad_id": "ad1"}}' for x in ('"x"', "1.5", "99999999999999999999999", "null", "[1]")]
+    decoded = msg.decode_live_clicks(R.messages(spark, "ad-clicks", values)).collect()
+    assert [(r.ad_id, r.reject_reason) for r in decoded] == [("ad1", None)] * 5
+
+
 def test_impression_reasons(spark):
     values = [
         '{"user_id": "u1", "event_id": "ad1", "timestamp": "2024-08-10T01:02:03.123456789-07:00"}',
