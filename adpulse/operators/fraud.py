@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.hashing import spread_nulls
 from adpulse.functions.time import floor_time, interval_micros
+from adpulse.operators.integrity import dedupe_clicks
 
 WEIGHTS = {
     "rapid_repeat": 2,
@@ -71,8 +72,12 @@ def score_clicks(
         F.coalesce(F.length(F.trim("user_agent")) == 0, F.lit(True)).alias("no_user_agent"),
     )
 
-    repeats = _bucket_counts(clicks, ["user_id", "ad_id"], "_user_ad_minute")
-    bursts = _bucket_counts(clicks, ["ip"], "_ip_minute")
+    # Retried rows and second clicks on an impression say nothing about fraud.
+    once = dedupe_clicks(
+        clicks.select("click_id", "ad_id", "user_id", "click_timestamp", "ip", "impression_id").distinct()
+    )
+    repeats = _bucket_counts(once, ["user_id", "ad_id"], "_user_ad_minute")
+    bursts = _bucket_counts(once, ["ip"], "_ip_minute")
     out = base.join(repeats, on=["user_id", "ad_id", "_minute"], how="left")
     out = out.join(bursts, on=["ip", "_minute"], how="left")
 
@@ -86,10 +91,10 @@ def score_clicks(
 
     views = (
         impressions.where(F.col("user_id").isNotNull())
-        .groupBy("user_id", "ad_id").agg(F.count(F.lit(1)).alias("_views"))
+        .groupBy("user_id", "ad_id").agg(F.count_distinct("impression_id").alias("_views"))
     )
     user_clicks = (
-        clicks.where(F.col("user_id").isNotNull() & F.col("ad_id").isNotNull())
+        once.where(F.col("user_id").isNotNull() & F.col("ad_id").isNotNull())
         .groupBy("user_id", "ad_id").agg(F.count(F.lit(1)).alias("_user_clicks"))
     )
     ratio = user_clicks.join(views, on=["user_id", "ad_id"], how="left").select(

@@ -51,3 +51,18 @@ def test_signals_match_a_brute_force_recount(spark):
             c["user_id"] and c["ad_id"] and user_clicks[(c["user_id"], c["ad_id"])] > views[(c["user_id"], c["ad_id"])])
         assert r.suspect == (r.fraud_score >= 2)
     assert got[0].suspect and got[100].suspect and got[200].suspect
+
+
+def test_retries_and_second_clicks_change_no_verdict(spark):
+    # Made-up clicks; each is then logged again and followed by a second click.
+    t0 = R.at("2025-03-04 01:00:00")
+    clicks = [{"click_id": i, "ad_id": "a", "user_id": f"u{i % 3}", "ip": "1.1.1.1", "impression_id": f"i{i}", "user_agent": "ua",
+               "click_timestamp": t0 + dt.timedelta(seconds=5 * i)} for i in range(8)]
+    imps = [{"impression_id": f"i{i}", "ad_id": "a", "user_id": f"u{i % 3}", "served_at": t0 - dt.timedelta(seconds=9)} for i in range(8)]
+    again = [{**c, "click_id": 100 + c["click_id"], "click_timestamp": c["click_timestamp"] + dt.timedelta(seconds=2)} for c in clicks]
+
+    def verdicts(rows: list[dict]) -> set[tuple]:
+        scored = score_clicks(R.clicks(spark, rows), R.impressions(spark, imps + imps[:2])).collect()
+        return {tuple(r) for r in scored if r.click_id < 100}
+
+    assert verdicts(clicks) == verdicts(clicks * 2 + again)
