@@ -134,17 +134,13 @@ def build_bloom_filter(values: DataFrame, column: str, shape: BloomShape) -> Dat
     return values.where(F.col(column).isNotNull()).groupBy(block.alias("block")).agg(F.bit_or(mask).alias("word"))
 
 
-def might_contain(probes: DataFrame, column: str, bloom: DataFrame, shape: BloomShape, name: str = "maybe_member",
-                  broadcast_limit_bytes: int = 64 << 20) -> DataFrame:
+def might_contain(probes: DataFrame, column: str, bloom: DataFrame, shape: BloomShape, name: str = "maybe_member") -> DataFrame:
     """Add ``name``: true for every member (no false negatives), false for a
     null value, and true for a non-member with the filter's false-positive
-    rate. The filter is broadcast when its size, known from its shape before
-    it is built, is under ``broadcast_limit_bytes``; otherwise both sides are
-    shuffled by block."""
+    rate."""
     block, mask = _block_and_mask(F.col(column), shape)
-    side = F.broadcast(bloom) if shape.size_bytes <= broadcast_limit_bytes else bloom
     keyed = probes.where(F.col(column).isNotNull()).withColumn("_block", block).withColumn("_mask", mask)
-    joined = keyed.join(side.withColumnRenamed("block", "_block"), on="_block", how="left")
+    joined = keyed.join(bloom.withColumnRenamed("block", "_block"), on="_block", how="left")
     hit = F.coalesce(F.col("word").bitwiseAND(F.col("_mask")) == F.col("_mask"), F.lit(False))
     members = joined.withColumn(name, hit).select(*probes.columns, name)
     missing = probes.where(F.col(column).isNull()).withColumn(name, F.lit(False))

@@ -60,10 +60,9 @@ def salt_hot_keys(events: DataFrame, hot: DataFrame, n: int = 10, by: str = "cli
                   name: str = "partition_key") -> DataFrame:
     """Salt only the keys listed in ``hot``; other keys pass unchanged.
 
-    ``hot`` comes from ``hot_keys`` and so has at most ``1 / min_share``
-    rows: broadcasting it is safe at any data size, and it works as a
+    Spark broadcasts ``hot`` where it is small enough; it works as a
     stream-static join too."""
-    flags = F.broadcast(hot.select(F.col(key).alias("_hot_key")).distinct())
+    flags = hot.select(F.col(key).alias("_hot_key")).distinct()
     joined = events.join(flags, events[key] == flags["_hot_key"], "left")
     return joined.withColumn(
         name, F.when(F.col("_hot_key").isNotNull(), salted_key(key, by, n)).otherwise(F.col(key))

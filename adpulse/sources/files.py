@@ -92,12 +92,6 @@ def write_capped_parquet(df: DataFrame, path: str, max_records: int = 100) -> No
     files depends on partitioning; the rows per file never exceed the cap."""
     if max_records < 1:
         raise ValueError("max_records must be at least 1")
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # Few input splits (a small table in one row group) would leave one
-        # task writing every file; spread the rows over all cores first. A
-        # large input is already split at least this finely.
-        df = df.repartition(cores)
     df.write.mode("overwrite").option("maxRecordsPerFile", max_records).parquet(path)
 
 

@@ -37,21 +37,23 @@ def messages(spark: SparkSession, topic: str, values: list[str | None], keys: li
     return spark.createDataFrame(rows, TOPIC_MESSAGES)
 
 
-# Ordered clicks on the first minutes of 2024-08-09 (ad, mm:ss).
+# Clicks of one morning in order of time (ad, mm:ss): a clear ranking in the
+# first five minutes, a tie for second place in the next, a click on the edge.
 ORDERED_CLICKS = [
-    ("ad001", "00:01"), ("ad001", "00:02"), ("ad002", "01:00"), ("ad002", "01:30"), ("ad003", "02:00"),
-    ("ad001", "02:10"), ("ad002", "03:00"), ("ad001", "03:15"), ("ad003", "04:00"), ("ad001", "05:01"),
-    ("ad001", "05:30"), ("ad002", "06:00"), ("ad003", "07:00"),
+    ("lamp", "00:10"), ("desk", "00:40"), ("lamp", "01:05"), ("sofa", "01:20"), ("lamp", "02:45"), ("desk", "03:30"),
+    ("lamp", "04:50"), ("lamp", "04:59"), ("sofa", "05:00"), ("desk", "06:15"), ("sofa", "07:40"), ("lamp", "08:20"),
+    ("sofa", "09:59"),
 ]
 
-# Out-of-order clicks of the same day: six on time, then two late ones.
+# Seven clicks on time, then one that its two-minute window still takes and
+# one that comes after its window has closed.
 ON_TIME_CLICKS = [
-    ("ad001", "00:01"), ("ad001", "00:02"), ("ad002", "01:00"), ("ad003", "02:00"), ("ad001", "02:10"),
-    ("ad002", "03:00"),
+    ("lamp", "00:20"), ("sofa", "00:50"), ("lamp", "01:40"), ("desk", "02:30"), ("sofa", "03:10"), ("sofa", "03:45"),
+    ("sofa", "03:50"),
 ]
-LATE_CLICK_BATCHES = [[("ad003", "02:05")], [("ad001", "00:05")]]
+LATE_CLICK_BATCHES = [[("desk", "02:10")], [("sofa", "01:15")]]
 
 
-def day_clicks(spark: SparkSession, pairs, day: str = "2024-08-09") -> DataFrame:
+def day_clicks(spark: SparkSession, pairs, day: str = "2025-03-04") -> DataFrame:
     return clicks(spark, [{"ad_id": a, "click_timestamp": at(f"{day} 00:{t}"), "received_at": at(f"{day} 00:{t}")}
                           for a, t in pairs])

@@ -19,12 +19,12 @@ def _ranked(df):
 def test_ordered_clicks_rank_and_top_two(spark):
     counts = window_counts(R.day_clicks(spark, R.ORDERED_CLICKS), size="5 minutes")
     assert _ranked(rank_ads(counts)) == [
-        ("00:00", "ad001", 4, 1), ("00:00", "ad002", 3, 2), ("00:00", "ad003", 2, 3),
-        ("00:05", "ad001", 2, 1), ("00:05", "ad002", 1, 2), ("00:05", "ad003", 1, 2),
+        ("00:00", "desk", 2, 2), ("00:00", "lamp", 5, 1), ("00:00", "sofa", 1, 3),
+        ("00:05", "desk", 1, 2), ("00:05", "lamp", 1, 2), ("00:05", "sofa", 3, 1),
     ]
     # The rank-3 row goes; the tie for second place stays.
     top = _ranked(top_ads(counts, 2))
-    assert len(top) == 5 and ("00:00", "ad003", 2, 3) not in top
+    assert len(top) == 5 and ("00:00", "sofa", 1, 3) not in top
 
 
 def test_windows_are_half_open_and_skip_nulls(spark):

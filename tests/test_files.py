@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from adpulse.plans import files
-from adpulse.sources.files import write_csv
+from adpulse.sources.files import write_capped_parquet, write_csv
 from adpulse.sources import tables
 from tests import rows as R
 
@@ -23,20 +23,21 @@ def test_capped_export_round_trips(spark, mid_dir, scratch):
 
 
 def test_capped_export_replaces_the_folder(spark, scratch):
-    rows = spark.range(1000).select(F.col("id"), F.concat(F.lit("data_"), F.col("id").cast("string")).alias("value"))
-    target = f"{scratch}/generic"
-    rows.write.parquet(target)
-    rows.limit(10).write.mode("overwrite").option("maxRecordsPerFile", 100).parquet(target)
-    assert spark.read.parquet(target).count() == 10
+    target = f"{scratch}/squares"
+    rows = spark.range(70).select("id", (F.col("id") * F.col("id")).alias("square"))
+    write_capped_parquet(rows, target, 25)
+    write_capped_parquet(rows.where("id < 30").repartition(2), target, 12)
+    counts = [pq.ParquetFile(p).metadata.num_rows for p in glob.glob(f"{target}/*.parquet")]
+    assert sum(counts) == 30 and max(counts) <= 12
 
 
 def test_inferred_csv_types(spark, scratch):
     path = f"{scratch}/test.csv"
     with open(path, "w") as fh:
-        fh.write("id,name\n1,alice\n2,bob\n3,carol\n4,dave\n")
+        fh.write("shelf,price,label\n7,1.5,tin\n9,2.25,jar\n")
     df = files.inferred_csv_load(spark, path)
-    assert df.dtypes == [("id", "int"), ("name", "string")]
-    assert df.count() == 4
+    assert df.dtypes == [("shelf", "int"), ("price", "double"), ("label", "string")]
+    assert df.count() == 2
 
 
 def test_csv_report_from_ordered_clicks(spark, scratch):
@@ -45,7 +46,7 @@ def test_csv_report_from_ordered_clicks(spark, scratch):
         "ad_id", "click_timestamp", F.col("user_id").alias("user"), "ip", "country"), csv)
     report = files.csv_top_ads_report(spark, csv).collect()
     assert sorted((r.window_start.minute, r.ad_id, r.rank) for r in report) == [
-        (0, "ad001", 1), (0, "ad002", 2), (5, "ad001", 1), (5, "ad002", 2), (5, "ad003", 2)]
+        (0, "desk", 2), (0, "lamp", 1), (5, "desk", 2), (5, "lamp", 2), (5, "sofa", 1)]
 
 
 def test_csv_stream_leaderboard_is_sorted(spark, scratch):
@@ -54,7 +55,7 @@ def test_csv_stream_leaderboard_is_sorted(spark, scratch):
     write_csv(clicks.select("ad_id", "click_timestamp", F.col("user_id").alias("user"), "ip", "country").repartition(3), csv)
     board = files.csv_stream_leaderboard(spark, csv, f"{scratch}/out", f"{scratch}/cp", max_files_per_trigger=1).collect()
     assert [(r.window_start.minute, r.ad_id, r.click_count) for r in board] == [
-        (0, "ad001", 3), (0, "ad002", 1), (2, "ad003", 2), (2, "ad001", 1), (2, "ad002", 1)]
+        (0, "lamp", 2), (0, "sofa", 2), (2, "sofa", 3), (2, "desk", 2)]
     assert os.path.isdir(f"{scratch}/cp")
 
 

@@ -64,18 +64,20 @@ def test_hourly_rollup_merges_and_is_idempotent(spark, mid_dir):
 
 
 def test_overlapping_audiences(spark):
-    users = [(f"user{i}", "15:00:00") for i in (1, 1, 2, 3, 4, 5)] + [("user5", "16:00:00"), ("user6", "16:00:00")]
-    imp = R.impressions(spark, [{"impression_id": str(i), "ad_id": "item", "user_id": u,
-                                 "served_at": R.at(f"2024-08-18 {t}")} for i, (u, t) in enumerate(users)])
+    # Two viewers in the morning, one of them back at noon with two new ones.
+    seen = [("ann", "09:10"), ("bob", "09:20"), ("bob", "09:50"), ("bob", "12:05"), ("cem", "12:30"), ("dee", "12:59")]
+    imp = R.impressions(spark, [{"impression_id": str(i), "ad_id": "poster", "user_id": u,
+                                 "served_at": R.at(f"2025-03-04 {t}:00")} for i, (u, t) in enumerate(seen)])
     sketches = reach.build_sketches(imp, grain="hour")
-    assert sorted(r.users_estimate for r in sketches.collect()) == [2, 5]
-    one = reach.range_reach(sketches, "2024-08-18T15:00:00Z", "2024-08-18T16:00:00Z", ad_id="item", grain="hour")
-    assert one.collect()[0].reach == 6
+    assert sorted(r.users_estimate for r in sketches.collect()) == [2, 3]
+
+    def viewers(start: str, end: str, ad: str = "poster") -> int:
+        found = reach.range_reach(sketches, f"2025-03-04T{start}:00Z", f"2025-03-04T{end}:00Z", ad_id=ad, grain="hour")
+        return found.collect()[0].reach
+
+    assert viewers("09:00", "12:00") == 4
     # Reversed ranges and ads without data give 0.
-    empty = reach.range_reach(sketches, "2024-08-18T16:00:00Z", "2024-08-18T15:00:00Z", ad_id="item", grain="hour")
-    assert empty.collect()[0].reach == 0
-    assert reach.range_reach(sketches, "2024-08-18T15:00:00Z", "2024-08-18T16:00:00Z", ad_id="none",
-                             grain="hour").collect()[0].reach == 0
+    assert viewers("12:00", "09:00") == 0 and viewers("09:00", "12:00", "none") == 0
 
 
 def test_exact_reach_floors_both_ends(spark):
@@ -90,20 +92,17 @@ def test_exact_reach_floors_both_ends(spark):
 
 
 def test_impression_feed_to_range_lookup(spark, scratch):
-    # Four made-up users each see one item at four minutes: 16 messages.
-    values, keys = [], []
-    for minute in ("00", "02", "05", "09"):
-        for user in range(1, 5):
-            values.append(json.dumps({"user_id": f"user{user}", "event_id": "item",
-                                      "timestamp": f"2024-08-18T14:{minute}:00Z"}))
-            keys.append("item")
-    R.messages(spark, "impressions", values, keys).write.parquet(f"{scratch}/topic")
+    # A made-up feed: the viewers of one poster in three different minutes.
+    minutes = {"01": ["pia", "quin"], "04": ["quin", "rob", "sam"], "07": ["sam"]}
+    sent = [(user, minute) for minute, users in minutes.items() for user in users]
+    values = [json.dumps({"user_id": u, "event_id": "poster", "timestamp": f"2025-03-04T20:{m}:30Z"}) for u, m in sent]
+    R.messages(spark, "impressions", values, ["poster"] * len(values)).write.parquet(f"{scratch}/topic")
     broker = streams.Broker(files=f"{scratch}/topic")
     log = streams.ingest_sketches(spark, broker, f"{scratch}/out", f"{scratch}/checkpoint")
-    merged = log.merged(spark).collect()
-    assert len(merged) == 4 and all(r.users_estimate == 4 for r in merged)
-    hit = reach.range_reach(log.stored(spark), "2024-08-18T14:00:00Z", "2024-08-18T14:10:00Z", ad_id="item").collect()
-    assert hit[0].reach == 4
+    assert sorted(r.users_estimate for r in log.merged(spark).collect()) == [1, 2, 3]
+    for end, viewers in (("20:02", 2), ("20:09", 4)):
+        hit = reach.range_reach(log.stored(spark), "2025-03-04T20:00:00Z", f"2025-03-04T{end}:00Z", ad_id="poster")
+        assert hit.collect()[0].reach == viewers
 
 
 def test_sketch_upsert_matches_building_at_once(spark, mid_dir, scratch):
