@@ -8,9 +8,12 @@ from dataclasses import dataclass
 from math import log
 
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.llm.store import stored
+
 #: Labelled documents that a model is fitted on, at most.
 FIT_DOCS = 20_000
 #: Rows added at the mean rate to each word's own labels.
@@ -109,19 +112,38 @@ class TextScorer(dict):
         return max(risk, self.model.base)
 
 
+def _copy_key(text: str) -> int:
+    """The least hash of a text's three-word runs, mostly equal for near copies."""
+    words = text.lower().split()
+    runs = map(" ".join, zip(words, words[1:], words[2:]))
+    return min(map(xxhash.xxh3_64_intdigest, runs), default=xxhash.xxh3_64_intdigest(text)) >> 1
+
+
+def _copy_keys(text: Column) -> Column:
+    @F.pandas_udf("long")
+    def keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([_copy_key(t) for t in batch], dtype="int64")
+
+    return keys(text)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most_docs: int = FIT_DOCS) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) with ``labels`` (``doc_id``, ``toxic``).
 
     At most ``most_docs`` labelled documents are used, chosen by a hash of their
-    id. Words are counted on the executors; the driver gets the words and stems
-    whose risk is well above the mean, and the letter counts. Rows with a null
-    id, label or text are passed over. Without labels every text scores 0.
+    id, and near copies among them once. Words are counted on the executors; the
+    driver gets the words and stems whose risk is well above the mean, and the
+    letter counts. Of these words, those count that are among the commonest in
+    some toxic document; others only happen to stand beside them. Rows with a
+    null id, label or text are passed over. Without labels every text scores 0.
     """
     chosen = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most_docs)
     )
-    sample = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    sample = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
+    sample = stored(sample.select("text", "toxic", _copy_keys(F.col("text")).alias("key")).dropDuplicates(["key", "toxic"]), "toxicity-sample")
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: dict[str, list[int]] = {"": [0, 0]}
@@ -151,6 +173,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_docs: int = FIT_DOCS)
         r["feature"]: risk for r in rows if r["kind"] == "word" and r["feature"]
         and (risk := (r["toxic"] + base * _SMOOTHING) / (r["toxic"] + r["clean"] + _SMOOTHING)) >= max(_LEAST_RISK, base)
     }
+    common = {r["feature"]: r["toxic"] for r in rows if r["feature"] in risks}
+
+    def leading(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: set[str] = set()
+        for batch in batches:
+            for text in batch["text"]:
+                counts = {f: common[f] for w in words_of(text) for f in _features(w) if f in common}
+                found.update(f for f, n in counts.items() if n * 2 >= max(counts.values()))
+        yield pd.DataFrame({"feature": sorted(found)}, dtype="object")
+
+    kept = {r["feature"] for r in sample.where("toxic = 1").mapInPandas(leading, "feature string").distinct().collect()}
+    risks = {f: risk for f, risk in risks.items() if f in kept}
     return ToxicityModel(base, risks, {r["feature"]: r["clean"] for r in rows if r["kind"] == "letters"})
 
 
