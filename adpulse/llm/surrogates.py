@@ -21,7 +21,10 @@ SECRET = r"(?i:token|secret|password|passwd|pwd|api[_-]?key) ?[=:] ?[\"']?[^\s\"
 MALE = r"Mr\.?|Herrn?|Señor|Monsieur|Господин"
 FEMALE = r"Mrs\.?|Ms\.?|Miss|Frau|Señora|Madame|Mme|Госпожа"
 PERSON = rf"(?<!\p{{L}})(?:{MALE}|{FEMALE}) \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
-PRIVATE = "|".join([EMAIL, ADDRESS, CARD, PHONE, NATIONAL_ID, ACCESS_KEY, SECRET, PERSON])
+#: Any of them. Looking at the first character, or for it, spares most places in a text the longer tests.
+PRIVATE = "|".join([
+    EMAIL, rf"(?=[\d+(])(?:{ADDRESS}|{CARD}|{PHONE}|{NATIONAL_ID})", rf"(?=A){ACCESS_KEY}", rf"(?=[tspaTSPA]){SECRET}", rf"(?=[MHSFГ]){PERSON}",
+])
 
 #: Names that surrogates are made of, by script and gender.
 GIVEN = {
@@ -202,23 +205,28 @@ def replace_private(docs: DataFrame, secret: str, text: str = "text") -> DataFra
     entity recurs, and different for different entities. Texts without such
     entities, null and empty texts stay as they are, and so do repeated rows.
     """
-    private = F.coalesce(F.col(text).rlike(PRIVATE), F.lit(False))
-    mentions = F.regexp_extract_all(F.col(text), F.lit(PRIVATE), F.lit(0))
-    keys = F.array_compact(F.array_union(F.transform("_mentions", _main_key), F.transform(F.filter("_mentions", lambda x: _kind(x) == "person"), _given_key)))
-    found = stored(
-        docs.select(F.xxhash64(text).alias("_text"), mentions.alias("_mentions")).where("size(_mentions) > 0")
-        .select("_text", F.explode(keys).alias("key")).distinct(),
+    located = stored(
+        docs.select(
+            F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.xxhash64(text).alias("text_key"),
+            F.regexp_extract_all(F.col(text), F.lit(PRIVATE), F.lit(0)).alias("mentions"),
+        ),
         "mentions",
     )
-    known = (
-        found.join(surrogate_table(found, secret), "key").groupBy("_text")
-        .agg(F.map_from_entries(F.collect_set(F.struct("key", "surrogate"))).alias("_known"))
+    private = F.coalesce(F.size("mentions") > 0, F.lit(False))
+    people = F.filter("mentions", lambda x: _kind(x) == "person")
+    keys = F.array_compact(F.array_union(F.transform("mentions", _main_key), F.transform(people, _given_key)))
+    found = stored(
+        located.where(private).select("text_key", "mentions").dropDuplicates(["text_key"]).select("text_key", F.explode(keys).alias("key")).distinct(),
+        "mentioned-entities",
     )
-    between = F.split(F.col(text), PRIVATE, -1)
-    new = F.transform(mentions, lambda x: _replacement(x, F.col("_known")))
-    pieces = F.zip_with(between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    changed = (
-        docs.where(private).withColumn("_text", F.xxhash64(text)).join(known, "_text", "left")
-        .withColumn(text, F.when(F.col("_known").isNull(), F.col(text)).otherwise(F.array_join(pieces, "")))
+    known = (
+        found.join(surrogate_table(found, secret), "key").groupBy("text_key")
+        .agg(F.map_from_entries(F.collect_set(F.struct("key", "surrogate"))).alias("known"))
     )
-    return docs.where(~private).unionByName(changed.select(*[F.col(f"`{c}`") for c in docs.columns]))
+    old = F.col(f"doc.`{text}`")
+    new = F.transform("mentions", lambda x: _replacement(x, F.col("known")))
+    pieces = F.zip_with(F.split(old, PRIVATE, -1), new, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    replaced = F.when(F.col("known").isNull(), old).otherwise(F.array_join(pieces, ""))
+    fields = {c: F.col(f"doc.`{c}`").alias(c) for c in docs.columns}
+    changed = located.where(private).join(known, "text_key", "left").select(*(fields | {text: replaced.alias(text)}).values())
+    return located.where(~private).select(*fields.values()).unionByName(changed)
