@@ -169,7 +169,7 @@ SELECT click_id, impression_id, signature, COALESCE(signature = {_hmac_sql("impr
 FROM click_log
 """
 
-_TRUST_CTE = "WITH " + _SERVED_CTE.strip() + f""",
+TRUST_CTE = "WITH " + _SERVED_CTE.strip() + f""",
 checked AS (
   SELECT c.*, COALESCE(c.signature = {_hmac_sql("c.impression_id")}, false) AS signed,
          COALESCE(c.click_timestamp >= s.served_at AND c.click_timestamp <= s.served_at + INTERVAL 10 MINUTE, false)
@@ -186,14 +186,14 @@ checked AS (
   ) WHERE rn = 1
 )"""
 
-TRUSTED_CLICK_COUNTS_SQL = _TRUST_CTE + """
+TRUSTED_CLICK_COUNTS_SQL = TRUST_CTE + """
 SELECT date_trunc('hour', timezone('UTC', click_timestamp)) AS window_start,
        date_trunc('hour', timezone('UTC', click_timestamp)) + INTERVAL 1 HOUR AS window_end,
        ad_id, COUNT(*) AS click_count
 FROM kept WHERE ad_id IS NOT NULL GROUP BY 1, 2, 3
 """
 
-CLICK_INTEGRITY_SUMMARY_SQL = _TRUST_CTE + """,
+CLICK_INTEGRITY_SUMMARY_SQL = TRUST_CTE + """,
 base AS (
   SELECT date_trunc('day', timezone('UTC', click_timestamp)) AS day_start, ad_id,
          COUNT(*) AS logged_rows, COUNT(*) FILTER (WHERE signed) AS signed, COUNT(*) FILTER (WHERE matched) AS matched

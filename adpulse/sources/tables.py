@@ -1,4 +1,4 @@
-"""The four tables of the click aggregator and how to open them.
+"""The tables of the click aggregator and how to open them.
 
 A table is stored as ``<folder>/<name>.parquet`` (one file or a folder of
 files). Schemas are declared so that no job pays for inference and streams
@@ -56,11 +56,28 @@ AD_CATALOG = T.StructType([
     T.StructField("daily_budget", T.DoubleType()),
 ])
 
+AD_BIDS = T.StructType([
+    T.StructField("ad_id", T.StringType()),
+    T.StructField("valid_from", T.TimestampType()),
+    T.StructField("bid_micros", T.LongType()),
+])
+
+DEVICE_EVENTS = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("ad_id", T.StringType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("event_time", T.TimestampType()),
+    T.StructField("device", T.StringType()),
+])
+
 SCHEMAS = {
     "impression_log": IMPRESSION_LOG,
     "click_log": CLICK_LOG,
     "topic_messages": TOPIC_MESSAGES,
     "ad_catalog": AD_CATALOG,
+    "ad_bids": AD_BIDS,
+    "device_events": DEVICE_EVENTS,
 }
 
 CLICK_COLUMNS = [f.name for f in CLICK_LOG.fields]

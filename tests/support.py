@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("impression_log", "click_log", "topic_messages", "ad_catalog")
+TABLES = ("impression_log", "click_log", "topic_messages", "ad_catalog", "ad_bids", "device_events")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

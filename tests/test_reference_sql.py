@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from adpulse.plans import breakdowns, counting, files, integrity, messages, reach, serving, skew
+from adpulse.plans import audience, billing, breakdowns, counting, files, integrity, messages, reach, serving, skew
 from tests.conftest import data_root
 from tests.support import assert_same_rows
 
@@ -51,6 +51,11 @@ CASES = [
     (breakdowns.click_latency_profile, breakdowns.CLICK_LATENCY_PROFILE_SQL),
     (breakdowns.ctr_anomaly_report, breakdowns.CTR_ANOMALY_REPORT_SQL),
     (breakdowns.ad_fatigue_curve, breakdowns.AD_FATIGUE_CURVE_SQL),
+    (audience.ad_reach_growth, audience.AD_REACH_GROWTH_SQL),
+    (audience.ad_exclusive_reach, audience.AD_EXCLUSIVE_REACH_SQL),
+    (audience.device_conversion_paths, audience.DEVICE_CONVERSION_PATHS_SQL),
+    (billing.click_billing, billing.CLICK_BILLING_SQL),
+    (billing.budget_pacing, billing.BUDGET_PACING_SQL),
 ]
 
 
