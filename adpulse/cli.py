@@ -36,6 +36,8 @@ def _topic_args(p: argparse.ArgumentParser) -> None:
     p.add_argument("--kafka-option", action="append", help="extra Kafka client option key=value")
     p.add_argument("--max-per-trigger", type=int,
                    help="cap on offsets (Kafka) or files (message files) read per micro-batch")
+    p.add_argument("--starting-offsets", default="earliest",
+                   help="where a first start begins: earliest, or latest (Kafka only)")
     p.add_argument("--output", required=True)
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--once", action="store_true", help="process what is available, then stop")
@@ -85,7 +87,10 @@ def parser() -> argparse.ArgumentParser:
                        ("impression-sketches", "minute reach sketches from the impression topic"),
                        ("live-counter", "running click totals from the live click topic"),
                        ("salted-arrivals", "arrival counts of the salted click topic")):
-        _topic_args(jobs.add_parser(name, help=text))
+        p = jobs.add_parser(name, help=text)
+        _topic_args(p)
+        if name == "live-counter":
+            p.add_argument("--compact-every", type=int, default=100, help="micro-batches between compactions")
     return top
 
 
@@ -107,13 +112,18 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "resume-counts":
         streams.resume_hourly_counts(spark, args.input, args.output)
     elif args.job == "click-topic-counts":
-        streams.count_click_topic(spark, _broker(args), args.output, args.checkpoint, trigger=_trigger(args))
+        streams.count_click_topic(spark, _broker(args), args.output, args.checkpoint, trigger=_trigger(args),
+                                  starting_offsets=args.starting_offsets)
     elif args.job == "impression-sketches":
-        streams.ingest_sketches(spark, _broker(args), args.output, args.checkpoint, trigger=_trigger(args))
+        streams.ingest_sketches(spark, _broker(args), args.output, args.checkpoint, trigger=_trigger(args),
+                                starting_offsets=args.starting_offsets)
     elif args.job == "live-counter":
-        streams.count_live_clicks(spark, _broker(args), args.output, args.checkpoint, trigger=_trigger(args))
+        streams.count_live_clicks(spark, _broker(args), args.output, args.checkpoint, trigger=_trigger(args),
+                                  starting_offsets=args.starting_offsets,
+                                  compact_every=args.compact_every)
     elif args.job == "salted-arrivals":
-        streams.count_salted_arrivals(spark, _broker(args), args.output, args.checkpoint, trigger=_trigger(args))
+        streams.count_salted_arrivals(spark, _broker(args), args.output, args.checkpoint, trigger=_trigger(args),
+                                      starting_offsets=args.starting_offsets)
     return 0
 
 

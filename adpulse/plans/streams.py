@@ -79,15 +79,18 @@ def update_log_compaction(spark: SparkSession, folder: str) -> DataFrame:
 # Salted click keys: arrival counts per minute, complete output.
 
 def count_salted_arrivals(spark: SparkSession, broker: Broker, output: str, checkpoint: str, size: str = "1 minute",
-                          trigger: dict | None = None, clock: str | None = "timestamp") -> CompleteTable:
+                          trigger: dict | None = None, clock: str | None = "timestamp",
+                          starting_offsets: str = "earliest") -> CompleteTable:
     """Unsalt plain-text click keys and count arrivals per ad and window of
     arrival time, replacing the complete table after every micro-batch. The
     default trigger is a one-minute processing-time trigger.
 
     Arrival time is the message column ``clock`` (the broker's time by
-    default); with ``clock=None`` it is the processing time of the batch."""
+    default); with ``clock=None`` it is the processing time of the batch.
+    ``starting_offsets`` only matters on the first start; a restart goes on
+    where the checkpoint ends."""
     arrived = F.col(clock) if clock else F.current_timestamp()
-    values = stream_topic(spark, broker, "clicks-salted").select(
+    values = stream_topic(spark, broker, "clicks-salted", starting_offsets).select(
         unsalted_key(msg.payload_text()).alias("ad_id"), arrived.alias("arrived_at")
     )
     counts = window_counts(values, size=size, ts="arrived_at")
@@ -131,13 +134,15 @@ def sketch_range_reach_lookup(spark: SparkSession, folder: str, ad_id: str = "ad
 # Live click counter.
 
 def count_live_clicks(spark: SparkSession, broker: Broker, output: str, checkpoint: str,
-                      trigger: dict | None = None, starting_offsets: str = "earliest") -> KeyedUpdates:
+                      trigger: dict | None = None, starting_offsets: str = "earliest",
+                      compact_every: int | None = None) -> KeyedUpdates:
     """Running click total per ad from the live click topic, upserted per
-    micro-batch; unreadable messages are quarantined."""
+    micro-batch and compacted after every ``compact_every`` of them;
+    unreadable messages are quarantined."""
     decoded = msg.decode_live_clicks(stream_topic(spark, broker, "ad-clicks", starting_offsets))
     rejects = jobs.start_quarantine(decoded, f"{output}/rejects", f"{checkpoint}/rejects", trigger)
     totals = msg.valid(decoded).groupBy("ad_id").agg(F.count(F.lit(1)).alias("click_count"))
-    sink = KeyedUpdates(f"{output}/totals", ["ad_id"])
+    sink = KeyedUpdates(f"{output}/totals", ["ad_id"], compact_every=compact_every)
     run_together([rejects, sink.start(totals, f"{checkpoint}/totals", "update", trigger)])
     return sink
 

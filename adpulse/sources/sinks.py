@@ -3,7 +3,8 @@
 ``KeyedUpdates`` stores each micro-batch's changed rows in its own folder,
 ``batch_id=<n>``, overwriting that folder if the batch is replayed after a
 failure. Readers take, per key, the row of the highest batch: the latest
-total. ``compact`` folds the folders into one table.
+total. ``KeyedUpdates.compact`` folds them into a table that readers start
+from while the stream goes on; ``compact`` writes such a table elsewhere.
 
 ``CompleteTable`` replaces one folder with the whole result table after each
 micro-batch, for complete-mode queries.
@@ -53,14 +54,20 @@ class KeyedUpdates:
 
     With the stream's ``checkpoint`` known (given here or by ``start``),
     readers only see batches the stream has committed, so a batch cut short
-    by a crash stays invisible until the restarted stream redoes it."""
+    by a crash stays invisible until the restarted stream redoes it.
 
-    def __init__(self, path: str, keys: Sequence[str], checkpoint: str | None = None):
+    With ``compact_every`` set, the stream compacts its updates after that
+    many micro-batches, again and again, so reads stay quick for months."""
+
+    def __init__(self, path: str, keys: Sequence[str], checkpoint: str | None = None, compact_every: int | None = None):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.checkpoint = checkpoint
+        self.compact_every = compact_every
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if self.compact_every and batch_id and batch_id % self.compact_every == 0:
+            self.compact(batch.sparkSession, batch.schema)
         batch.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
 
     def start(self, stream: DataFrame, checkpoint: str, output_mode: str = "update", trigger: dict | None = None,
@@ -91,14 +98,37 @@ class KeyedUpdates:
         found = log.where(batch != "").agg(F.max(batch.cast("long"))).first()[0]
         return -1 if found is None else found
 
+    def last_compacted(self, spark: SparkSession) -> int:
+        """Last batch in the newest complete compacted table, -1 without one."""
+        markers = read_stored(spark, f"{self.path}-compactions", T.StructType([T.StructField(BATCH_COLUMN, T.LongType())]))
+        found = markers.agg(F.max(BATCH_COLUMN)).first()[0]
+        return -1 if found is None else found
+
+    def compact(self, spark: SparkSession, schema: T.StructType) -> None:
+        """Fold all committed updates into one table that readers start from.
+
+        Needs the stream's checkpoint. A marker is added once the table is
+        complete, so one that was cut short is never read. Nothing is deleted,
+        and the stream may go on meanwhile."""
+        last = self.last_committed(spark)
+        if last <= self.last_compacted(spark):
+            return
+        self.latest(spark, schema).write.mode("overwrite").parquet(f"{self.path}-compacted/{BATCH_COLUMN}={last}")
+        spark.range(1).select(F.lit(last).cast("long").alias(BATCH_COLUMN)).write.mode("append").parquet(f"{self.path}-compactions")
+
     def read_log(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """Every stored row with its ``batch_id`` (committed batches only,
-        when the checkpoint is known)."""
+        """Every stored row with its ``batch_id``. When the checkpoint is
+        known: the newest compacted table and the committed batches after it."""
         full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
         rows = read_stored(spark, self.path, full)
         if self.checkpoint is None:
             return rows
-        return rows.where(F.col(BATCH_COLUMN) <= self.last_committed(spark)).select(*full.names)
+        start = self.last_compacted(spark)
+        later = rows.where((F.col(BATCH_COLUMN) > start) & (F.col(BATCH_COLUMN) <= self.last_committed(spark))).select(*full.names)
+        if start < 0:
+            return later
+        folded = read_stored(spark, f"{self.path}-compacted", full).where(F.col(BATCH_COLUMN) == start)
+        return folded.select(*full.names).unionByName(later)
 
     def latest(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The latest row per key."""

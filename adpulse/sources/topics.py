@@ -71,7 +71,10 @@ def stream_topic(
     starting_offsets: str = "earliest",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Subscribe to ``topic`` as a stream of messages."""
+    """Subscribe to ``topic`` as a stream of messages. Only a Kafka broker
+    can start from its latest offsets."""
+    if broker.files and starting_offsets != "earliest":
+        raise ValueError("message files are always read from the earliest message")
     cap = max_files_per_trigger or broker.max_per_trigger
     if broker.files:
         reader = spark.readStream.schema(TOPIC_MESSAGES)

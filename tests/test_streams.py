@@ -241,3 +241,29 @@ def test_compaction_with_checkpoint_folds_only_committed_batches(spark, mid_dir,
     os.remove(f"{scratch}/cp/commits/0")
     folded = compact(spark, sink.path, f"{scratch}/c", jobs.WINDOW_KEYS, jobs.WINDOW_COUNT_SCHEMA, sink.checkpoint)
     assert folded.count() == 0
+
+
+def test_readers_start_from_the_newest_complete_compaction(spark, scratch):
+    from pathlib import Path
+
+    sink = KeyedUpdates(f"{scratch}/log", ["ad_id"], f"{scratch}/cp", compact_every=3)
+    commits = Path(scratch, "cp", "commits")
+    commits.mkdir(parents=True)
+
+    def latest():
+        return {r.ad_id: r.click_count for r in sink.latest(spark, jobs.AD_COUNT_SCHEMA).collect()}
+
+    expected = {}
+    for batch in range(8):
+        totals = {f"ad{batch % 4}": batch + 1, "hot": 10 * batch}
+        expected |= totals
+        sink.write_batch(spark.createDataFrame(list(totals.items()), jobs.AD_COUNT_SCHEMA), batch)
+        (commits / str(batch)).write_text("v1")
+        assert latest() == expected
+    assert {r.batch_id for r in sink.read_log(spark, jobs.AD_COUNT_SCHEMA).collect()} == {5, 6, 7}
+    # A compaction that was cut short left rows but no marker.
+    cut = spark.createDataFrame([("hot", -1)], jobs.AD_COUNT_SCHEMA)
+    cut.write.parquet(f"{scratch}/log-compacted/batch_id=7")
+    assert latest() == expected
+    sink.compact(spark, jobs.AD_COUNT_SCHEMA)
+    assert latest() == expected
