@@ -216,7 +216,7 @@ def replace_private(docs: DataFrame, secret: str, text: str = "text") -> DataFra
     people = F.filter("mentions", lambda x: _kind(x) == "person")
     keys = F.array_compact(F.array_union(F.transform("mentions", _main_key), F.transform(people, _given_key)))
     found = stored(
-        located.where(private).select("text_key", "mentions").dropDuplicates(["text_key"]).select("text_key", F.explode(keys).alias("key")).distinct(),
+        located.where(private).select("text_key", F.explode(keys).alias("key")).distinct(),
         "mentioned-entities",
     )
     known = (
