@@ -97,10 +97,14 @@ def _main_key(x: Column) -> Column:
     )
 
 
-def _surrogate(key: Column, attempt: Column, secret: str) -> Column:
-    """Keyed replacement for an entity, of its kind, length and script."""
+def _digest(key: Column, attempt: Column, secret: str) -> Column:
+    """What the surrogate of an entity is drawn from."""
+    return F.sha2(F.concat(F.lit(secret), F.lit("|"), key, F.lit("|"), attempt.cast("string")), 512)
+
+
+def _surrogate(key: Column, attempt: Column, digest: Column) -> Column:
+    """Replacement for an entity, of its kind, length and script."""
     kind, form = F.substring_index(key, ":", 1), F.expr(f"substring({'`key`'}, instr(`key`, ':') + 1)")
-    digest = F.sha2(F.concat(F.lit(secret), F.lit("|"), key, F.lit("|"), attempt.cast("string")), 512)
 
     def draw(i: Column | int) -> Column:
         """The i-th of 63 numbers below 65536 from the digest."""
@@ -155,9 +159,13 @@ def surrogate_table(keys: DataFrame, secret: str) -> DataFrame:
     another real one: those that would are drawn again until none is left.
     """
     drawn = stored(keys.select("key", F.lit(0).alias("attempt")).distinct(), "entities")
+    # Drawing is slow for such short rows, so they spread over more tasks than their size asks for.
+    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while True:
         kind = F.substring_index("key", ":", 1)
-        table = stored(drawn.withColumn("surrogate", _surrogate(F.col("key"), F.col("attempt"), secret)), "surrogates")
+        digests = drawn.repartition(tasks, "key").withColumn("digest", _digest(F.col("key"), F.col("attempt"), secret))
+        surrogate = _surrogate(F.col("key"), F.col("attempt"), F.col("digest"))
+        table = stored(digests.select("key", "attempt", surrogate.alias("surrogate")), "surrogates")
         real = table.select(F.col("key").alias("real"))
         first = Window.partitionBy(kind, "surrogate").orderBy("attempt", "key")
         clash = (
