@@ -32,7 +32,8 @@ def cover_tree(points: np.ndarray) -> Node:
     """Nested levels of centres; each level's radius is half of the one above.
 
     A point becomes a centre where no earlier centre covers it, and hangs below
-    the nearest centre of the level above. Leaves hold one point each.
+    the nearest centre of the level above. Leaves hold one point each. Points that
+    are nearly equal to an earlier centre get no leaf of their own.
     """
     root = Node(0)
     level, placed, radius = [root], np.zeros(len(points), dtype=bool), 2.0
@@ -55,6 +56,11 @@ def cover_tree(points: np.ndarray) -> Node:
     return root
 
 
+def leaf_centres(node: Node) -> list[int]:
+    """Centres of all leaves below a node."""
+    return [c for child in node.children for c in leaf_centres(child)] or [node.centre]
+
+
 def near_leaves(root: Node, points: np.ndarray, radii: np.ndarray, reach: float) -> tuple[list[int], set[tuple[int, int]]]:
     """The leaves' centres in tree order, and the pairs of leaves that may hold a link.
 
@@ -151,12 +157,15 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, centres: int = CENTRES
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     width = classes.agg(F.max(F.size("vector"))).first()[0]
     points = _unit(sample["vector"], width)
+    tree = cover_tree(points)
+    leaves = np.array(leaf_centres(tree))
+    centres_of_leaves = points[leaves].T
 
     def nearest(batches):
         for batch in batches:
-            closeness = _unit(batch["vector"], width) @ points.T
+            closeness = _unit(batch["vector"], width) @ centres_of_leaves
             gaps = np.sqrt(np.maximum(0, 2 - 2 * closeness.max(axis=1)))
-            yield pa.record_batch([batch["node"], batch["copies"], batch["vector"], pa.array(closeness.argmax(axis=1)), pa.array(gaps)],
+            yield pa.record_batch([batch["node"], batch["copies"], batch["vector"], pa.array(leaves[closeness.argmax(axis=1)]), pa.array(gaps)],
                                   names=["node", "copies", "vector", "leaf", "gap"])
 
     placed = stored(
@@ -165,7 +174,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, centres: int = CENTRES
     )
     found = {r["leaf"]: r for r in placed.groupBy("leaf").agg(F.count("*").alias("n"), F.max("gap").alias("radius")).collect()}
     radii = np.array([found[i]["radius"] if i in found else 0.0 for i in range(len(points))])
-    order, pairs = near_leaves(cover_tree(points), points, radii, float(np.sqrt(2 - 2 * least)))
+    order, pairs = near_leaves(tree, points, radii, float(np.sqrt(2 - 2 * least)))
     compared = placed.sparkSession.createDataFrame(*_plan(order, pairs, {k: r["n"] for k, r in found.items()}, block))
     links = stored(_compare(placed, compared, least, width), "vector-links")
 

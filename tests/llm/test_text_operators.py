@@ -265,6 +265,15 @@ def test_near_vectors(spark):
     assert all(r["kept"] == (want[i] == i) for i, r in found.items())
 
 
+def test_nearly_equal_vectors_in_the_sample_are_linked(spark):
+    rng = np.random.default_rng(4)
+    one, other = rng.normal(size=(2, 16)).astype("f4")
+    rows = [one, one * np.float32(3), other] + [other * np.float32(1 + i / 7) for i in range(1, 30)]
+    vectors = [(i, r.tolist()) for i, r in enumerate(rows)]
+    found = covertree.near_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<float>")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {i: (1, 0) if i < 2 else (29, 2) for i in range(32)}
+
+
 def test_cover_tree_prunes():
     rng = np.random.default_rng(2)
     points = np.concatenate([c + rng.normal(size=(10, 8)) * 0.01 for c in np.eye(8)])
