@@ -6,6 +6,7 @@ import hashlib
 import re
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -342,6 +343,35 @@ def test_licenses_come_from_notice_or_nearest_directory(spark):
     }
 
 
+def test_standard_headers_and_texts(spark):
+    texts = {f.name.removesuffix(".txt"): f.read_text() for f in (Path(licenses.__file__).parent / "license_texts").iterdir()}
+    gnu = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+    mozilla = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+int x;"""
+    commented = "".join(f"# {line}\n" for line in texts["BSD-3-Clause"].replace("<owner>", "Some Owner").splitlines())
+    cases = [(name, text.replace("<year>", "2020")) for name, text in texts.items()] + [
+        ("GPL-3.0", "".join(f"# {line}\n" for line in gnu.splitlines()) + "import os\n"), ("GPL-3.0", f"About this tool.\n\n{gnu}\n\nMore about it."),
+        ("GPL-2.0", gnu.replace("version 3", "version 2")), ("AGPL-3.0", gnu.replace("GNU General", "GNU Affero General")), ("MPL-2.0", mozilla),
+        ("BSD-3-Clause", commented + "import os\n" + "print(os.name)\n" * 200), ("MIT", "// SPDX-License-Identifier: MIT\nint x;"),
+        ("GPL-2.0 WITH Classpath-exception-2.0", "/* SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0 */"),
+        ("GPL-3.0", "Some words. This work is licensed under the GNU General\nPublic License, version 3. More words."),
+        (None, "Permission to fish needs a license. " + prose(5, 400)),
+    ]
+    rows = [(i, f"{i}/LICENSE", text) for i, (_, text) in enumerate(cases)] + [(1000 + i, f"{i}/x.txt", "plain") for i in range(len(cases))]
+    found = {r["doc_id"]: r["license"] for r in licenses.file_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
+    assert [(found[i], found[1000 + i]) for i in range(len(cases))] == [(name, name) for name, _ in cases]
+
+
 # Toxicity
 
 @pytest.fixture(scope="module")
