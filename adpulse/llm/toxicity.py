@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from math import log
+from operator import add
 
 import pandas as pd
 import xxhash
@@ -30,7 +32,12 @@ _KNOWN_WORDS = 300_000
 _LONGEST = 40
 _PLAIN = re.compile(r"[^\W\d_]+")
 _TRIPLE = re.compile(r"(.)\1\1")
-_SPELLED = re.compile(r"(?<!\S)(?:[^\W_][ ._-]){3,}[^\W_](?!\S)")
+_REPEAT = re.compile(r"(.)\1{2,}")
+_FILLING = re.compile(r"([._~#%&-])[._~#%&-]+")
+#: Neighbouring words of at most three signs, which may be one word spaced out.
+_SHORT_WORDS = re.compile(r"(?<!\S)\S{1,3}(?:\s+\S{1,3})+(?!\S)")
+#: One letter for all signs that may stand for each other; fillers fall away.
+_SHAPES = str.maketrans({"l": "i"} | {s: "i" if "i" in x else x for s, x in LOOKALIKES.items() if s != "*"} | dict.fromkeys(".-_~#%&,;:?\"'", ""))
 
 
 def words_of(text: str) -> set[str]:
@@ -43,6 +50,11 @@ def _features(word: str) -> list[str]:
     return [word, *(f"{word[:n]}*" for n in _STEMS if len(word) >= n)]
 
 
+def _head(text: str) -> str:
+    """The first three letters of a word's shape, repeats counted once."""
+    return "".join(letter for letter, _ in groupby(text.translate(_SHAPES)))[:3]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Risk per telling word or stem, and how often letters follow each other."""
@@ -59,8 +71,9 @@ class ToxicityModel:
         """The likeliest plain spelling of a disguised word.
 
         Every sign opens a lattice of letters that it may stand for; fillers and
-        repeats may also stand for nothing. The Viterbi path through it under
-        the letter model wins. A path's state is its last two letters.
+        repeats may also stand for nothing, and a space may end a word. The
+        Viterbi path through it under the letter model wins. A path's state is
+        its last two letters.
         """
         paths = {"  ": (0.0, "")}
         for sign in disguised.lower():
@@ -74,6 +87,8 @@ class ToxicityModel:
             for state, (score, text) in paths.items():
                 for letter in letters:
                     offer(state[1] + letter, score + self._step(state, letter), text + letter)
+                if sign == " ":
+                    offer("  ", score + self._step(state, " "), text + " ")
                 if sign in _FILLERS or not letters or state[1] in letters:
                     offer(state, score - 2, text)
             paths = ahead
@@ -86,8 +101,16 @@ class ToxicityModel:
         """Risk of a word as it stands in a text, punctuation and disguise included."""
         risk = max((self._risk_of(w) for w in _PLAIN.findall(word.lower())), default=0.0)
         core = word.strip(".,;:?\"'()[]{}<>")
-        disguised = len(core) <= _LONGEST and any(c.isalpha() for c in core) and (not core.isalpha() or _TRIPLE.search(core))
-        return max(risk, self._risk_of(self.restore(core))) if disguised else risk
+        if not any(c.isalpha() for c in core) or (core.isalpha() and not _TRIPLE.search(core)):
+            return risk
+        # Stems are short, so the beginning tells all about a word that is still long without its repeats.
+        short = _FILLING.sub(r"\1", _REPEAT.sub(r"\1\1", core))[:_LONGEST]
+        return max(risk, self._risk_of(self.restore(short)))
+
+    def spaced_risk(self, words: list[str]) -> float:
+        """Risk of what neighbouring words spell when spaces need not end a word."""
+        restored = self.restore(_REPEAT.sub(r"\1\1", " ".join(words)))
+        return max(map(self._risk_of, restored.split()), default=0.0)
 
 
 class TextScorer(dict):
@@ -96,6 +119,8 @@ class TextScorer(dict):
     def __init__(self, model: ToxicityModel):
         super().__init__()
         self.model = model
+        self.whole = {f for f in model.risks if not f.endswith("*")}
+        self.heads = {_head(f.rstrip("*")) for f in model.risks}
 
     def __missing__(self, word: str) -> float:
         risk = self.model.word_risk(word)
@@ -107,9 +132,21 @@ class TextScorer(dict):
         """Probability that the text is toxic; the mean rate if no word tells more."""
         text = text or ""
         risk = max(map(self.__getitem__, text.split()), default=0.0)
-        for spelled in _SPELLED.findall(text):
-            risk = max(risk, self[re.sub(r"[ ._-]", "", spelled)])
-        return max(risk, self.model.base)
+        return max(risk, self._spaced(text.lower()), self.model.base)
+
+    def _spaced(self, text: str) -> float:
+        """Risk of words that added spaces hide, decoded only where a telling word may begin."""
+        risk = 0.0
+        for run in _SHORT_WORDS.findall(text):
+            words, head = run.split(), ""
+            for i in range(len(words) - 1, -1, -1):
+                head = _head(words[i] + head)
+                if head in self.heads or "*" in head:
+                    risk = max(risk, self.model.spaced_risk(words[i : i + _LONGEST]))
+        words = _PLAIN.findall(text)
+        if not self.whole.isdisjoint(map(add, words, words[1:])):
+            risk = max([risk, *(self.model.spaced_risk([a, b]) for a, b in zip(words, words[1:]) if a + b in self.whole)])
+        return risk
 
 
 def _copy_key(text: str) -> int:

@@ -389,6 +389,14 @@ def test_disguised_words_are_restored(model):
         assert scorer.score(text) < 0.5, text
 
 
+def test_spaced_and_stretched_words_are_restored(model):
+    scorer = toxicity.TextScorer(model)
+    for text in ("a n u m s k u l l", "n u m $ k u ! l", "num sku ll", "nums kull", "n" + "u" * 60 + "mskull", "n" + "-" * 60 + "umskull", "i n * m s k u l l"):
+        assert scorer.score(f"you are {text} here") > 0.5, text
+    for text in ("a b c d e f g", "1 2 3 4 5 6 7 8 9", "x" * 100, prose(1002, 400), "https://example.com/" + "path/" * 50):
+        assert scorer.score(text) < 0.5, text
+
+
 def test_toxicity_column(spark, model, odd_docs):
     scores = odd_docs.select(toxicity.toxicity(F.col("text"), model).alias("s")).collect()
     assert len(scores) == odd_docs.count() and all(0 <= r["s"] < 0.5 for r in scores)
