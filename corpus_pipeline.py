@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm import mixing, packing, queries, simhash, surrogates, toxicity
+from adpulse.llm.store import stored
 from adpulse.sources.workspace import run_folder
 
 
@@ -20,10 +21,17 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group; documents without id stay."""
-    found = simhash.near_duplicates(docs)
-    dropped = found.where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group, that with the smallest id; rows without id come last.
+
+    Ids may repeat or be null, so every row is told apart by a number of its own.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    found = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row")
+    groups = stored(rows.select("_row", order.alias("order")).join(found, "_row"), "document-groups")
+    kept = groups.groupBy("component_id").agg(F.min("order").alias("order")).select("order._row")
+    dropped = groups.select("_row").join(kept, "_row", "left_anti")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
