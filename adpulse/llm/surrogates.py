@@ -20,7 +20,10 @@ ACCESS_KEY = r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])"
 SECRET = r"(?i:token|secret|password|passwd|pwd|api[_-]?key) ?[=:] ?[\"']?[^\s\"']{8,}"
 MALE = r"Mr\.?|Herrn?|Señor|Monsieur|Господин"
 FEMALE = r"Mrs\.?|Ms\.?|Miss|Frau|Señora|Madame|Mme|Госпожа"
-PERSON = rf"(?<!\p{{L}})(?:{MALE}|{FEMALE}) \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
+#: Names like McDonald, O'Brien and Smith-Jones, without a genitive; and the same in capitals.
+NAME = r"(?=[\p{L}'’-]*\p{Ll})\p{Lu}(?:\p{L}+|(?=['’]\p{L}{2}))(?:['’-]\p{Lu}\p{L}*|['’]\p{Ll}{3,})*"
+CAPITALS = r"\p{Lu}(?:\p{Lu}+|(?=['’]\p{Lu}))(?:['’-]\p{Lu}+)*(?!['’-]?\p{L})"
+PERSON = rf"(?<!\p{{L}})(?:{MALE}|{FEMALE}) (?:{CAPITALS}(?: {CAPITALS})?|{NAME}(?: {NAME})?)"
 #: Any of them. Looking at the first character, or for it, spares most places in a text the longer tests.
 PRIVATE = "|".join([
     EMAIL, rf"(?=[\d+(])(?:{ADDRESS}|{CARD}|{PHONE}|{NATIONAL_ID})", rf"(?=A){ACCESS_KEY}", rf"(?=[tspaTSPA]){SECRET}", rf"(?=[MHSFГ]){PERSON}",
@@ -73,6 +76,11 @@ def _kind(x: Column) -> Column:
     )
 
 
+def _name_key(name: Column) -> Column:
+    """A name in one spelling, whatever its case and apostrophe."""
+    return F.translate(F.lower(name), "’", "'")
+
+
 def _script(x: Column) -> Column:
     return F.when(x.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
 
@@ -81,7 +89,7 @@ def _given_key(x: Column) -> Column:
     """Key of the given name in a mention of a person, null if it has none."""
     gender = F.when(x.rlike(f"^(?:{MALE}) "), "m").otherwise("f")
     name = F.element_at(F.split(x, " "), 2)
-    return F.when(F.size(F.split(x, " ")) > 2, F.concat(F.lit("given-"), _script(name), F.lit("-"), gender, F.lit(":"), F.lower(name)))
+    return F.when(F.size(F.split(x, " ")) > 2, F.concat(F.lit("given-"), _script(name), F.lit("-"), gender, F.lit(":"), _name_key(name)))
 
 
 def _main_key(x: Column) -> Column:
@@ -89,7 +97,7 @@ def _main_key(x: Column) -> Column:
     surname = F.element_at(F.split(x, " "), -1)
     kind = _kind(x)
     return (
-        F.when(kind == "person", F.concat(F.lit("surname-"), _script(surname), F.lit(":"), F.lower(surname)))
+        F.when(kind == "person", F.concat(F.lit("surname-"), _script(surname), F.lit(":"), _name_key(surname)))
         .when(kind == "phone", F.concat(F.lit("phone:"), F.substring(_digits(x), -10, 10)))
         .when(kind == "secret", F.concat(F.lit("secret:"), _secret_value(x)))
         .when(kind.isin("card", "national"), F.concat(kind, F.lit(":"), _digits(x)))
@@ -204,12 +212,35 @@ def _replacement(x: Column, known: Column) -> Column:
     return F.coalesce(new, x)
 
 
+def _names(people: Column, known: Column) -> Column:
+    """``name`` and ``surrogate`` of people by full name, then by surname, then by given name."""
+
+    def pair(name: Column, surrogate: Column) -> Column:
+        return F.struct(_name_key(name).alias("name"), surrogate.alias("surrogate"))
+
+    def untitled(x: Column) -> Column:
+        return F.regexp_replace(x, r"^\S+ ", "")
+
+    full = F.transform(people, lambda x: pair(untitled(x), untitled(_replacement(x, known))))
+    surnames = F.transform(people, lambda x: pair(F.element_at(F.split(x, " "), -1), F.element_at(known, _main_key(x))))
+    given = F.transform(people, lambda x: pair(F.element_at(F.split(x, " "), 2), F.element_at(known, _given_key(x))))
+    return F.filter(F.array_distinct(F.concat(full, surnames, given)), lambda n: n["surrogate"].isNotNull())
+
+
+def _without_names(piece: Column, names: Column, pattern: Column) -> Column:
+    """A piece of text with all ``names`` in it replaced, also where no title stands before them."""
+    new = F.transform(
+        F.regexp_extract_all(piece, pattern, F.lit(0)), lambda x: F.get(F.filter(names, lambda n: n["name"] == _name_key(x)), F.lit(0))["surrogate"]
+    )
+    return F.array_join(F.zip_with(F.split(piece, pattern, -1), new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+
+
 def replace_private(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
     """``docs`` with every private entity in ``text`` replaced, other columns as they are.
 
     E-mail and IP addresses, phone, card and national numbers, access keys,
-    secrets and names after a title are replaced by surrogates keyed by
-    ``secret``: of the same kind, format, script and gender, equal wherever the
+    secrets and names after a title, with all other mentions of these names in
+    the same text, are replaced by surrogates keyed by ``secret``: of the same kind, format, script and gender, equal wherever the
     entity recurs, and different for different entities. Texts without such
     entities, null and empty texts stay as they are, and so do repeated rows.
     """
@@ -233,8 +264,13 @@ def replace_private(docs: DataFrame, secret: str, text: str = "text") -> DataFra
     )
     old = F.col(f"doc.`{text}`")
     new = F.transform("mentions", lambda x: _replacement(x, F.col("known")))
-    pieces = F.zip_with(F.split(old, PRIVATE, -1), new, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    any_name = F.array_join(F.transform("names", lambda n: F.replace(n["name"], F.lit("'"), F.lit("['’]"))), "|")
+    pattern = F.concat(F.lit(r"(?<!\p{L}|\p{L}['’-])(?=\p{Lu})(?iu:"), any_name, F.lit(r")(?!\p{L}|['’-]\p{Lu})"))
+    outside = F.split(old, PRIVATE, -1)
+    outside = F.when(F.size("names") > 0, F.transform(outside, lambda a: _without_names(a, F.col("names"), F.col("pattern")))).otherwise(outside)
+    pieces = F.zip_with(outside, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
     replaced = F.when(F.col("known").isNull(), old).otherwise(F.array_join(pieces, ""))
     fields = {c: F.col(f"doc.`{c}`").alias(c) for c in docs.columns}
-    changed = located.where(private).join(known, "text_key", "left").select(*(fields | {text: replaced.alias(text)}).values())
+    named = located.where(private).join(known, "text_key", "left").withColumn("names", _names(people, F.col("known"))).withColumn("pattern", pattern)
+    changed = named.select(*(fields | {text: replaced.alias(text)}).values())
     return located.where(~private).select(*fields.values()).unionByName(changed)

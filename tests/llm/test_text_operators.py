@@ -322,6 +322,21 @@ def test_private_data_is_replaced_in_kind(spark):
     assert d[2] == d[4] == d[5] and d[1] in surrogates.GIVEN["latin-f"] and d[3] in surrogates.GIVEN["latin-m"]
 
 
+def test_names_of_all_forms_and_without_title(spark):
+    # All of these people are made up.
+    texts = [
+        "Mr. Paul Schmidt called. Paul Schmidt said that Schmidt's car and PAUL are here; Schmidtchen too.",
+        "Mr. McDonald, Mrs. O'Brien, Ms. Ann Smith-Jones and Mr. SCHMIDT. O’Brien left. Smith-Jones stayed.",
+        "Paul Schmidt is not known here. Mail x1y2@mail3.example.com",
+    ]
+    new = private(spark, texts)
+    a = re.fullmatch(r"Mr\. (\w+) (\w+) called\. (\w+) (\w+) said that (\w+)'s car and (\w+) are here; Schmidtchen too\.", new[0])
+    assert a[1] == a[3] == a[6] != "Paul" and a[2] == a[4] == a[5] != "Schmidt"
+    b = re.fullmatch(r"Mr\. (\w+), Mrs\. (\w+), Ms\. (\w+) (\w+) and Mr\. (\w+)\. (\w+) left\. (\w+) stayed\.", new[1])
+    assert b[2] == b[6] and b[4] == b[7] and b[5] == a[2]
+    assert not re.search("Donald|Brien|Smith|Jones|Ann", new[1]) and new[2].startswith("Paul Schmidt is not known here.")
+
+
 def test_distinct_people_stay_distinct(spark):
     names = sorted({prose(i, 1).capitalize() + "x" for i in range(400)})
     new = private(spark, [f"Miss {n}" for n in names])
