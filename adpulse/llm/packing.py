@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.tokens import coder, vocabulary_file
+from adpulse.llm.tokens import coder, gather, vocabulary_file, with_end
 
 #: Documents packed together at most, and ids after which a pool is closed.
 POOL_DOCS = 2048
@@ -67,34 +67,39 @@ def pack_documents(docs: DataFrame, end_id: int, capacity: int = 1024, vocabular
     A null text is an empty document, which still has its end id. Rows with null
     or repeated doc_ids are packed each on its own. An empty table has no pieces.
     """
-    file, end = vocabulary_file(vocabulary), np.array([end_id], dtype="<u4").tobytes()
+    file = vocabulary_file(vocabulary)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequence = TaskContext.get().partitionId() << 40
-        ids, coded, size = [], [], 0
-
-        def packed() -> pa.RecordBatch:
-            nonlocal sequence
-            lengths = np.array([len(c) // 4 for c in coded])
-            doc, start, length, at, offset = np.array(balance(lengths, capacity)).T
-            tokens = [coded[d][s * 4 : (s + n) * 4] for d, s, n in zip(doc.tolist(), start.tolist(), length.tolist())]
-            first, sequence = sequence, sequence + int(at.max()) + 1
-            return pa.record_batch([
-                pa.array([ids[d] for d in doc.tolist()], pa.int64()), start, pa.array(tokens, pa.binary()),
-                lengths[doc], first + at, offset, length + length * length / 1024,
-            ], schema=_SCHEMA)
-
-        for batch in batches:
-            texts = (t.as_py() for t in batch.column(1))
-            for doc_id, tokens in zip(batch.column(0).to_pylist(), coder(file).encode(texts)):
-                ids.append(doc_id)
-                coded.append(tokens + end)
-                size += len(coded[-1]) // 4
-                if len(ids) >= POOL_DOCS or size >= POOL_IDS:
-                    yield packed()
-                    ids, coded, size = [], [], 0
-        if ids:
-            yield packed()
+        sequence, doc_ids = TaskContext.get().partitionId() << 40, []
+
+        def texts() -> Iterator[pa.Array]:
+            for batch in batches:
+                doc_ids.append(batch.column(0))
+                yield batch.column(1)
+
+        left = pa.array([], pa.int64())
+        for ids, lengths in coder(file).encode(texts()):
+            left = pa.concat_arrays([left, *doc_ids])
+            doc_ids.clear()
+            ids, lengths = with_end(ids, lengths, end_id)
+            ends = lengths.cumsum()
+            start = first = 0
+            while start < len(lengths):
+                stop = min(start + POOL_DOCS, int(np.searchsorted(ends, first + POOL_IDS)) + 1, len(lengths))
+                sizes = lengths[start:stop]
+                doc, at, length, place, offset = np.array(balance(sizes, capacity)).T
+                bounds = np.concatenate([[0], length.cumsum()]) * 4
+                tokens = gather(ids, (ends[start:stop] - sizes)[doc] + at, length)
+                if bounds[-1] > np.iinfo("i4").max:
+                    raise ValueError("the ids of one text must fit in 2 GB")
+                yield pa.record_batch([
+                    left[start:stop].take(pa.array(doc)), at,
+                    pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(bounds.astype("i4")), pa.py_buffer(tokens)]),
+                    sizes[doc], sequence + place, offset, length + length * length / 1024,
+                ], schema=_SCHEMA)
+                sequence += int(place.max()) + 1
+                start, first = stop, int(ends[stop - 1])
+            left = left.slice(start)
 
     columns = "doc_id long, start long, tokens binary, doc_tokens long, sequence_id long, offset long, cost double"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, columns)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm.store import with_running_total
-from adpulse.llm.tokens import coder, vocabulary_file
+from adpulse.llm.tokens import coder, vocabulary_file, with_end
 
 #: Ids in a block; a multiple of 64, so every block ends on a 64-bit word.
 BLOCK = 128
@@ -108,27 +108,30 @@ def write_tokens(docs: DataFrame, path: str, end_id: int, vocabulary: str | None
     order of ``part`` and ``segment``. A null text is empty; null doc_ids come
     first; repeated doc_ids follow each other. An empty table has no segments.
     """
-    file, end = vocabulary_file(vocabulary), np.array([end_id], dtype="<u4").tobytes()
+    file = vocabulary_file(vocabulary)
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number, ids, coded, size = TaskContext.get().partitionId(), 0, [], [], 0
-
-        def packed() -> pa.RecordBatch:
-            starts, data = pack_ids(np.frombuffer(b"".join(coded), dtype="<u4"))
-            row = [part, number, ids, [len(c) // 4 for c in coded], starts, data]
-            return pa.record_batch([pa.array([v], type=f.type) for v, f in zip(row, _SEGMENT_SCHEMA)], schema=_SEGMENT_SCHEMA)
-
-        for batch in batches:
-            texts = (t.as_py() for t in batch.column(1))
-            for doc_id, tokens in zip(batch.column(0).to_pylist(), coder(file).encode(texts)):
-                ids.append(doc_id)
-                coded.append(tokens + end)
-                size += len(coded[-1]) // 4
-                if size >= segment_ids:
-                    yield packed()
-                    number, ids, coded, size = number + 1, [], [], 0
-        if ids:
-            yield packed()
+        part, number, doc_ids = TaskContext.get().partitionId(), 0, []
+
+        def texts() -> Iterator[pa.Array]:
+            for batch in batches:
+                doc_ids.append(batch.column(0))
+                yield batch.column(1)
+
+        left = pa.array([], pa.int64())
+        for ids, lengths in coder(file).encode(texts()):
+            left = pa.concat_arrays([left, *doc_ids])
+            doc_ids.clear()
+            ids, lengths = with_end(ids, lengths, end_id)
+            ends = lengths.cumsum()
+            start = first = 0
+            while start < len(lengths):
+                stop = min(int(np.searchsorted(ends, first + segment_ids)) + 1, len(lengths))
+                starts, data = pack_ids(ids[first : ends[stop - 1]])
+                row = [part, number, left[start:stop], lengths[start:stop].astype("i4"), starts, data]
+                yield pa.record_batch([pa.array([v], type=f.type) for v, f in zip(row, _SEGMENT_SCHEMA)], schema=_SEGMENT_SCHEMA)
+                number, start, first = number + 1, stop, int(ends[stop - 1])
+            left = left.slice(start)
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(segments, SEGMENT_COLUMNS).write.parquet(path)

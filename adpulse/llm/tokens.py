@@ -2,82 +2,202 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import re
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 VOCABULARY = "byte_bpe_50k.json"
-#: Distinct words whose ids a worker keeps, about 60 MB.
-KEPT_WORDS = 300_000
+#: Words, and pieces of words, that a worker keeps of those met last: about 60 MB each.
+KEPT = 300_000
 _LONGEST_KEPT = 48
 #: Texts are split and encoded in groups of about so many characters.
-_GROUP_CHARS = 8_000_000
+GROUP_CHARS = 8_000_000
 #: White space before a space: only there is the space not the start of a word.
-_RUN = re.compile(r"\s ")
+_RUN = r"[\s\x0b\x1c-\x1f\x{85}\pZ] "
 _WORD_START = re.compile(r"(?<=\S) ")
+#: Letters whose class never changed: Latin ones up to U+024F.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+_PLAIN = re.compile(rf"[{_LETTERS}!-~\n]+")
+#: Where a byte-level vocabulary parts words, for texts of those letters.
+_PARTS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[0-9]+| ?[^\s{_LETTERS}0-9]+|\s+(?!\S)|\s+")
 
 
-def vocabulary_file(path: str | None = None) -> str:
-    """``path``, or the byte-level vocabulary in the folder TOKENIZER_DIR names.
+def vocabulary_file(path: str | None = None, name: str = VOCABULARY) -> str:
+    """``path``, or the file ``name`` in the folder that TOKENIZER_DIR names.
 
     The file must lie at the same path on every machine.
     """
-    return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for themselves, all others for the letters from U+0100 on.
+    """
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+class Recent:
+    """Values by key for the keys met last: between ``size`` and twice as many."""
+
+    def __init__(self, size: int):
+        self._size, self._new, self._old = size, {}, {}
+
+    def values(self, keys: list[str], make: Callable[[list[str]], list]) -> list:
+        """The value of each of these distinct keys; ``make`` gives those of all that are not kept."""
+        new, old = self._new, self._old
+        new.update({k: old[k] for k in keys if k not in new and k in old})
+        unknown = [k for k in keys if k not in new]
+        new.update(zip(unknown, make(unknown)))
+        found = [new[k] for k in keys]
+        for key in unknown:
+            if len(key) > _LONGEST_KEPT:
+                del new[key]
+        if len(new) > self._size:
+            self._old, self._new = new, {}
+        return found
+
+
+def grouped(texts: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """Text columns joined or cut into groups of about ``GROUP_CHARS`` bytes, null texts as empty ones."""
+    held, size = [], 0
+    for column in texts:
+        column = pc.fill_null(column.cast(pa.large_string()), "")
+        sizes = pc.binary_length(column).to_numpy(zero_copy_only=False).cumsum()
+        start = 0
+        while start < len(column):
+            before = int(sizes[start - 1]) if start else 0
+            end = min(int(np.searchsorted(sizes, before + GROUP_CHARS - size)) + 1, len(column))
+            held.append(column.slice(start, end - start))
+            size += int(sizes[end - 1]) - before
+            start = end
+            if size >= GROUP_CHARS:
+                yield pa.concat_arrays(held)
+                held, size = [], 0
+    if held:
+        yield pa.concat_arrays(held)
+
+
+def split_words(texts: pa.Array) -> pa.Array:
+    """The words of each text, parted before every space that follows a character.
+
+    The space itself is left out: each word but the first had one before it.
+    """
+    words = pc.split_pattern(texts, " ")
+    runs = pc.match_substring_regex(texts, _RUN)
+    if not pc.any(runs).as_py():
+        return words
+    rows = np.flatnonzero(runs.to_numpy(zero_copy_only=False))
+    order = np.arange(len(texts))
+    order[rows] = len(texts) + np.arange(len(rows))
+    apart = pa.array([_WORD_START.split(t) for t in texts.take(pa.array(rows)).to_pylist()], words.type)
+    return pa.concat_arrays([words, apart]).take(pa.array(order))
+
+
+def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The stretches of ``values`` from ``starts`` on, one after the other."""
+    ends = lengths.cumsum()
+    return values[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+
+
+def with_end(ids: np.ndarray, lengths: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and lengths of texts with ``end_id`` added to each text."""
+    lengths = lengths + 1
+    out = np.full(lengths.sum(), end_id, dtype="<u4")
+    inside = np.ones(len(out), dtype=bool)
+    inside[lengths.cumsum() - 1] = False
+    out[inside] = ids
+    return out, lengths
 
 
 class TokenCoder:
     """Encodes texts with the ``tokenizers`` library, each distinct word once.
 
     A byte-level vocabulary never merges across the start of a word, so the ids
-    of a text are those of its words, each with the space before it. Ids are
-    little-endian unsigned 32-bit integers.
+    of a text are those of its words, each with the space before it. Texts for
+    any other kind of vocabulary are encoded whole. With ``plain`` the strings
+    of special tokens inside texts are ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._words: dict[str, bytes] = {}
-
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The ids of each text; a null text is an empty one."""
-        group, size = [], 0
-        for text in texts:
-            group.append(text or "")
-            size += len(group[-1])
-            if size >= _GROUP_CHARS:
-                yield from self._encode(group)
-                group, size = [], 0
-        yield from self._encode(group)
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        split = [_WORD_START.split(t) if _RUN.search(t) else t.split(" ") for t in texts]
-        words = self._words
-        new = list({w for parts in split for w in parts[1:] if w not in words})
-        words.update(zip(new, self._learn(new)))
-        ids = words.__getitem__
-        coded = [(self._ids(parts[0]) if parts[0] else b"") + b"".join(map(ids, parts[1:])) for parts in split]
-        for word in new if len(words) > KEPT_WORDS else [w for w in new if len(w) > _LONGEST_KEPT]:
-            del words[word]
-        return coded
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        self._tokenizer.encode_special_tokens = plain
+        special = [] if plain else [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(special)) if special else None
+        by_words = pre_tokenizers.ByteLevel(add_prefix_space=False, trim_offsets=True, use_regex=True)
+        self._by_words = self._tokenizer.normalizer is None and repr(self._tokenizer.pre_tokenizer) == repr(by_words)
+        self._letters = byte_letters()
+        self._words, self._parts = Recent(KEPT), Recent(KEPT)
+
+    def encode(self, texts: Iterable[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of a group of texts, one after the other, and how many each text has."""
+        for group in grouped(texts):
+            # Nothing here forms cycles, and the collector would walk all new words again and again.
+            collects = gc.isenabled()
+            gc.disable()
+            try:
+                coded = self._encode(group) if self._by_words else self._whole(group.to_pylist())
+            finally:
+                if collects:
+                    gc.enable()
+            yield coded
+
+    def words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with a space before it, as little-endian unsigned 32-bit integers."""
+        return self._words.values(words, self._learn)
+
+    def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.array([i for ids in found for i in ids], dtype="<u4"), np.array([len(ids) for ids in found], dtype="i8")
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        split = split_words(texts)
+        words = split.flatten().dictionary_encode()
+        counts = pc.list_value_length(split).to_numpy().astype("i8")
+        at = words.indices.to_numpy().astype("i8")
+        # The first word of a text has no space before it, so it is one of its own.
+        first = counts.cumsum() - counts
+        firsts = pc.take(split.flatten(), pa.array(first)).to_pylist()
+        at[first] = len(words.dictionary) + np.arange(len(first))
+        coded = self.words(words.dictionary.to_pylist()) + self._ids(firsts)
+        lengths = np.fromiter(map(len, coded), dtype="i8", count=len(coded)) // 4
+        ids = gather(np.frombuffer(b"".join(coded), dtype="<u4"), (lengths.cumsum() - lengths)[at], lengths[at])
+        return ids, np.add.reduceat(lengths[at], first) if len(first) else first
 
     def _learn(self, words: list[str]) -> list[bytes]:
-        if not words:
-            return []
-        found = self._tokenizer.encode([" " + w for w in words], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, dtype="<u4").tobytes()
-        ends = (np.bincount(np.array(found.word_ids, dtype="i8"), minlength=len(words)).cumsum() * 4).tolist()
-        return [ids[i:j] for i, j in zip([0, *ends], ends)]
+        return self._ids([" " + w for w in words])
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        """The ids of short texts, part by part where their letters and signs are plain."""
+        special = self._special and self._special.search("\n".join(texts))
+        cuts = [_PARTS.findall(t) if _PLAIN.fullmatch(t, t[:1] == " ") and not (special and self._special.search(t)) else None for t in texts]
+        parts = list({p for cut in cuts if cut for p in cut})
+        ids = dict(zip(parts, self._parts.values(parts, self._learn_parts))).__getitem__
+        return [b"".join(map(ids, cut)) if cut else self._slow(text) for text, cut in zip(texts, cuts)]
+
+    def _slow(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes() if text else b""
+
+    def _learn_parts(self, parts: list[str]) -> list[bytes]:
+        # Bytes as Latin-1 characters, each replaced by the letter that stands for it.
+        tokenize, letters = self._tokenizer.model.tokenize, self._letters
+        return [array("I", [t.id for t in tokenize(p.encode().decode("latin-1").translate(letters))]).tobytes() for p in parts]
 
 
-@lru_cache(maxsize=1)
-def coder(path: str) -> TokenCoder:
+@lru_cache(maxsize=2)
+def coder(path: str, plain: bool = False) -> TokenCoder:
     """The worker's coder for a vocabulary file, made once per process."""
-    return TokenCoder(path)
+    return TokenCoder(path, plain)
