@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import covertree, mixing, packing, phrases, sharding, simhash, surrogates, tokenfile, toxicity
+from adpulse.llm import covertree, linededup, mixing, packing, phrases, sharding, simhash, surrogates, tokenfile, toxicity, whitening
 from adpulse.sources.workspace import run_folder
 
 SHARDS = 40
@@ -92,3 +92,18 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """All embeddings linked at a cosine of 0.95 or more."""
     return covertree.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def repeated_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without the long lines that five or more documents share."""
+    kept = linededup.without_repeated_lines(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings whitened along their eight strongest components.
+
+    A deviation too large for a long is null.
+    """
+    found = whitening.whitened_components(_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
