@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import covertree, linededup, mixing, packing, phrases, sharding, simhash, surrogates, tokenfile, toxicity, whitening
+from adpulse.llm import alignment, covertree, linededup, mixing, packing, phrases, sharding, simhash, surrogates, tokenfile, toxicity, whitening
 from adpulse.sources.workspace import run_folder
 
 SHARDS = 40
@@ -107,3 +107,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """
     found = whitening.whitened_components(_table(spark, folder, "embeddings"))
     return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of two public vocabularies aligned in every document."""
+    return alignment.align_tokens(_table(spark, folder, "documents"))

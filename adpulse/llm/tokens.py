@@ -88,19 +88,21 @@ def grouped(texts: Iterable[pa.Array]) -> Iterator[pa.Array]:
         yield pa.concat_arrays(held)
 
 
-def split_words(texts: pa.Array) -> pa.Array:
+def split_words(texts: pa.Array, after_space: bool = False) -> pa.Array:
     """The words of each text, parted before every space that follows a character.
 
-    The space itself is left out: each word but the first had one before it.
+    The space itself is left out: each word but the first had one before it,
+    and with ``after_space``, for texts that follow a space, the first too.
     """
     words = pc.split_pattern(texts, " ")
-    runs = pc.match_substring_regex(texts, _RUN)
+    runs = pc.match_substring_regex(texts, ("^ |" if after_space else "") + _RUN)
     if not pc.any(runs).as_py():
         return words
     rows = np.flatnonzero(runs.to_numpy(zero_copy_only=False))
     order = np.arange(len(texts))
     order[rows] = len(texts) + np.arange(len(rows))
-    apart = pa.array([_WORD_START.split(t) for t in texts.take(pa.array(rows)).to_pylist()], words.type)
+    parted = [_WORD_START.split(" " * after_space + t) for t in texts.take(pa.array(rows)).to_pylist()]
+    apart = pa.array([[first[after_space:], *rest] for first, *rest in parted], words.type)
     return pa.concat_arrays([words, apart]).take(pa.array(order))
 
 
@@ -155,6 +157,10 @@ class TokenCoder:
                     gc.enable()
             yield coded
 
+    def tokens(self) -> dict[int, str]:
+        """The token of each id, spelled in ``byte_letters``."""
+        return {i: token for token, i in self._tokenizer.get_vocab().items()}
+
     def words(self, words: list[str]) -> list[bytes]:
         """The ids of each word with a space before it, as little-endian unsigned 32-bit integers."""
         return self._words.values(words, self._learn)
