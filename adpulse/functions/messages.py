@@ -8,8 +8,7 @@ for a usable message and otherwise one of:
   payload requires non-empty text);
 * ``bad_timestamp``: the time is not a full RFC 3339 date-time.
 
-Only the fields that a decoder needs are read, and they must be text; other
-fields may hold anything.
+Only the fields that a decoder needs are read; other fields may hold anything.
 """
 
 from __future__ import annotations
@@ -22,9 +21,7 @@ from adpulse.functions.time import parse_rfc3339
 BAD_JSON = "bad_json"
 MISSING_FIELD = "missing_field"
 BAD_TIMESTAMP = "bad_timestamp"
-
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
-
+BAD_FIELD = "bad_field"
 
 def payload_text(value: Column | str = "value") -> Column:
     """Message value as UTF-8 text."""
@@ -32,81 +29,90 @@ def payload_text(value: Column | str = "value") -> Column:
     return value.cast("string")
 
 
-def _parsed(text: Column, *fields: str) -> Column:
-    """The named text fields of a payload, or null if it is not exactly one
-    complete JSON object. A field of another JSON type is null.
+def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that is computed once a row: filters and columns
+    that use it are not merged with an exploded value, as with a plain one."""
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
+def _with_fields(messages: DataFrame, *fields: str) -> DataFrame:
+    """Add ``raw`` and ``_p``, the named fields of the payload: ``text`` (null
+    for any other JSON type) and ``given`` (neither absent nor null). ``_p`` is
+    null if the payload is not exactly one complete JSON object.
 
-    The text is read as the only element of an array, so anything before or
-    after the object breaks the array or adds to it."""
-    schema = ", ".join(f"`{f}`: VARIANT" for f in fields)
-    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"ARRAY<STRUCT<{schema}>>", _JSON_OPTIONS)
-    item = F.when(F.size(items) == 1, F.get(items, 0))
+    The payload is parsed once, as the first of two elements of an array whose
+    second is a hash of it: anything before, after or missing from the object
+    breaks the array or moves the hash. An object that names a field twice is
+    refused, since readers would disagree on its value."""
+    out = messages.withColumn("raw", payload_text())
+    mark = F.xxhash64("raw")
+    parsed = F.try_parse_json(F.concat(F.lit("["), "raw", F.lit(","), mark.cast("string"), F.lit("]")))
+    out = _once(out, "_v", parsed)
+    whole = (F.try_variant_get("_v", "$[1]", "long") == mark) & F.schema_of_variant(F.try_variant_get("_v", "$[0]", "variant")).startswith("OBJECT")
 
-    def text_field(name: str) -> Column:
-        value = item.getField(name)
-        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string")).alias(name)
+    def field(name: str) -> Column:
+        kind = F.schema_of_variant(F.try_variant_get("_v", f"$[0].{name}", "variant"))
+        text = F.when(kind == "STRING", F.try_variant_get("_v", f"$[0].{name}", "string"))
+        return F.struct(text.alias("text"), (kind.isNotNull() & (kind != "VOID")).alias("given")).alias(name)
 
-    return F.when(item.isNotNull(), F.struct(*map(text_field, fields)))
+    return _once(out, "_p", F.when(whole, F.struct(*map(field, fields)))).drop("_v")
 
 
 def decode_click_beacons(messages: DataFrame, ad_field: str = "adsId", time_field: str = "createdAt") -> DataFrame:
     """Browser clicks: adds ``raw``, ``ad_id`` (the ad field as sent), ``ts``
     (the time field as a UTC instant) and ``reject_reason``."""
-    text = payload_text()
-    out = messages.withColumn("raw", text).withColumn("_p", _parsed(text, ad_field, time_field))
-    ad, created = F.col("_p").getField(ad_field), F.col("_p").getField(time_field)
-    ts = parse_rfc3339(created)
+    ad, created = F.col(f"_p.{ad_field}.text"), F.col(f"_p.{time_field}")
     reason = (
         F.when(F.col("_p").isNull(), F.lit(BAD_JSON))
-        .when(ad.isNull() | created.isNull(), F.lit(MISSING_FIELD))
-        .when(ts.isNull(), F.lit(BAD_TIMESTAMP))
-    )
-    return (
-        out.withColumn("ad_id", ad)
-        .withColumn("ts", ts)
-        .withColumn("reject_reason", reason)
-        .drop("_p")
+        .when(ad.isNull() | ~created["given"], F.lit(MISSING_FIELD))
+        .when(F.col("ts").isNull(), F.lit(BAD_TIMESTAMP))
     )
+    decoded = _with_fields(messages, ad_field, time_field)
+    return decoded.withColumns({"ad_id": ad, "ts": parse_rfc3339(created["text"])}).withColumn("reject_reason", reason).drop("_p")
 
 
 def decode_impressions(messages: DataFrame) -> DataFrame:
     """Impression feed: adds ``raw``, ``user_id``, ``ad_id`` (the event_id),
     ``ts`` (UTC, with its fraction) and ``reject_reason``."""
-    text = payload_text()
-    out = messages.withColumn("raw", text).withColumn("_p", _parsed(text, "user_id", "event_id", "timestamp"))
-    user, event = F.col("_p.user_id"), F.col("_p.event_id")
-    ts = parse_rfc3339(F.col("_p.timestamp"))
+    columns = {"user_id": F.col("_p.user_id.text"), "ad_id": F.col("_p.event_id.text"), "ts": parse_rfc3339("_p.timestamp.text")}
     reason = (
         F.when(F.col("_p").isNull(), F.lit(BAD_JSON))
-        .when(F.coalesce(F.length(user), F.lit(0)) == 0, F.lit(MISSING_FIELD))
-        .when(F.coalesce(F.length(event), F.lit(0)) == 0, F.lit(MISSING_FIELD))
-        .when(ts.isNull(), F.lit(BAD_TIMESTAMP))
-    )
-    return (
-        out.withColumn("user_id", user)
-        .withColumn("ad_id", event)
-        .withColumn("ts", ts)
-        .withColumn("reject_reason", reason)
-        .drop("_p")
+        .when((F.coalesce("user_id", F.lit("")) == "") | (F.coalesce("ad_id", F.lit("")) == ""), F.lit(MISSING_FIELD))
+        .when(F.col("ts").isNull(), F.lit(BAD_TIMESTAMP))
     )
+    decoded = _with_fields(messages, "user_id", "event_id", "timestamp")
+    return decoded.withColumns(columns).withColumn("reject_reason", reason).drop("_p")
 
 
 def decode_live_clicks(messages: DataFrame, require_time: bool = False) -> DataFrame:
     """Live click copies: adds ``raw``, ``ad_id``, ``user_id``, ``ts`` and ``reject_reason``. Only ``ad_id`` is required unless
     ``require_time`` also asks for a parseable ``ts``."""
-    text = payload_text()
-    out = messages.withColumn("raw", text).withColumn("_p", _parsed(text, "ad_id", "user_id", "ts"))
-    ts = parse_rfc3339(F.col("_p.ts"))
-    reason = F.when(F.col("_p").isNull(), F.lit(BAD_JSON)).when(F.col("_p.ad_id").isNull(), F.lit(MISSING_FIELD))
+    columns = {"ad_id": F.col("_p.ad_id.text"), "user_id": F.col("_p.user_id.text"), "ts": parse_rfc3339("_p.ts.text")}
+    reason = F.when(F.col("_p").isNull(), F.lit(BAD_JSON)).when(F.col("ad_id").isNull(), F.lit(MISSING_FIELD))
     if require_time:
-        reason = reason.when(F.col("_p.ts").isNull(), F.lit(MISSING_FIELD)).when(ts.isNull(), F.lit(BAD_TIMESTAMP))
-    return (
-        out.withColumn("ad_id", F.col("_p.ad_id"))
-        .withColumn("user_id", F.col("_p.user_id"))
-        .withColumn("ts", ts)
-        .withColumn("reject_reason", reason)
-        .drop("_p")
-    )
+        reason = reason.when(~F.col("_p.ts.given"), F.lit(MISSING_FIELD)).when(F.col("ts").isNull(), F.lit(BAD_TIMESTAMP))
+    decoded = _with_fields(messages, "ad_id", "user_id", "ts")
+    return decoded.withColumns(columns).withColumn("reject_reason", reason).drop("_p")
+
+
+def decode_click_history(messages: DataFrame) -> DataFrame:
+    """Live click copies as rows of the click history: adds ``raw``,
+    ``click_id``, ``ad_id``, ``user_id``, ``click_timestamp`` and ``reject_reason``.
+
+    An absent or null field is null. ``bad_field`` marks messages with a
+    non-null field of another type, or a time that does not parse."""
+    fields = ("click_id", "ad_id", "user_id", "ts")
+    decoded = _with_fields(messages, *fields)
+    # A 64-bit integer is text of digits only once it is read as a long.
+    number = F.get_json_object("raw", "$.click_id")
+    columns = {
+        "click_id": F.when(number.rlike("^-?[0-9]+$"), number.try_cast("long")), "ad_id": F.col("_p.ad_id.text"),
+        "user_id": F.col("_p.user_id.text"), "click_timestamp": parse_rfc3339("_p.ts.text"),
+    }
+    lost = [F.col(f"_p.{f}.given") & F.col(c).isNull() for f, c in zip(fields, columns)]
+    quoted = F.col("_p.click_id.text").isNotNull()
+    reason = F.when(F.col("_p").isNull(), F.lit(BAD_JSON)).when(lost[0] | lost[1] | lost[2] | lost[3] | quoted, F.lit(BAD_FIELD))
+    return decoded.withColumns(columns).withColumn("reject_reason", reason).drop("_p")
 
 
 def valid(decoded: DataFrame) -> DataFrame:

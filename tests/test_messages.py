@@ -48,6 +48,25 @@ def test_only_one_complete_object_with_text_fields_is_valid(spark):
     assert [r.reject_reason for r in decoded] == ["bad_json"] * 4 + ["missing_field"] * 2 + [None] + ["bad_json"] * 2
 
 
+def test_broken_payloads_that_begin_well(spark):
+    # Made-up payloads: text after the object that closes an array, a number for a time, a field named twice.
+    good = '{"adsId": "ad1", "createdAt": "2025-03-04T01:02:03Z"}'
+    values = [good + "] trailing", good + '][{"x": 1}]', good + ",1", good + ", 1]", '{"adsId": "a", "createdAt": 1772409600}',
+              '{"adsId": "a", "createdAt": {"at": 1}}', good[:-1] + ', "adsId": "ad2"}', good[:-1] + ', "more": [1, {"x": null}]}']
+    decoded = msg.decode_click_beacons(R.messages(spark, "clicks", values)).orderBy("offset").collect()
+    assert [r.reject_reason for r in decoded] == ["bad_json"] * 4 + ["bad_timestamp"] * 2 + ["bad_json", None]
+
+
+def test_click_history_fields(spark):
+    # Made-up live clicks: full, with nulls, then one wrong field each.
+    good = {"click_id": 2**62, "ad_id": " A", "user_id": "u", "ts": "2025-03-04T01:02:03.000004+01:00"}
+    values = [good, {"ad_id": None}, {}, good | {"click_id": "7"}, good | {"click_id": 1.5}, good | {"click_id": 2**70}, good | {"user_id": 7},
+              good | {"ts": "2025-03-04"}, good | {"ts": 5}]
+    decoded = msg.decode_click_history(R.messages(spark, "ad-clicks", [json.dumps(v) for v in values] + ["{"])).orderBy("offset").collect()
+    assert [r.reject_reason for r in decoded] == [None] * 3 + ["bad_field"] * 6 + ["bad_json"]
+    assert tuple(decoded[0][c] for c in ("click_id", "ad_id", "user_id", "click_timestamp")) == (2**62, " A", "u", dt.datetime(2025, 3, 4, 0, 2, 3, 4))
+
+
 def test_live_clicks_need_only_the_ad(spark):
     # Made-up ids that do not fit a 64-bit number.
     values = [f'{{"click_id": {x}, "ad_id": "ad1"}}' for x in ('"x"', "1.5", "99999999999999999999999", "null", "[1]")]
