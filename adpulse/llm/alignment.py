@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.llm.store import stored
-from adpulse.llm.tokens import KEPT, Recent, byte_letters, coder, gather, grouped, split_words, vocabulary_file
+from adpulse.llm.tokens import Recent, byte_letters, coder, gather, grouped, split_words, vocabulary_file
 
 PIECES = "piece_bpe_32k.model"
 _COUNTS = "n_a long, n_b long, n_groups long, groups_sha256 string, links binary"
+#: Words of those met last that a worker keeps aligned, and new ones aligned at a time: about 60 MB.
+_KEPT, _AT_ONCE = 150_000, 20_000
+#: Texts are aligned in groups of about so many bytes.
+_GROUP_CHARS = 4_000_000
 #: Distinct irregular links that a task holds before it adds them up.
 _HELD = 4_000_000
 
@@ -49,7 +53,7 @@ class TokenAligner:
         self.same = np.array([usual.get(x, -1) for x in self._a_bytes], dtype="i8")
         self.a_size, self.b_size = len(self._a_bytes), len(self._b_bytes)
         self.link_type = np.dtype("<u4" if self.a_size * (self.b_size + 1) < 2**32 else "<u8")
-        self._words = Recent(KEPT)
+        self._words = Recent(_KEPT)
 
     def b_ids(self, links: np.ndarray) -> np.ndarray:
         """The B id of each link."""
@@ -65,7 +69,7 @@ class TokenAligner:
         counts = pc.list_value_length(split).to_numpy().astype("i8")
         ends = counts.cumsum()
         first = ends - counts
-        n_a, n_b, links, groups = zip(*self._words.values(words.dictionary.to_pylist(), self._learn))
+        n_a, n_b, links, groups = zip(*self._words.values(words.dictionary.to_pylist(), self._in_parts))
         usable = pc.greater(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
         usable &= np.minimum.reduceat(np.array(n_a)[at], first) > 0
         sizes = np.fromiter(map(len, links), dtype="i8", count=len(links)) // self.link_type.itemsize
@@ -80,11 +84,12 @@ class TokenAligner:
             pa.array([flat[i:j].tobytes() if ok else b"" for ok, _, _, i, j in rows], pa.binary()),
         ], ["n_a", "n_b", "n_groups", "groups_sha256", "links"])
 
+    def _in_parts(self, words: list[str]) -> list[tuple[int, int, bytes, bytes]]:
+        return [found for i in range(0, len(words), _AT_ONCE) for found in self._learn(words[i : i + _AT_ONCE])]
+
     def _learn(self, words: list[str]) -> list[tuple[int, int, bytes, bytes]]:
         """Numbers of A and B tokens, links and written groups of each word; no tokens if bytes are lost."""
-        if not words:
-            return []
-        a_ids = [np.frombuffer(x, dtype="<u4").tolist() for x in self._a.words(words)]
+        a_ids = [np.frombuffer(x, dtype="<u4").tolist() for x in self._a.new_words(words)]
         b_ids = self._b.encode(words, num_threads=1)
         if "" in words:
             # A lone space; an empty text would have no tokens.
@@ -159,7 +164,7 @@ def align_tokens(docs: DataFrame, a_path: str | None = None, b_path: str | None
 
         left, align = pa.array([], pa.int64()), aligner(*files).align
         gc.disable()  # As in TokenCoder: nothing here forms cycles.
-        for group in grouped(texts()):
+        for group in grouped(texts(), _GROUP_CHARS):
             left = pa.concat_arrays([left, *ids])
             ids.clear()
             found = align(group)

@@ -68,8 +68,8 @@ class Recent:
         return found
 
 
-def grouped(texts: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    """Text columns joined or cut into groups of about ``GROUP_CHARS`` bytes, null texts as empty ones."""
+def grouped(texts: Iterable[pa.Array], chars: int = GROUP_CHARS) -> Iterator[pa.Array]:
+    """Text columns joined or cut into groups of about ``chars`` bytes, null texts as empty ones."""
     held, size = [], 0
     for column in texts:
         column = pc.fill_null(column.cast(pa.large_string()), "")
@@ -77,11 +77,11 @@ def grouped(texts: Iterable[pa.Array]) -> Iterator[pa.Array]:
         start = 0
         while start < len(column):
             before = int(sizes[start - 1]) if start else 0
-            end = min(int(np.searchsorted(sizes, before + GROUP_CHARS - size)) + 1, len(column))
+            end = min(int(np.searchsorted(sizes, before + chars - size)) + 1, len(column))
             held.append(column.slice(start, end - start))
             size += int(sizes[end - 1]) - before
             start = end
-            if size >= GROUP_CHARS:
+            if size >= chars:
                 yield pa.concat_arrays(held)
                 held, size = [], 0
     if held:
@@ -161,10 +161,6 @@ class TokenCoder:
         """The token of each id, spelled in ``byte_letters``."""
         return {i: token for token, i in self._tokenizer.get_vocab().items()}
 
-    def words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word with a space before it, as little-endian unsigned 32-bit integers."""
-        return self._words.values(words, self._learn)
-
     def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.array([i for ids in found for i in ids], dtype="<u4"), np.array([len(ids) for ids in found], dtype="i8")
@@ -178,12 +174,13 @@ class TokenCoder:
         first = counts.cumsum() - counts
         firsts = pc.take(split.flatten(), pa.array(first)).to_pylist()
         at[first] = len(words.dictionary) + np.arange(len(first))
-        coded = self.words(words.dictionary.to_pylist()) + self._ids(firsts)
+        coded = self._words.values(words.dictionary.to_pylist(), self.new_words) + self._ids(firsts)
         lengths = np.fromiter(map(len, coded), dtype="i8", count=len(coded)) // 4
         ids = gather(np.frombuffer(b"".join(coded), dtype="<u4"), (lengths.cumsum() - lengths)[at], lengths[at])
         return ids, np.add.reduceat(lengths[at], first) if len(first) else first
 
-    def _learn(self, words: list[str]) -> list[bytes]:
+    def new_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with a space before it, as little-endian unsigned 32-bit integers."""
         return self._ids([" " + w for w in words])
 
     def _ids(self, texts: list[str]) -> list[bytes]:
