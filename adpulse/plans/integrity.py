@@ -150,7 +150,7 @@ FROM click_log WHERE impression_id IS NULL
 """
 
 
-def _hmac_sql(text_expr: str, key: str = SIGNING_KEY) -> str:
+def hmac_sql(text_expr: str, key: str = SIGNING_KEY) -> str:
     """HMAC-SHA256 of a text expression, written in SQL with the key's inner
     and outer pads as hex literals."""
     raw = key.encode("utf-8").ljust(64, b"\0")
@@ -160,18 +160,18 @@ def _hmac_sql(text_expr: str, key: str = SIGNING_KEY) -> str:
 
 
 IMPRESSION_SIGNING_SQL = f"""
-SELECT DISTINCT impression_id, {_hmac_sql("impression_id")} AS signature
+SELECT DISTINCT impression_id, {hmac_sql("impression_id")} AS signature
 FROM impression_log WHERE impression_id IS NOT NULL
 """
 
 CLICK_SIGNATURE_CHECK_SQL = f"""
-SELECT click_id, impression_id, signature, COALESCE(signature = {_hmac_sql("impression_id")}, false) AS valid
+SELECT click_id, impression_id, signature, COALESCE(signature = {hmac_sql("impression_id")}, false) AS valid
 FROM click_log
 """
 
 TRUST_CTE = "WITH " + _SERVED_CTE.strip() + f""",
 checked AS (
-  SELECT c.*, COALESCE(c.signature = {_hmac_sql("c.impression_id")}, false) AS signed,
+  SELECT c.*, COALESCE(c.signature = {hmac_sql("c.impression_id")}, false) AS signed,
          COALESCE(c.click_timestamp >= s.served_at AND c.click_timestamp <= s.served_at + INTERVAL 10 MINUTE, false)
            AS matched
   FROM click_log c LEFT JOIN served s ON c.impression_id = s.impression_id

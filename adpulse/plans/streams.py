@@ -88,9 +88,11 @@ def count_salted_arrivals(spark: SparkSession, broker: Broker, output: str, chec
     Arrival time is the message column ``clock`` (the broker's time by
     default); with ``clock=None`` it is the processing time of the batch.
     ``starting_offsets`` only matters on the first start; a restart goes on
-    where the checkpoint ends."""
+    where the checkpoint ends. ``latest`` leaves out all that was in the topic
+    at the first start; for message files that point is kept beside the checkpoint."""
     arrived = F.col(clock) if clock else F.current_timestamp()
-    values = stream_topic(spark, broker, "clicks-salted", starting_offsets).select(
+    start = f"{checkpoint.rstrip('/')}-start"
+    values = stream_topic(spark, broker, "clicks-salted", starting_offsets, position=start).select(
         unsalted_key(msg.payload_text()).alias("ad_id"), arrived.alias("arrived_at")
     )
     counts = window_counts(values, size=size, ts="arrived_at")
@@ -136,17 +138,24 @@ def sketch_range_reach_lookup(spark: SparkSession, folder: str, ad_id: str = "ad
 def count_live_clicks(spark: SparkSession, broker: Broker, output: str, checkpoint: str,
                       trigger: dict | None = None, starting_offsets: str = "earliest",
                       compact_every: int | None = None) -> KeyedUpdates:
-    """Running click total per ad from the live click topic, upserted per
-    micro-batch and compacted after every ``compact_every`` of them;
+    """Running click total per ad from the live click topic, with the time of
+    the latest message counted, upserted per micro-batch and compacted after every ``compact_every`` of them;
     unreadable messages are quarantined."""
     decoded = msg.decode_live_clicks(stream_topic(spark, broker, "ad-clicks", starting_offsets))
     rejects = jobs.start_quarantine(decoded, f"{output}/rejects", f"{checkpoint}/rejects", trigger)
-    totals = msg.valid(decoded).groupBy("ad_id").agg(F.count(F.lit(1)).alias("click_count"))
+    totals = msg.valid(decoded).groupBy("ad_id").agg(
+        F.count(F.lit(1)).alias("click_count"), F.max("timestamp").alias("last_update")
+    )
     sink = KeyedUpdates(f"{output}/totals", ["ad_id"], compact_every=compact_every)
     run_together([rejects, sink.start(totals, f"{checkpoint}/totals", "update", trigger)])
     return sink
 
 
+def live_totals(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
+    """What ``count_live_clicks`` has stored: per ad its click total and latest message."""
+    return KeyedUpdates(f"{output}/totals", ["ad_id"], f"{checkpoint}/totals").latest(spark, jobs.LIVE_TOTALS)
+
+
 def live_click_counter_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Latest running total per ad after draining the live click topic."""
     run = run_folder(spark, "live_click_counter")

@@ -6,8 +6,8 @@ failure. Readers take, per key, the row of the highest batch: the latest
 total. ``KeyedUpdates.compact`` folds them into a table that readers start
 from while the stream goes on; ``compact`` writes such a table elsewhere.
 
-``CompleteTable`` replaces one folder with the whole result table after each
-micro-batch, for complete-mode queries.
+``CompleteTable`` publishes the whole result table after each micro-batch, for
+complete-mode queries.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.sources.files import read_stored
+from adpulse.sources.markers import highest_number, last_committed_batch, write_marker
+from adpulse.sources.versions import VersionedTable
 
 BATCH_COLUMN = "batch_id"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -84,25 +86,12 @@ class KeyedUpdates:
         return start_stream(writer, stream.sparkSession)
 
     def last_committed(self, spark: SparkSession) -> int:
-        """Highest batch id that the stream has committed, -1 before the first.
-
-        Batches commit in order, and Spark deletes the entries of old ones, so
-        only the highest entry of the checkpoint's commit log counts."""
-        try:
-            log = spark.read.format("binaryFile").load(f"{self.checkpoint.rstrip('/')}/commits").select("path")
-        except AnalysisException as exc:
-            if exc.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return -1
-        batch = F.regexp_extract("path", "/commits/([0-9]+)$", 1)
-        found = log.where(batch != "").agg(F.max(batch.cast("long"))).first()[0]
-        return -1 if found is None else found
+        """Highest batch id that the stream has committed, -1 before the first."""
+        return last_committed_batch(spark, self.checkpoint)
 
     def last_compacted(self, spark: SparkSession) -> int:
         """Last batch in the newest complete compacted table, -1 without one."""
-        markers = read_stored(spark, f"{self.path}-compactions", T.StructType([T.StructField(BATCH_COLUMN, T.LongType())]))
-        found = markers.agg(F.max(BATCH_COLUMN)).first()[0]
-        return -1 if found is None else found
+        return highest_number(spark, f"{self.path}-compactions", f"/{BATCH_COLUMN}=([0-9]+)/part-")
 
     def compact(self, spark: SparkSession, schema: T.StructType) -> None:
         """Fold all committed updates into one table that readers start from.
@@ -114,21 +103,25 @@ class KeyedUpdates:
         if last <= self.last_compacted(spark):
             return
         self.latest(spark, schema).write.mode("overwrite").parquet(f"{self.path}-compacted/{BATCH_COLUMN}={last}")
-        spark.range(1).select(F.lit(last).cast("long").alias(BATCH_COLUMN)).write.mode("append").parquet(f"{self.path}-compactions")
+        write_marker(spark, f"{self.path}-compactions/{BATCH_COLUMN}={last}")
 
     def read_log(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """Every stored row with its ``batch_id``. When the checkpoint is
-        known: the newest compacted table and the committed batches after it."""
+        known: the newest compacted table and the committed batches after it,
+        and no other folder is even listed."""
         full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-        rows = read_stored(spark, self.path, full)
         if self.checkpoint is None:
-            return rows
-        start = self.last_compacted(spark)
-        later = rows.where((F.col(BATCH_COLUMN) > start) & (F.col(BATCH_COLUMN) <= self.last_committed(spark))).select(*full.names)
-        if start < 0:
-            return later
-        folded = read_stored(spark, f"{self.path}-compacted", full).where(F.col(BATCH_COLUMN) == start)
-        return folded.select(*full.names).unionByName(later)
+            return read_stored(spark, self.path, full)
+        start, last = self.last_compacted(spark), self.last_committed(spark)
+        folders = {i: f"{self.path}/{BATCH_COLUMN}={i}" for i in range(start + 1, last + 1)}
+        if start >= 0:
+            folders[start] = f"{self.path}-compacted/{BATCH_COLUMN}={start}"
+        rows = spark.createDataFrame([], full)
+        if folders:
+            # The folder's own name tells the batch; the two tables have no common base.
+            batch = F.regexp_extract(F.col("_metadata.file_path"), f"/{BATCH_COLUMN}=([0-9]+)/[^/]*$", 1).cast("long")
+            rows = spark.read.schema(schema).parquet(*folders.values()).select(*schema.names, batch.alias(BATCH_COLUMN))
+        return rows
 
     def latest(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The latest row per key."""
@@ -160,7 +153,8 @@ def compact(spark: SparkSession, log_path: str, target: str, keys: Sequence[str]
 
 
 class CompleteTable:
-    """Complete-mode sink: the whole result replaces one folder per batch."""
+    """Complete-mode sink: each micro-batch publishes the whole result as a new
+    version, so readers always find one whole table."""
 
     def __init__(self, path: str, order_by: Sequence | None = None):
         self.path = path.rstrip("/")
@@ -168,7 +162,7 @@ class CompleteTable:
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         out = batch.orderBy(*self.order_by) if self.order_by else batch
-        out.write.mode("overwrite").parquet(self.path)
+        VersionedTable(batch.sparkSession, self.path, batch.schema).publish(out)
 
     def start(self, stream: DataFrame, checkpoint: str, trigger: dict | None = None,
               name: str | None = None) -> StreamingQuery:
@@ -182,7 +176,7 @@ class CompleteTable:
         return start_stream(writer.trigger(**(trigger or {"availableNow": True})), stream.sparkSession)
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        return read_stored(spark, self.path, schema)
+        return VersionedTable(spark, self.path, schema).read()
 
 
 def write_complete(stream: DataFrame, sink: str = "console", trigger: dict | None = None, path: str | None = None,
@@ -191,8 +185,8 @@ def write_complete(stream: DataFrame, sink: str = "console", trigger: dict | Non
     """Emit the whole result table after every micro-batch.
 
     ``sink`` is 'console' (for people watching), 'memory' (queried as the
-    table ``name``) or 'parquet' (``path`` replaced each batch; needs a
-    checkpoint). ``trigger`` defaults to every minute."""
+    table ``name``) or 'parquet' (a new version of the table at ``path`` each
+    batch, read by ``CompleteTable.read``; needs a checkpoint). ``trigger`` defaults to every minute."""
     trigger = trigger or {"processingTime": "1 minute"}
     if sink == "parquet":
         if not (path and checkpoint):

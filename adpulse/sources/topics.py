@@ -13,9 +13,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adpulse.sources.files import stream_path
 from adpulse.sources.tables import TOPIC_MESSAGES
+from adpulse.sources.versions import VersionedTable
 
 MESSAGE_COLUMNS = [f.name for f in TOPIC_MESSAGES.fields]
 
@@ -64,17 +66,49 @@ def read_topic(spark: SparkSession, broker: Broker, topic: str, starting_offsets
     )
 
 
+POSITION = T.StructType([
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
+])
+
+
+def stored_position(spark: SparkSession, broker: Broker, topic: str, path: str) -> DataFrame:
+    """The end of each partition of ``topic`` when ``path`` was first asked for:
+    at most one row per partition. Stored there, so it never moves."""
+    table = VersionedTable(spark, path, POSITION)
+    if table.current() < 0:
+        ends = read_topic(spark, broker, topic).groupBy("partition").agg(F.max("offset").alias("offset"), F.max("timestamp").alias("timestamp"))
+        table.publish(ends)
+    return table.read()
+
+
+def after_position(messages: DataFrame, position: DataFrame) -> DataFrame:
+    """The messages beyond a stored position. Where no broker gave offsets,
+    the message time decides; all messages of a new partition count."""
+    ends = position.select(F.col("partition").alias("_partition"), F.struct("offset", "timestamp").alias("_end"))
+    placed = messages.join(ends, messages["partition"].eqNullSafe(ends["_partition"]), "left")
+    later = F.coalesce(F.col("offset") > F.col("_end.offset"), F.col("timestamp") > F.col("_end.timestamp"), F.lit(True))
+    return placed.where(later).select(*messages.columns)
+
+
 def stream_topic(
     spark: SparkSession,
     broker: Broker,
     topic: str,
     starting_offsets: str = "earliest",
     max_files_per_trigger: int | None = None,
+    position: str | None = None,
 ) -> DataFrame:
-    """Subscribe to ``topic`` as a stream of messages. Only a Kafka broker
-    can start from its latest offsets."""
-    if broker.files and starting_offsets != "earliest":
-        raise ValueError("message files are always read from the earliest message")
+    """Subscribe to ``topic`` as a stream of messages.
+
+    To start message files from ``latest``, name a path for the starting
+    ``position``: it is stored there on the first start and read on every later
+    one. Keep it as long as the stream's checkpoint."""
+    if broker.files and starting_offsets not in ("earliest", "latest"):
+        raise ValueError("message files are read from 'earliest' or 'latest'")
+    if broker.files and starting_offsets == "latest":
+        if position is None:
+            raise ValueError("to start message files from 'latest', name a path for the starting position")
+        return after_position(stream_topic(spark, broker, topic, "earliest", max_files_per_trigger), stored_position(spark, broker, topic, position))
     cap = max_files_per_trigger or broker.max_per_trigger
     if broker.files:
         reader = spark.readStream.schema(TOPIC_MESSAGES)

@@ -34,6 +34,7 @@ AD_COUNT_SCHEMA = T.StructType([
     T.StructField("ad_id", T.StringType()),
     T.StructField("click_count", T.LongType()),
 ])
+LIVE_TOTALS = T.StructType([*AD_COUNT_SCHEMA.fields, T.StructField("last_update", T.TimestampType())])
 REJECT_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("partition", T.IntegerType()),
