@@ -14,10 +14,17 @@ import argparse
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from adpulse.plans import files, serving, streams
+from adpulse.operators import reach
+from adpulse.plans import dashboard, files, live, serving, streams
 from adpulse.session import apply_scale_defaults
+from adpulse.sources.files import stream_path
+from adpulse.sources.sinks import run_to_end
+from adpulse.sources.tables import CLICK_LOG, IMPRESSION_LOG
 from adpulse.sources.topics import Broker
+from adpulse.streaming.gate import ClickGate
+from adpulse.streaming.jobs import SketchLog
 
 
 def _broker(args) -> Broker:
@@ -37,7 +44,7 @@ def _topic_args(p: argparse.ArgumentParser) -> None:
     p.add_argument("--max-per-trigger", type=int,
                    help="cap on offsets (Kafka) or files (message files) read per micro-batch")
     p.add_argument("--starting-offsets", default="earliest",
-                   help="where a first start begins: earliest, or latest (Kafka only)")
+                   help="where a first start begins: earliest, or latest (for message files: salted-arrivals only)")
     p.add_argument("--output", required=True)
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--once", action="store_true", help="process what is available, then stop")
@@ -86,11 +93,47 @@ def parser() -> argparse.ArgumentParser:
     for name, text in (("click-topic-counts", "minute counts of the browser click topic"),
                        ("impression-sketches", "minute reach sketches from the impression topic"),
                        ("live-counter", "running click totals from the live click topic"),
-                       ("salted-arrivals", "arrival counts of the salted click topic")):
+                       ("salted-arrivals", "arrival counts of the salted click topic"),
+                       ("archive-clicks", "append the live click topic to the click history, each click once")):
         p = jobs.add_parser(name, help=text)
         _topic_args(p)
         if name == "live-counter":
             p.add_argument("--compact-every", type=int, default=100, help="micro-batches between compactions")
+
+    p = jobs.add_parser("click-gate", help="admit or refuse the clicks of a growing log, by a growing log of impressions")
+    p.add_argument("--clicks", required=True)
+    p.add_argument("--impressions", required=True)
+    p.add_argument("--key-file", required=True, help="file that holds the key of impression signatures")
+    p.add_argument("--output", required=True)
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--once", action="store_true")
+    p.add_argument("--every", default="1 minute")
+
+    p = jobs.add_parser("dashboard-tables", help="publish the tables that the dashboard is answered from")
+    p.add_argument("--clicks", required=True)
+    p.add_argument("--impressions", required=True)
+    p.add_argument("--messages", required=True)
+    p.add_argument("--output", required=True)
+    p.add_argument("--cutoff", required=True)
+
+    p = jobs.add_parser("dashboard", help="an advertiser's totals, clicks and reach, from stored tables only")
+    p.add_argument("--catalog", required=True)
+    p.add_argument("--tables", required=True, help="output of dashboard-tables")
+    p.add_argument("--ad", required=True, help="any ad of the advertiser")
+    p.add_argument("--start", required=True)
+    p.add_argument("--end", required=True)
+    p.add_argument("--cutoff", required=True)
+
+    p = jobs.add_parser("live-total", help="one ad's running click total, from what live-counter stored")
+    p.add_argument("--output", required=True, help="output of live-counter")
+    p.add_argument("--checkpoint", required=True, help="checkpoint of live-counter")
+    p.add_argument("--ad", required=True)
+
+    p = jobs.add_parser("range-reach", help="one ad's reach over a range, from what impression-sketches stored")
+    p.add_argument("--output", required=True, help="output of impression-sketches")
+    p.add_argument("--ad", required=True)
+    p.add_argument("--start", required=True)
+    p.add_argument("--end", required=True)
     return top
 
 
@@ -124,6 +167,22 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "salted-arrivals":
         streams.count_salted_arrivals(spark, _broker(args), args.output, args.checkpoint, trigger=_trigger(args),
                                       starting_offsets=args.starting_offsets)
+    elif args.job == "archive-clicks":
+        live.archive_clicks(spark, _broker(args), args.output, args.checkpoint, _trigger(args), args.starting_offsets)
+    elif args.job == "click-gate":
+        key = spark.read.text(args.key_file, wholetext=True).first()[0].strip()
+        clicks, impressions = (spark.readStream.schema(schema).parquet(stream_path(path))
+                               for schema, path in ((CLICK_LOG, args.clicks), (IMPRESSION_LOG, args.impressions)))
+        run_to_end(ClickGate(spark, args.output, args.checkpoint, key).start(clicks, impressions, _trigger(args)))
+    elif args.job == "dashboard-tables":
+        dashboard.publish_tables(spark, args.clicks, args.impressions, Broker(files=args.messages), args.output, args.cutoff)
+    elif args.job == "dashboard":
+        dashboard.answer_dashboard(spark, args.catalog, args.tables, args.ad, args.start, args.end, args.cutoff).show(1000, truncate=False)
+    elif args.job == "live-total":
+        streams.live_totals(spark, args.output, args.checkpoint).where(F.col("ad_id") == args.ad).show(truncate=False)
+    elif args.job == "range-reach":
+        sketches = SketchLog(f"{args.output}/sketches").stored(spark)
+        reach.range_reach(sketches, args.start, args.end, ad_id=args.ad).show(truncate=False)
     return 0
 
 

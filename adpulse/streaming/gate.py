@@ -74,13 +74,10 @@ class ClickGate:
         newest = candidates.agg(F.max("click_timestamp").alias("clicked"), F.collect_set(utc_date("click_timestamp")).alias("days")).first()
         clock = served.agg(F.lit(newest["clicked"]).cast("timestamp").alias("clicked"), F.max("served_at").alias("served"))
         self._write(clock, "clock", batch_id)
-        seen = self._read("clock", _CLOCK).where(F.col(BATCH_COLUMN) <= batch_id).agg(F.max("clicked"), F.max("served")).first()
-        # Until both streams have begun, nothing is too old.
-        too_old = F.lit(False)
-        if None not in seen:
-            too_old = F.coalesce(_micros_later(F.col("click_timestamp"), self._lateness) < F.lit(min(seen)), F.lit(True))
-        else:
-            too_old = F.col("click_timestamp").isNull()
+        seen = tuple(self._read("clock", _CLOCK).where(F.col(BATCH_COLUMN) <= batch_id).agg(F.max("clicked"), F.max("served")).first())
+        too_old = F.col("click_timestamp").isNull()
+        if None not in seen:  # Until both streams have begun, nothing comes too late.
+            too_old = too_old | (_micros_later(F.col("click_timestamp"), self._lateness) < F.lit(min(seen)))
 
         days = [day for d in newest["days"] for day in (F.date_sub(F.lit(d), 1 + self._ttl // interval_micros("24 hours")), F.lit(d))]
         near = F.lit(False) if not days else F.col(_DAY).between(F.least(*days), F.greatest(*days))

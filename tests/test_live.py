@@ -11,11 +11,14 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from adpulse.operators import integrity
-from adpulse.plans import live
+from adpulse.plans import live, streams
 from adpulse.sources import tables
 from adpulse.sources.sinks import run_to_end
 from adpulse.sources.topics import Broker
+from adpulse.sources.versions import VersionedTable
 from adpulse.streaming.gate import ClickGate
+from adpulse.streaming.jobs import AD_COUNT_SCHEMA, WINDOW_COUNT_SCHEMA
+from adpulse.streaming.spreading import HotAdSpreader
 from tests import rows as R
 from tests.support import assert_same_rows
 
@@ -99,3 +102,51 @@ def test_archive_logs_each_click_once(spark, scratch):
     # Reading the whole topic again, with a new checkpoint, adds no row.
     again = live.archive_clicks(spark, broker, f"{scratch}/history", f"{scratch}/second")
     assert again.clicks().count() == 6
+
+
+def test_readers_find_one_whole_version(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/table", AD_COUNT_SCHEMA)
+    assert table.read().count() == 0
+
+    def rows(n):
+        return spark.createDataFrame([(f"ad{i}", n) for i in range(n)], AD_COUNT_SCHEMA)
+
+    for n in range(1, 7):
+        before = table.read().collect()
+        assert table.stage(rows(99)) == n - 1  # A refresh that broke off before its marker.
+        assert table.read().collect() == before
+        reader = table.read()
+        table.publish(rows(n))
+        assert {r["click_count"] for r in table.read().collect()} == {n} and table.read().count() == n
+        assert reader.count() == table.read(back=1).count() == n - 1
+
+
+def test_latest_leaves_out_old_messages_across_restarts(spark, scratch):
+    broker = Broker(files=f"{scratch}/topic")
+    for values, total in ((["ad1", "ad1:3"], 0), (["ad1:1", "ad2"], 2), ([], 2), (["ad1"], 3)):
+        # Offsets go on where the part before ended, as a broker would give them.
+        offset = spark.read.parquet(broker.files).count() if total else 0
+        R.messages(spark, "clicks-salted", values).withColumn("offset", F.col("offset") + offset).write.mode("append").parquet(broker.files)
+        board = streams.count_salted_arrivals(spark, broker, f"{scratch}/out", f"{scratch}/cp", trigger={"availableNow": True}, starting_offsets="latest")
+        assert (board.read(spark, WINDOW_COUNT_SCHEMA).agg(F.sum("click_count")).first()[0] or 0) == total
+
+
+def test_hot_ads_are_learned_and_cool_down(spark, scratch):
+    # Made-up clicks: "hot" holds most of days 1 to 3, then nothing; "none" has no click id.
+    def day(d, hot, cold):
+        ads = ["hot"] * hot + [f"cold{i}" for i in range(cold)]
+        return [{"click_id": 1000 * d + i, "ad_id": ad, "received_at": R.at(f"2025-03-{d:02} 10:00:00")} for i, ad in enumerate(ads)]
+
+    days = {d: day(d, 60 if d <= 3 else 2, 40) for d in (1, 2, 3, 4, 10, 11, 12)}
+    spreader = HotAdSpreader(spark, f"{scratch}/spread")
+    for batch_id, rows in enumerate([days[1], days[2] + days[3], days[4], days[10], days[11] + days[12]]):
+        spreader.spread(R.clicks(spark, rows), batch_id)
+        spreader.spread(R.clicks(spark, rows), batch_id)  # A replay changes nothing.
+    keys = {}
+    for r in spreader.clicks().collect():
+        keys.setdefault((r["ad_id"], r["received_at"].day), []).append(r["partition_key"])
+    assert sum(map(len, keys.values())) == sum(map(len, days.values()))
+    salted = {d for d in days if keys["hot", d][0] != "hot"}
+    # On day 11 the week before holds days 4 and 10: 4 of 84 clicks are under the limit.
+    assert salted == {2, 3, 4, 10}
+    assert len(set(keys["hot", 2])) == 10 and set(keys["cold1", 2]) == {"cold1"}

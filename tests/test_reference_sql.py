@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from adpulse.plans import audience, billing, breakdowns, counting, files, integrity, messages, reach, serving, skew
+from adpulse.plans import audience, billing, breakdowns, counting, dashboard, files, integrity, messages, reach, serving, skew
 from tests.conftest import data_root
 from tests.support import assert_same_rows
 
@@ -56,6 +56,7 @@ CASES = [
     (audience.device_conversion_paths, audience.DEVICE_CONVERSION_PATHS_SQL),
     (billing.click_billing, billing.CLICK_BILLING_SQL),
     (billing.budget_pacing, billing.BUDGET_PACING_SQL),
+    (dashboard.advertiser_dashboard, dashboard.ADVERTISER_DASHBOARD_SQL),
 ]
 
 
