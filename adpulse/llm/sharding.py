@@ -5,22 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_CELL_BITS = 14
+_LEAST_BITS = 14
 
 
-def _ring(df: DataFrame, shards: int, nodes: int) -> list[int]:
-    """The shard that owns each cell of the ring: that of the next virtual node clockwise.
+def _cell_bits(shards: int, nodes: int) -> int:
+    """The ring has at least four cells per virtual node, however many rows there are."""
+    return max(_LEAST_BITS, (shards * nodes).bit_length() + 2)
 
-    The ring has 2**14 cells however many rows there are.
-    """
-    spark = df.sparkSession
-    place = F.shiftrightunsigned(F.xxhash64(F.lit("node"), "shard", "node"), 64 - _CELL_BITS)
+
+def _ring(df: DataFrame, shards: int, nodes: int) -> list[int]:
+    """The shard that owns each cell of the ring: that of the next virtual node clockwise."""
+    spark, bits = df.sparkSession, _cell_bits(shards, nodes)
+    place = F.shiftrightunsigned(F.xxhash64(F.lit("node"), "shard", "node"), 64 - bits)
     placed = spark.range(shards * nodes).select(
         (F.col("id") % shards).cast("int").alias("shard"), F.floor(F.col("id") / shards).cast("int").alias("node")
     )
     at = {r["cell"]: r["shard"] for r in placed.groupBy(place.alias("cell")).agg(F.min("shard").alias("shard")).collect()}
-    owners, owner = [0] * (1 << _CELL_BITS), at[min(at)]
-    for cell in reversed(range(1 << _CELL_BITS)):
+    # Where other nodes took all cells of a shard, it gets the next free one, so every shard can be filled.
+    cell = 0
+    for shard in sorted(set(range(shards)) - set(at.values())):
+        while cell in at:
+            cell += 1
+        at[cell] = shard
+    owners, owner = [0] * (1 << bits), at[min(at)]
+    for cell in reversed(range(1 << bits)):
         owner = owners[cell] = at.get(cell, owner)
     return owners
 
@@ -50,10 +58,22 @@ def _spans(owners: list[int], counts: dict[int, int], shards: int) -> list[tuple
     for cell, n in sorted(counts.items()):
         if (first := put(cell, 0, n, owners[cell])) < n:
             waiting.append((cell, first, n))
+    ahead = [*range(1, len(owners)), 0]
+
+    def with_room(at: int) -> int:
+        """The first cell from ``at`` on whose shard has room; full ones are skipped for good."""
+        full = []
+        while filled[owners[at]] == room[owners[at]]:
+            full.append(at)
+            at = ahead[at]
+        for cell in full:
+            ahead[cell] = at
+        return at
+
     for cell, first, n in waiting:
         at = cell
         while first < n:
-            at = (at + 1) % len(owners)
+            at = with_room(at)
             first = put(cell, first, n, owners[at])
     return spans
 
@@ -71,7 +91,7 @@ def assign_shards(rows: DataFrame, key: str, shards: int, nodes: int = 64) -> Da
     """
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns])
     place = F.when(F.col(key).isNull(), row_hash).otherwise(F.xxhash64(key))
-    cell = F.shiftrightunsigned(place, 64 - _CELL_BITS)
+    cell = F.shiftrightunsigned(place, 64 - _cell_bits(shards, nodes))
     counts = {r["cell"]: r["count"] for r in rows.groupBy(cell.alias("cell")).count().collect()}
     spans = rows.sparkSession.createDataFrame(
         _spans(_ring(rows, shards, nodes), counts, shards),

@@ -29,6 +29,9 @@ PRIVATE = "|".join([
     EMAIL, rf"(?=[\d+(])(?:{ADDRESS}|{CARD}|{PHONE}|{NATIONAL_ID})", rf"(?=A){ACCESS_KEY}", rf"(?=[tspaTSPA]){SECRET}", rf"(?=[MHSFГ]){PERSON}",
 ])
 
+#: Draws after which a surrogate is lengthened, since real entities may have taken all of its form.
+_DRAWS = 8
+
 #: Names that surrogates are made of, by script and gender.
 GIVEN = {
     "latin-m": "Adam Bruno David Emil Felix Hugo Ivan Jonas Leo Marco Nils Oscar Paul Simon Victor Walter".split(),
@@ -63,9 +66,9 @@ def _secret_value(x: Column) -> Column:
 
 
 def _kind(x: Column) -> Column:
-    """Kind of an entity mention; null for digits that only look like a card."""
+    """Kind of an entity mention; null for digits that only look like a card and for secrets already masked."""
     return (
-        F.when(x.rlike(f"^(?:{SECRET})$"), "secret")
+        F.when(x.rlike(f"^(?:{SECRET})$"), F.when(_secret_value(x).rlike(r"[\p{L}\p{N}]"), "secret"))
         .when(x.contains("@"), "email")
         .when(x.rlike(f"^(?:{ADDRESS})$"), "address")
         .when(x.rlike(f"^(?:{CARD})$"), F.when(_luhn(_digits(x)) % 10 == 0, "card"))
@@ -157,7 +160,10 @@ def _surrogate(key: Column, attempt: Column, digest: Column) -> Column:
         out = out.when(kind == f"surname-{script}", F.initcap(joined(syllables, attempt + 3, "")))
     for group, names in GIVEN.items():
         out = out.when(kind == f"given-{group}", joined(names, attempt + 1, "-"))
-    return out.otherwise(random)
+    out = out.otherwise(random)
+    # Names grow with every draw.
+    extra = F.substring(F.translate(digest, "abcdef", "012345"), F.lit(65), attempt - _DRAWS + 1)
+    return F.when((attempt >= _DRAWS) & ~kind.rlike("^(surname|given)-"), F.concat(out, F.lit("-"), extra)).otherwise(out)
 
 
 def surrogate_table(keys: DataFrame, secret: str) -> DataFrame:
@@ -165,31 +171,33 @@ def surrogate_table(keys: DataFrame, secret: str) -> DataFrame:
 
     No two entities of a kind share a surrogate, and none gets the form of
     another real one: those that would are drawn again until none is left.
+    Surrogates drawn ``_DRAWS`` times grow, so there is always room.
     """
-    drawn = stored(keys.select("key", F.lit(0).alias("attempt")).distinct(), "entities")
+    real = stored(keys.select("key").distinct(), "entities")
     # Drawing is slow for such short rows, so they spread over more tasks than their size asks for.
     tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kind = F.substring_index("key", ":", 1)
+    drawn, attempt, settled = real, 0, None
     while True:
-        kind = F.substring_index("key", ":", 1)
-        digests = drawn.repartition(tasks, "key").withColumn("digest", _digest(F.col("key"), F.col("attempt"), secret))
-        surrogate = _surrogate(F.col("key"), F.col("attempt"), F.col("digest"))
-        table = stored(digests.select("key", "attempt", surrogate.alias("surrogate")), "surrogates")
-        real = table.select(F.col("key").alias("real"))
-        first = Window.partitionBy(kind, "surrogate").orderBy("attempt", "key")
-        clash = (
-            table.withColumn("place", F.row_number().over(first))
-            .join(real, F.concat(kind, F.lit(":"), F.lower("surrogate")) == F.lower("real"), "left")
-            .where("place > 1 OR real IS NOT NULL").select("key").distinct().withColumn("again", F.lit(1))
-        )
-        clash = stored(clash, "clashes")
-        if clash.isEmpty():
-            return table.select("key", "surrogate")
-        round_no = table.agg(F.max("attempt")).first()[0] + 1
-        drawn = table.join(clash, "key", "left").select("key", F.when(F.col("again") == 1, round_no).otherwise(F.col("attempt")).alias("attempt"))
+        digests = drawn.repartition(tasks, "key").withColumn("digest", _digest(F.col("key"), F.lit(attempt), secret))
+        table = stored(digests.select("key", kind.alias("kind"), _surrogate(F.col("key"), F.lit(attempt), F.col("digest")).alias("surrogate")), "surrogates")
+        place = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("key"))
+        form = F.concat("kind", F.lit(":"), F.lower("surrogate"))
+        checked = table.withColumn("taken", place > 1).join(real.select(F.lower("key").alias("form"), F.lit(True).alias("real")).distinct(), form == F.col("form"), "left")
+        if settled is not None:
+            checked = checked.join(settled.select("kind", "surrogate", F.lit(True).alias("given")), ["kind", "surrogate"], "left")
+            checked = checked.withColumn("taken", F.col("taken") | F.col("given").isNotNull())
+        checked = stored(checked.select("key", "kind", "surrogate", (F.col("taken") | F.col("real").isNotNull()).alias("taken")), "checked-surrogates")
+        fresh = checked.where("NOT taken").drop("taken")
+        settled = fresh if settled is None else settled.unionByName(fresh)
+        drawn, attempt = checked.where("taken").select("key"), attempt + 1
+        if drawn.isEmpty():
+            return settled.select("key", "surrogate")
 
 
 def _in_format(x: Column, surrogate: Column) -> Column:
-    """The surrogate's digits in the places of the mention's last digits."""
+    """The surrogate's digits in the places of the mention's last digits; what lengthens it stands behind."""
+    whole, surrogate = surrogate, F.substring_index(surrogate, "-", 1)
     skip = F.length(_digits(x)) - F.length(surrogate)
 
     def place(i: Column) -> Column:
@@ -197,7 +205,7 @@ def _in_format(x: Column, surrogate: Column) -> Column:
         nth = F.length(_digits(F.substring(x, F.lit(1), i))) - skip
         return F.when(c.rlike("[0-9]") & (nth > 0), F.substring(surrogate, nth, F.lit(1))).otherwise(c)
 
-    return F.array_join(F.transform(F.sequence(F.lit(1), F.length(x)), place), "")
+    return F.concat(F.array_join(F.transform(F.sequence(F.lit(1), F.length(x)), place), ""), F.substring(whole, F.length(surrogate) + 1, F.length(whole)))
 
 
 def _replacement(x: Column, known: Column) -> Column:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby
 from math import log
 from operator import add
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -29,10 +31,14 @@ LOOKALIKES = {
 }
 _FILLERS = frozenset(".-_*~#%&$ ")
 _KNOWN_WORDS = 300_000
-_LONGEST = 40
+#: Latin, Greek and Cyrillic letters lie below this code.
+_LETTERS_END = 0x530
+#: Neighbouring short words that may spell one word, at most.
+_SPACED = 40
 _PLAIN = re.compile(r"[^\W\d_]+")
 _TRIPLE = re.compile(r"(.)\1\1")
 _REPEAT = re.compile(r"(.)\1{2,}")
+_BREAK = re.compile(r"[^\w@$!|+€(*]|_")
 _FILLING = re.compile(r"([._~#%&-])[._~#%&-]+")
 #: Neighbouring words of at most three signs, which may be one word spaced out.
 _SHORT_WORDS = re.compile(r"(?<!\S)\S{1,3}(?:\s+\S{1,3})+(?!\S)")
@@ -71,7 +77,7 @@ class ToxicityModel:
         """The likeliest plain spelling of a disguised word.
 
         Every sign opens a lattice of letters that it may stand for; fillers and
-        repeats may also stand for nothing, and a space may end a word. The
+        repeats may also stand for nothing, and any sign may end a word. The
         Viterbi path through it under the letter model wins. A path's state is
         its last two letters.
         """
@@ -87,25 +93,49 @@ class ToxicityModel:
             for state, (score, text) in paths.items():
                 for letter in letters:
                     offer(state[1] + letter, score + self._step(state, letter), text + letter)
-                if sign == " ":
+                if not sign.isalnum() and state != "  ":
                     offer("  ", score + self._step(state, " "), text + " ")
                 if sign in _FILLERS or not letters or state[1] in letters:
                     offer(state, score - 2, text)
             paths = ahead
         return max((score + self._step(state, " "), text) for state, (score, text) in paths.items())[1]
 
+    @cached_property
+    def _starts(self) -> set[str]:
+        """The first letters of all telling words and stems, as many as the shortest stem has."""
+        return {f.rstrip("*")[: _STEMS[0]] for f in self.risks}
+
+    @cached_property
+    def heads(self) -> set[str]:
+        return {_head(f.rstrip("*")) for f in self.risks}
+
+    @cached_property
+    def _reach(self) -> int:
+        """Signs in which any telling word ends, also with a filler or repeat after each letter."""
+        return 2 * max(map(len, self.risks), default=0) + 2
+
     def _risk_of(self, word: str) -> float:
+        if word[: _STEMS[0]] not in self._starts:
+            return 0.0
         return max((self.risks.get(f, 0.0) for f in _features(word)), default=0.0)
 
     def word_risk(self, word: str) -> float:
-        """Risk of a word as it stands in a text, punctuation and disguise included."""
-        risk = max((self._risk_of(w) for w in _PLAIN.findall(word.lower())), default=0.0)
+        """Risk of a word as it stands in a text, punctuation and disguise included.
+
+        A disguised word may begin wherever the word or a part of it does. From
+        each such place where a telling word may begin, as much is decoded as that can take.
+        """
+        risk = max(map(self._risk_of, _PLAIN.findall(word.lower())), default=0.0)
         core = word.strip(".,;:?\"'()[]{}<>")
-        if not any(c.isalpha() for c in core) or (core.isalpha() and not _TRIPLE.search(core)):
+        if core.isalpha() and not _TRIPLE.search(core):
             return risk
-        # Stems are short, so the beginning tells all about a word that is still long without its repeats.
-        short = _FILLING.sub(r"\1", _REPEAT.sub(r"\1\1", core))[:_LONGEST]
-        return max(risk, self._risk_of(self.restore(short)))
+        short = _FILLING.sub(r"\1", _REPEAT.sub(r"\1\1", core))
+        for start in [0, *(m.end() for m in _BREAK.finditer(short))]:
+            part = short[start : start + self._reach]
+            head = _head(part)
+            if head in self.heads or "*" in head:
+                risk = max([risk, *map(self._risk_of, self.restore(part).split())])
+        return risk
 
     def spaced_risk(self, words: list[str]) -> float:
         """Risk of what neighbouring words spell when spaces need not end a word."""
@@ -120,7 +150,6 @@ class TextScorer(dict):
         super().__init__()
         self.model = model
         self.whole = {f for f in model.risks if not f.endswith("*")}
-        self.heads = {_head(f.rstrip("*")) for f in model.risks}
 
     def __missing__(self, word: str) -> float:
         risk = self.model.word_risk(word)
@@ -141,8 +170,8 @@ class TextScorer(dict):
             words, head = run.split(), ""
             for i in range(len(words) - 1, -1, -1):
                 head = _head(words[i] + head)
-                if head in self.heads or "*" in head:
-                    risk = max(risk, self.model.spaced_risk(words[i : i + _LONGEST]))
+                if head in self.model.heads or "*" in head:
+                    risk = max(risk, self.model.spaced_risk(words[i : i + _SPACED]))
         words = _PLAIN.findall(text)
         if not self.whole.isdisjoint(map(add, words, words[1:])):
             risk = max([risk, *(self.model.spaced_risk([a, b]) for a, b in zip(words, words[1:]) if a + b in self.whole)])
@@ -165,13 +194,53 @@ def _copy_keys(text: Column) -> Column:
     return keys(text)
 
 
+def _letter_runs(text: str) -> dict[str, int]:
+    """How often each run of three letters occurs; a word has two spaces before it and one after.
+
+    Runs with letters beyond the Latin, Greek and Cyrillic ones are left out.
+    """
+    signs = np.frombuffer(text.lower().encode("utf-32-le"), dtype="<u4")
+    kinds = np.array([c.isalpha() for c in map(chr, range(_LETTERS_END + 1))], dtype="i8")
+    kinds[_LETTERS_END] = -1
+    signs = np.minimum(signs, _LETTERS_END)
+    # Other signs become spaces, two for each stretch.
+    line = np.concatenate([[0], np.where(kinds[signs] == 0, 0, signs.astype("i8")), [0]])
+    gap = line == 0
+    line = np.repeat(line, np.where(gap, np.where(np.concatenate([[False], gap[:-1]]), 0, 2), 1))
+    a, b, c = line[:-2], line[1:-1], line[2:]
+    # A word's last letter and both spaces are no run of it.
+    used = ((b > 0) | (c > 0)) & (np.maximum(np.maximum(a, b), c) < _LETTERS_END)
+    runs, counts = np.unique(((a * _LETTERS_END + b) * _LETTERS_END + c)[used], return_counts=True)
+    letters = [np.char.mod("%c", np.where(x == 0, 32, x)) for x in (runs // _LETTERS_END**2, runs // _LETTERS_END % _LETTERS_END, runs % _LETTERS_END)]
+    return dict(zip(np.char.add(np.char.add(letters[0], letters[1]), letters[2]).tolist(), counts.tolist()))
+
+
+def count_letters(docs: DataFrame) -> dict[str, int]:
+    """Runs of three letters in all texts, and of the two before the last, with their counts."""
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: dict[str, int] = {}
+        for batch in batches:
+            for run, n in _letter_runs("\n".join(batch["text"])).items():
+                total[run] = total.get(run, 0) + n
+        yield pd.DataFrame({"run": list(total), "n": list(total.values())}, columns=["run", "n"]).astype({"run": "object", "n": "int64"})
+
+    texts = docs.select("text").where("text IS NOT NULL")
+    runs = texts.mapInPandas(counted, "run string, n long").groupBy("run").agg(F.sum("n").alias("n")).collect()
+    letters: dict[str, int] = {}
+    for run, n in runs:
+        letters[run] = n
+        letters[run[:2]] = letters.get(run[:2], 0) + n
+    return letters
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most_docs: int = FIT_DOCS) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) with ``labels`` (``doc_id``, ``toxic``).
 
     At most ``most_docs`` labelled documents are used, chosen by a hash of their
     id, and near copies among them once. Words are counted on the executors; the
-    driver gets the words and stems whose risk is well above the mean, and the
-    letter counts. Of these words, those count that are among the commonest in
+    driver gets the words and stems whose risk is well above the mean. How letters
+    follow each other is counted over all ``docs``. Of these words, those count that are among the commonest in
     some toxic document; others only happen to stand beside them. Rows with a
     null id, label or text are passed over. Without labels every text scores 0.
     """
@@ -180,34 +249,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_docs: int = FIT_DOCS)
         .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most_docs)
     )
     sample = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
-    sample = stored(sample.select("text", "toxic", _copy_keys(F.col("text")).alias("key")).dropDuplicates(["key", "toxic"]), "toxicity-sample")
+    sample = stored(sample.select("text", "toxic", _copy_keys(F.col("text")).alias("key")).groupBy("key", "toxic").agg(F.min("text").alias("text")), "toxicity-sample")
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: dict[str, list[int]] = {"": [0, 0]}
-        letters: dict[str, int] = {}
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                words = words_of(text)
-                for feature in {"", *(f for w in words for f in _features(w))}:
+                for feature in {"", *(f for w in words_of(text) for f in _features(w))}:
                     seen.setdefault(feature, [0, 0])[toxic] += 1
-                for word in words:
-                    padded = f"  {word} "
-                    for i in range(2, len(padded)):
-                        for run in (padded[i - 2 : i], padded[i - 2 : i + 1]):
-                            letters[run] = letters.get(run, 0) + 1
-        yield pd.DataFrame([("word", f, *n) for f, n in seen.items()], columns=["kind", "feature", "clean", "toxic"])
-        yield pd.DataFrame([("letters", f, n, 0) for f, n in letters.items()], columns=["kind", "feature", "clean", "toxic"])
+        yield pd.DataFrame([(f, *n) for f, n in seen.items()], columns=["feature", "clean", "toxic"])
 
     totals = (
-        sample.mapInPandas(counted, "kind string, feature string, clean long, toxic long")
-        .groupBy("kind", "feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        sample.mapInPandas(counted, "feature string, clean long, toxic long")
+        .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     )
     least = _LEAST_RISK * _SMOOTHING / 2
-    rows = totals.where((F.col("kind") == "letters") | (F.col("feature") == "") | (F.col("toxic") * (1 / _LEAST_RISK) >= F.greatest(F.lit(least), F.col("clean") + F.col("toxic")))).collect()
-    clean, toxic = next(((r["clean"], r["toxic"]) for r in rows if r["kind"] == "word" and not r["feature"]), (0, 0))
+    rows = totals.where((F.col("feature") == "") | (F.col("toxic") * (1 / _LEAST_RISK) >= F.greatest(F.lit(least), F.col("clean") + F.col("toxic")))).collect()
+    clean, toxic = next(((r["clean"], r["toxic"]) for r in rows if not r["feature"]), (0, 0))
     base = toxic / max(1, clean + toxic)
     risks = {
-        r["feature"]: risk for r in rows if r["kind"] == "word" and r["feature"]
+        r["feature"]: risk for r in rows if r["feature"]
         and (risk := (r["toxic"] + base * _SMOOTHING) / (r["toxic"] + r["clean"] + _SMOOTHING)) >= max(_LEAST_RISK, base)
     }
     common = {r["feature"]: r["toxic"] for r in rows if r["feature"] in risks}
@@ -222,7 +283,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_docs: int = FIT_DOCS)
 
     kept = {r["feature"] for r in sample.where("toxic = 1").mapInPandas(leading, "feature string").distinct().collect()}
     risks = {f: risk for f, risk in risks.items() if f in kept}
-    return ToxicityModel(base, risks, {r["feature"]: r["clean"] for r in rows if r["kind"] == "letters"})
+    return ToxicityModel(base, risks, count_letters(docs))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

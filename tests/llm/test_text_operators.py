@@ -404,6 +404,26 @@ def test_disguised_words_are_restored(model):
         assert scorer.score(text) < 0.5, text
 
 
+def test_letters_are_counted_in_all_texts(spark):
+    texts = ["Two words, tWo", None, "", "été 漢字a w0rd", "\n9 two"]
+    want = defaultdict(int)
+    for word in re.findall(r"[^\W\d_]+", " ".join(t or "" for t in texts).lower()):
+        for i in range(2, len(word) + 3):
+            run = f"  {word} "[i - 2 : i + 1]
+            if not re.search("[漢字]", run):
+                want[run] += 1
+                want[run[:2]] += 1
+    assert toxicity.count_letters(spark.createDataFrame([doc(i, t) for i, t in enumerate(texts)], DOCS)) == want
+
+
+def test_disguised_words_are_found_anywhere_in_a_long_word(model):
+    scorer = toxicity.TextScorer(model)
+    for text in ("https://example.com/a-long-path/of-many-parts/and-more/num5kull", "short-num5kull", "they,num5kull", "x" * 60 + "/num5kull",
+                 "-".join(["well"] * 30) + "-num5kull", "num5kull,and-more" * 40):
+        assert scorer.score(text) > 0.5, text
+        assert scorer.score(text.replace("num5kull", "numb3rs")) < 0.5, text
+
+
 def test_spaced_and_stretched_words_are_restored(model):
     scorer = toxicity.TextScorer(model)
     for text in ("a n u m s k u l l", "n u m $ k u ! l", "num sku ll", "nums kull", "n" + "u" * 60 + "mskull", "n" + "-" * 60 + "umskull", "i n * m s k u l l"):
@@ -420,3 +440,21 @@ def test_toxicity_column(spark, model, odd_docs):
 def test_no_labels(spark, no_docs):
     empty = toxicity.fit_toxicity(no_docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.TextScorer(empty).score("any text") == 0
+
+
+def test_masked_secrets_and_full_number_spaces_end(spark):
+    # Made-up texts: a masked password, and secrets of one digit whose ten forms are all taken.
+    texts = ["Set password: ********", "password=:::::::::: and token = ----------"] + [f"secret: {i}********" for i in range(10)]
+    table = spark.createDataFrame([doc(i, t) for i, t in enumerate(texts)], DOCS)
+    got = {r["doc_id"]: r["text"] for r in surrogates.replace_private(table, "key").collect()}
+    assert [got[0], got[1]] == texts[:2]
+    changed = [got[i] for i in range(2, 12)]
+    assert len(set(changed)) == 10 and not set(changed) & set(texts)
+
+
+def test_many_shards_are_even(spark):
+    rows = spark.range(20_003).withColumnRenamed("id", "doc_id")
+    for shards, nodes in ((5_000, 64), (1_000, 1)):
+        found = sharding.assign_shards(rows, "doc_id", shards, nodes).groupBy("shard").agg(F.count("*").alias("n"), F.max("slot").alias("last")).collect()
+        assert len(found) == shards and {r["n"] for r in found} == {20_003 // shards, 20_003 // shards + 1}
+        assert all(r["last"] == r["n"] - 1 for r in found)
