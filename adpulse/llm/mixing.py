@@ -140,3 +140,26 @@ def words_taken(docs: DataFrame, **options) -> DataFrame:
     return sizes.join(taken, same, "left").select(
         "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
     )
+
+
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` as whole texts in the order of the mix, as often as it takes them.
+
+    A pass over a source's words takes a document if it takes at least half of
+    its words; a source that would give none gives the one it takes most of.
+    Files follow the slots that documents begin in, so that any part of them
+    holds the sources in nearly the target proportions.
+    """
+    pieces, sizes = mix_sources(docs, **options)
+    passes = pieces.groupBy("source_no", "doc_id", "pass").agg(F.sum("words").alias("words"), F.min("slot").alias("slot"))
+    same = passes["doc_id"].eqNullSafe(sizes["doc_id"]) & (passes["source_no"] == sizes["source_no"])
+    passes = stored(passes.join(sizes.select("doc_id", "source_no", "source", "size"), same).select(passes["*"], "source", "size"), "mix-passes")
+    whole = F.col("words") * 2 >= F.col("size")
+    most = passes.groupBy("source_no").agg(
+        F.max(whole).alias("any"), F.max_by(F.struct("doc_id", "source", "slot"), F.struct("words", -F.col("slot"))).alias("taken")
+    )
+    taken = passes.where(whole).select("doc_id", "source", "slot").unionByName(most.where("NOT any").select("taken.*"))
+    rows = docs.select("doc_id", "source", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")).alias("row")
+    same = F.col("row.doc_id").eqNullSafe(F.col("taken.doc_id")) & F.col("row.source").eqNullSafe(F.col("taken.source"))
+    ordered = rows.join(taken.alias("taken"), same).select("doc", "slot").repartitionByRange("slot").sortWithinPartitions("slot")
+    return ordered.select("doc.*")
