@@ -43,13 +43,10 @@ def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources come near their target weights.
 
-    A document appears as often as the mix takes it, rounded to whole texts.
+    A document appears as often as the mix takes it, rounded to whole texts, and
+    documents are stored in the order of the mix.
     """
-    taken = mixing.words_taken(docs)
-    copies = taken.select("doc_id", "source", F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("copies"))
-    chosen = copies.where("copies > 0").withColumnRenamed("source", "_source").withColumnRenamed("doc_id", "_doc_id")
-    same = docs["doc_id"].eqNullSafe(chosen["_doc_id"]) & docs["source"].eqNullSafe(chosen["_source"])
-    return docs.join(chosen, same).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select([docs[c] for c in docs.columns])
+    return mixing.mixed_documents(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
