@@ -192,7 +192,7 @@ def stream_valid_click_counts(spark: SparkSession, folder: str, size: str = "1 h
         F.col("ad_id").isNotNull() & F.col("click_timestamp").isNotNull()
     )
     stream = stream.withColumn("_window", F.window("click_timestamp", size).start)
-    once = jobs.dedupe_stream(stream, delay, extra_keys=("ad_id", "_window")).drop("_window")
+    once = jobs.dedupe_stream(stream, delay, extra_keys=("ad_id", "_window"), by_arrival=False).drop("_window")
     counts = window_counts(once, size=size)
     sink = jobs.upsert_window_counts(counts, f"{run}/counts", f"{run}/checkpoint")
     return sink.latest(spark, jobs.WINDOW_COUNT_SCHEMA).select(*WINDOW_COLUMNS)

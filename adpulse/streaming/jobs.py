@@ -159,14 +159,21 @@ def ingest_impression_sketches(
 
 
 def dedupe_stream(stream: DataFrame, ttl: str, key: str = "impression_id", ts: str = "click_timestamp",
-                  extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """Drop repeats of ``key`` (plus ``extra_keys``) with state bounded by
-    the watermark ``ttl``; the first row to arrive survives. Rows with a
-    null key or time are routed around the deduplication untouched."""
+                  extra_keys: tuple[str, ...] = (), by_arrival: bool = True) -> DataFrame:
+    """Drop repeats of ``key`` (plus ``extra_keys``) that come within ``ttl``;
+    the first row to arrive survives. Rows with a null key or time are routed
+    around the deduplication untouched.
+
+    A key is forgotten ``ttl`` after it arrived, so state stays bounded and no
+    first row is ever too late, whatever its event time. With ``by_arrival``
+    off, ``ts`` is the clock: rows behind its watermark are dropped, as suits a
+    windowed count that drops them anyway."""
     keyed = stream.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
     loose = stream.where(F.col(key).isNull() | F.col(ts).isNull())
-    kept = keyed.withWatermark(ts, ttl).dropDuplicatesWithinWatermark([key, *extra_keys])
-    return kept.unionByName(loose)
+    clock = "_arrived" if by_arrival else ts
+    timed = keyed.withColumn(clock, F.current_timestamp()) if by_arrival else keyed
+    kept = timed.withWatermark(clock, ttl).dropDuplicatesWithinWatermark([key, *extra_keys])
+    return kept.select(*stream.columns).unionByName(loose)
 
 
 def interval_join(clicks: DataFrame, impressions: DataFrame, ttl: str, delay: str) -> DataFrame:

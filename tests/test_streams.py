@@ -10,7 +10,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from adpulse.plans import integrity, streams
-from adpulse.sources.sinks import KeyedUpdates, compact
+from adpulse.sources.sinks import KeyedUpdates, append_table, compact, run_to_end
 from adpulse.streaming import jobs
 from adpulse.sources import tables
 from tests import rows as R
@@ -43,6 +43,16 @@ def test_stream_dedupe_keeps_each_impression_once(spark, mid_dir):
     assert loose == Counter(c.click_id for c in clicks if c.impression_id is None or c.click_timestamp is None)
 
 
+def test_stream_dedupe_keeps_late_first_clicks(spark, scratch):
+    # Made-up clicks in four runs: hours pass, then the only click on "late" comes, and a repeat on "a".
+    stream = spark.readStream.schema(tables.CLICK_LOG)
+    for clicks in ([("a", "10:00"), ("b", "10:01")], [("c", "13:30")], [("late", "10:05"), ("a", "10:02")], [("d", "14:00"), ("late", "10:05")]):
+        rows = [{"impression_id": i, "click_timestamp": R.at(f"2025-03-04 {t}:00")} for i, t in clicks]
+        R.clicks(spark, rows).write.mode("append").parquet(f"{scratch}/clicks")
+        run_to_end(append_table(jobs.dedupe_stream(stream.parquet(f"{scratch}/clicks"), "10 minutes"), f"{scratch}/out", f"{scratch}/cp"))
+    assert sorted(r["impression_id"] for r in spark.read.parquet(f"{scratch}/out").collect()) == ["a", "b", "c", "d", "late"]
+
+
 def test_stream_salting_equals_batch_salting(spark, mid_dir):
     streamed = Counter(tuple(r) for r in streams.stream_hot_ad_salting(spark, mid_dir).collect())
     from adpulse.plans import skew as skew_jobs
