@@ -14,16 +14,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.llm.store import stored
-from adpulse.llm.tokens import Recent, byte_letters, coder, gather, grouped, split_words, vocabulary_file
+from adpulse.llm.tokens import Recent, TokenCoder, byte_letters, gather, grouped, split_words, vocabulary_file
 
 PIECES = "piece_bpe_32k.model"
 _COUNTS = "n_a long, n_b long, n_groups long, groups_sha256 string, links binary"
-#: Words of those met last that a worker keeps aligned, and new ones aligned at a time: about 60 MB.
-_KEPT, _AT_ONCE = 150_000, 20_000
+#: Words of those met last that a worker keeps aligned, and new ones aligned at a time: about 100 MB.
+_KEPT, _AT_ONCE = 100_000, 10_000
 #: Texts are aligned in groups of about so many bytes.
-_GROUP_CHARS = 4_000_000
+_GROUP_CHARS = 3_000_000
+#: Aligned documents whose links are looked up together.
+_ROWS = 1000
 #: Distinct irregular links that a task holds before it adds them up.
-_HELD = 4_000_000
+_HELD = 2_000_000
 
 
 class TokenAligner:
@@ -39,7 +41,7 @@ class TokenAligner:
     def __init__(self, a_path: str, b_path: str):
         from sentencepiece import SentencePieceProcessor
 
-        self._a, self._b = coder(a_path, plain=True), SentencePieceProcessor(model_file=b_path)
+        self._a, self._b = TokenCoder(a_path, plain=True, kept=_KEPT), SentencePieceProcessor(model_file=b_path)
         to_byte = {letter: byte for byte, letter in byte_letters().items()}
         tokens = self._a.tokens()
         self._a_bytes = [bytes(to_byte.get(c, 0) for c in tokens.get(i, "")) for i in range(max(tokens) + 1)]
@@ -176,7 +178,7 @@ def align_tokens(docs: DataFrame, a_path: str | None = None, b_path: str | None
         tokens = aligner(*files)
         regular = np.zeros(tokens.a_size, dtype="i8")
         others, counts, held = np.zeros(0, dtype=tokens.link_type), np.zeros(0, dtype="i8"), []
-        for batch in batches:
+        for batch in (b.slice(i, _ROWS) for b in batches for i in range(0, b.num_rows, _ROWS)):
             links = np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype=tokens.link_type)
             regular += np.bincount(links[links < tokens.a_size], minlength=tokens.a_size)
             held.append(links[links >= tokens.a_size])
@@ -197,7 +199,7 @@ def align_tokens(docs: DataFrame, a_path: str | None = None, b_path: str | None
     def rated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, counts, best = shared.value
         tokens = aligner(*files)
-        for batch in batches:
+        for batch in (b.slice(i, _ROWS) for b in batches for i in range(0, b.num_rows, _ROWS)):
             column = batch.column(batch.schema.get_field_index("links"))
             flat = np.frombuffer(b"".join(column.to_pylist()), dtype=tokens.link_type)
             at = np.searchsorted(links, flat)

@@ -131,7 +131,7 @@ class TokenCoder:
     of special tokens inside texts are ordinary text.
     """
 
-    def __init__(self, path: str, plain: bool = False):
+    def __init__(self, path: str, plain: bool = False, kept: int = KEPT):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, pre_tokenizers
 
@@ -142,7 +142,7 @@ class TokenCoder:
         by_words = pre_tokenizers.ByteLevel(add_prefix_space=False, trim_offsets=True, use_regex=True)
         self._by_words = self._tokenizer.normalizer is None and repr(self._tokenizer.pre_tokenizer) == repr(by_words)
         self._letters = byte_letters()
-        self._words, self._parts = Recent(KEPT), Recent(KEPT)
+        self._words, self._parts = Recent(kept), Recent(kept)
 
     def encode(self, texts: Iterable[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The ids of a group of texts, one after the other, and how many each text has."""
@@ -200,7 +200,7 @@ class TokenCoder:
         return [array("I", [t.id for t in tokenize(p.encode().decode("latin-1").translate(letters))]).tobytes() for p in parts]
 
 
-@lru_cache(maxsize=2)
-def coder(path: str, plain: bool = False) -> TokenCoder:
+@lru_cache(maxsize=1)
+def coder(path: str) -> TokenCoder:
     """The worker's coder for a vocabulary file, made once per process."""
-    return TokenCoder(path, plain)
+    return TokenCoder(path)

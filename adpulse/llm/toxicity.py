@@ -33,6 +33,8 @@ _FILLERS = frozenset(".-_*~#%&$ ")
 _KNOWN_WORDS = 300_000
 #: Latin, Greek and Cyrillic letters lie below this code.
 _LETTERS_END = 0x530
+#: Texts whose letters are counted together.
+_TEXTS = 200
 #: Neighbouring short words that may spell one word, at most.
 _SPACED = 40
 _PLAIN = re.compile(r"[^\W\d_]+")
@@ -200,11 +202,10 @@ def _letter_runs(text: str) -> dict[str, int]:
     Runs with letters beyond the Latin, Greek and Cyrillic ones are left out.
     """
     signs = np.frombuffer(text.lower().encode("utf-32-le"), dtype="<u4")
-    kinds = np.array([c.isalpha() for c in map(chr, range(_LETTERS_END + 1))], dtype="i8")
-    kinds[_LETTERS_END] = -1
+    letter = np.array([c.isalpha() for c in map(chr, range(_LETTERS_END))] + [True])
     signs = np.minimum(signs, _LETTERS_END)
     # Other signs become spaces, two for each stretch.
-    line = np.concatenate([[0], np.where(kinds[signs] == 0, 0, signs.astype("i8")), [0]])
+    line = np.concatenate([[0], np.where(letter[signs], signs.astype("i8"), 0), [0]])
     gap = line == 0
     line = np.repeat(line, np.where(gap, np.where(np.concatenate([[False], gap[:-1]]), 0, 2), 1))
     a, b, c = line[:-2], line[1:-1], line[2:]
@@ -221,8 +222,9 @@ def count_letters(docs: DataFrame) -> dict[str, int]:
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[str, int] = {}
         for batch in batches:
-            for run, n in _letter_runs("\n".join(batch["text"])).items():
-                total[run] = total.get(run, 0) + n
+            for i in range(0, len(batch), _TEXTS):
+                for run, n in _letter_runs("\n".join(batch["text"][i : i + _TEXTS])).items():
+                    total[run] = total.get(run, 0) + n
         yield pd.DataFrame({"run": list(total), "n": list(total.values())}, columns=["run", "n"]).astype({"run": "object", "n": "int64"})
 
     texts = docs.select("text").where("text IS NOT NULL")
