@@ -11,9 +11,10 @@ from adpulse.operators.counts import window_counts
 from adpulse.operators.ranking import leaderboard, top_ads
 from adpulse.sources import tables
 from adpulse.sources.files import (
-    is_complete, read_clicks_csv, read_csv_inferred, read_history, read_stored, stream_clicks_csv,
-    write_capped_parquet, write_snapshot,
+    is_complete, read_clicks_csv, read_csv_inferred, read_history, read_stored, replace_partitions,
+    stream_clicks_csv, write_capped_parquet, write_snapshot,
 )
+from adpulse.sources.markers import write_marker
 from adpulse.sources.sinks import CompleteTable, run_to_end
 from adpulse.sources.tables import CLICK_LOG
 from adpulse.sources.workspace import run_folder
@@ -21,6 +22,8 @@ from adpulse.streaming.jobs import WINDOW_COUNT_SCHEMA
 
 WINDOW_COLUMNS = ["window_start", "window_end", "ad_id", "click_count"]
 RANK_COLUMNS = WINDOW_COLUMNS + ["rank"]
+# Readers of a table pass over folders whose names start with an underscore.
+_PUBLISHED = "_published"
 
 
 def export_capped(spark: SparkSession, input_path: str, output: str, max_records: int = 100) -> DataFrame:
@@ -71,23 +74,31 @@ def inferred_csv_load(spark: SparkSession, csv_path: str) -> DataFrame:
 
 def upsert_sketch_table(spark: SparkSession, table: str, new_impressions: DataFrame, staging: str) -> DataFrame:
     """Merge a new batch of impressions (late rows included) into the stored
-    minute sketch table at ``table`` and replace it.
-
-    The merged table is first written to ``staging`` and then copied over
-    ``table``, so the replace never reads the folder it overwrites. If an
-    earlier run died during the copy (the table is incomplete but staging
-    is complete), the table is restored from staging first; merging the
-    same batch again changes nothing, because sketch unions are idempotent."""
-    if is_complete(spark, staging) and not is_complete(spark, table):
-        write_snapshot(read_stored(spark, staging, reach.SKETCH_TABLE), table, partition_by=[reach.DAY_PARTITION])
-    stored = read_stored(spark, table, reach.SKETCH_TABLE)
+    minute sketch table at ``table``, which is partitioned by UTC day.
+
+    Only the days that the batch has impressions of are read and replaced. They
+    are first written to ``staging``, which gets a mark once they are in the
+    table. If an earlier run died while it replaced days, they are first put into
+    the table from there. Merging the same batch again changes nothing, because
+    sketch unions are idempotent."""
+    if is_complete(spark, staging) and not (is_complete(spark, f"{staging}/{_PUBLISHED}") and is_complete(spark, table)):
+        _publish_days(spark, staging, table)
+    days = [r[0] for r in new_impressions.select(reach.utc_date("served_at")).distinct().collect()]
+    day = F.col(reach.DAY_PARTITION)
+    touched = day.isin([d for d in days if d is not None])
+    stored = read_stored(spark, table, reach.SKETCH_TABLE).where(touched | day.isNull() if None in days else touched)
     merged = reach.upsert_sketches(stored, reach.build_sketches(new_impressions))
-    merged = merged.withColumn(reach.DAY_PARTITION, reach.utc_date("bucket_start"))
-    write_snapshot(merged, staging, partition_by=[reach.DAY_PARTITION])
-    write_snapshot(read_stored(spark, staging, reach.SKETCH_TABLE), table, partition_by=[reach.DAY_PARTITION])
+    write_snapshot(merged.withColumn(reach.DAY_PARTITION, reach.utc_date("bucket_start")), staging, partition_by=[reach.DAY_PARTITION])
+    _publish_days(spark, staging, table)
     return read_stored(spark, table, reach.SKETCH_TABLE).select("ad_id", "bucket_start", "sketch", "users_estimate")
 
 
+def _publish_days(spark: SparkSession, staging: str, table: str) -> None:
+    """Replace the days of ``table`` that ``staging`` holds, then mark them as published."""
+    replace_partitions(read_stored(spark, staging, reach.SKETCH_TABLE), table, [reach.DAY_PARTITION])
+    write_marker(spark, f"{staging}/{_PUBLISHED}")
+
+
 CAPPED_PARQUET_EXPORT_SQL = """
 SELECT click_id, ad_id, user_id, timezone('UTC', click_timestamp) AS click_timestamp,
        timezone('UTC', received_at) AS received_at, ip, country, impression_id, signature, user_agent

@@ -4,7 +4,8 @@ Parquet outputs that replace what a folder held."""
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Click CSV export: ad, time text 'yyyy-MM-dd HH:mm:ss' (UTC), user, address,
@@ -80,10 +81,21 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path`` so that a rerun leaves no old rows."""
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        _partitioned(df, partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace only those partitions of the table at ``path`` that ``df`` has rows for."""
+    _partitioned(df, partition_by).option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def _partitioned(df: DataFrame, columns: list[str]) -> DataFrameWriter:
+    """Writer of rows gathered by partition: few files for each, several for a large one."""
+    together = df.hint("rebalance", *[F.col(c) for c in columns])
+    return together.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*columns)
 
 
 def write_capped_parquet(df: DataFrame, path: str, max_records: int = 100) -> None:

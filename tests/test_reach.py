@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from adpulse.operators import reach
 from adpulse.plans import files, reach as reach_jobs, streams
+from adpulse.sources.files import read_stored, write_snapshot
 from adpulse.sources.tables import TOPIC_MESSAGES
 from tests import rows as R
 from tests.conftest import data_root
@@ -182,10 +183,13 @@ def test_sketch_upsert_recovers_from_a_crash_during_the_copy(spark, mid_dir, scr
     reach_jobs.store_minute_sketches(spark, first, f"{scratch}/table")
     files.upsert_sketch_table(spark, f"{scratch}/table", second, f"{scratch}/staging")
     # Simulate a run that died while copying staging over the table: the
-    # marker and part of the table's files are gone.
+    # marker and all files of the days that were being replaced are gone.
     os.remove(f"{scratch}/table/_SUCCESS")
-    for path in sorted(glob.glob(f"{scratch}/table/*/*.parquet"))[::2]:
-        os.remove(path)
+    replaced = [os.path.basename(day) for day in glob.glob(f"{scratch}/staging/bucket_day=*")]
+    assert replaced
+    for day in replaced:
+        for path in glob.glob(f"{scratch}/table/{day}/*.parquet"):
+            os.remove(path)
     merged = files.upsert_sketch_table(spark, f"{scratch}/table", second, f"{scratch}/staging")
     at_once = reach.build_sketches(imp).withColumnRenamed("users_estimate", "e").drop("sketch")
     joined = merged.join(at_once, ["ad_id", "bucket_start"], "full")
@@ -208,3 +212,29 @@ def test_placement_reach_is_accurate(spark, mid_dir):
         FROM impression_log WHERE user_id IS NOT NULL GROUP BY 1, 2, 3""")
     assert len(got) == len(want)
     assert all(_within(got[(d, a, p)], n) for d, a, p, n in want)
+
+
+def test_merging_impressions_rewrites_only_their_days(spark, scratch):
+    def served(*pairs):
+        return R.impressions(spark, [{"ad_id": "lamp", "user_id": u, "served_at": t and R.at(t)} for u, t in pairs])
+
+    def day_files():
+        return {day: set(os.listdir(f"{table}/{day}")) for day in os.listdir(table) if "=" in day}
+
+    table, staging = f"{scratch}/sketches", f"{scratch}/staging"
+    reach_jobs.store_minute_sketches(spark, served(("ann", "2025-03-04 10:00:05"), ("bob", "2025-03-05 10:00:05"), ("cyd", None)), table)
+    before = day_files()
+    late = served(("dan", "2025-03-05 10:00:40"), ("bob", "2025-03-05 10:00:50"), ("eve", "2025-03-06 00:00:00"))
+    merged = files.upsert_sketch_table(spark, table, late, staging)
+    want = {(None, 1), (R.at("2025-03-04 10:00:00"), 1), (R.at("2025-03-05 10:00:00"), 2), (R.at("2025-03-06 00:00:00"), 1)}
+    assert {(r["bucket_start"], r["users_estimate"]) for r in merged.collect()} == want and merged.count() == 4
+    after = day_files()
+    assert {day for day in after if before.get(day) != after[day]} == {"bucket_day=2025-03-05", "bucket_day=2025-03-06"}
+
+    # A run that died after it had removed a day, before the merged one was in its place.
+    whole = read_stored(spark, table, reach.SKETCH_TABLE).where("bucket_day = DATE'2025-03-05'")
+    write_snapshot(whole, staging, partition_by=["bucket_day"])
+    for name in os.listdir(f"{table}/bucket_day=2025-03-05"):
+        os.remove(f"{table}/bucket_day=2025-03-05/{name}")
+    again = files.upsert_sketch_table(spark, table, served(("fay", None)), staging)
+    assert {(r["bucket_start"], r["users_estimate"]) for r in again.collect()} == (want - {(None, 1)}) | {(None, 2)}
