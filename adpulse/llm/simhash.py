@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.components import connected_components
@@ -49,25 +49,37 @@ def fingerprints(text: Column, shingle_words: int = 3) -> Column:
 
 
 def near_links(prints: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` that join all fingerprints at most two bits apart.
-
-    ``prints`` has distinct ``fingerprint`` and ``node``. A fingerprint has two
-    32-bit segments. Each segment's one-bit Hamming ball is enumerated with the
-    other segment as it is, and looked up in one table of all such values: two
-    fingerprints at most two bits apart meet there. Those that meet are linked
-    in order, each to the next, after the complete distance is verified, so a
-    value that many share gives no more links than it has fingerprints.
+    """Links ``a``, ``b`` between all fingerprints at most two bits apart.
+
+    ``prints`` has distinct ``fingerprint`` and ``node``. A fingerprint is indexed
+    by each of its two 32-bit segments. Two fingerprints so close differ by at
+    most one bit in the low segment or agree in the high one, so the low segment
+    is looked up with its one-bit Hamming ball and the high one as it is; the
+    complete distance of every match is then verified.
+
+    Entries of a segment are kept apart by thirds of the other segment, one of
+    which the two must share (two, if one of their bits is used up). So a segment
+    value that very many fingerprints have in common gathers few strangers.
     """
-    flips = F.array(F.lit(0), *(F.lit(1 << i if i < 63 else -(1 << 63)) for i in range(64)))
-    probes = prints.select("node", "fingerprint", F.explode(flips).alias("flip")).select(
-        "node", "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("value")
-    )
-    met = Window.partitionBy("value").orderBy("node")
+    segments = [F.col("fingerprint").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned("fingerprint", 32)]
+
+    def keys(low_flips: range) -> list[Column]:
+        """Places in the index: segment, third of the other one, and both values."""
+        places = [(0, third, 0) for third in range(3)] + [(1, third, 0) for third in range(3)]
+        places += [(0, third, 1 << bit) for bit in low_flips for third in range(2)]
+        return [
+            F.lit((segment * 3 + third) << 43)
+            .bitwiseOR(F.shiftleft(F.shiftright(segments[1 - segment], 11 * third).bitwiseAND(F.lit(0x7FF)), 32))
+            .bitwiseOR(segments[segment].bitwiseXOR(F.lit(flip)))
+            for segment, third, flip in places
+        ]
+
+    index = prints.select(F.explode(F.array(*keys(range(0)))).alias("place"), F.col("node").alias("b"), F.col("fingerprint").alias("other"))
+    probes = prints.select(F.explode(F.array(*keys(range(32)))).alias("place"), F.col("node").alias("a"), "fingerprint")
     return (
-        probes.withColumn("b", F.lag("node").over(met))
-        .withColumn("other", F.lag("fingerprint").over(met))
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= 2)
-        .select(F.col("node").alias("a"), "b")
+        probes.join(index, "place")
+        .where((F.col("a") > F.col("b")) & (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= 2))
+        .select("a", "b")
         .distinct()
     )
 
