@@ -144,9 +144,9 @@ class TokenCoder:
         self._letters = byte_letters()
         self._words, self._parts = Recent(kept), Recent(kept)
 
-    def encode(self, texts: Iterable[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The ids of a group of texts, one after the other, and how many each text has."""
-        for group in grouped(texts):
+    def encode(self, texts: Iterable[pa.Array], chars: int = GROUP_CHARS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of a group of texts of about ``chars`` bytes, one after the other, and how many each text has."""
+        for group in grouped(texts, chars):
             # Nothing here forms cycles, and the collector would walk all new words again and again.
             collects = gc.isenabled()
             gc.disable()
