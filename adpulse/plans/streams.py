@@ -24,6 +24,7 @@ from adpulse.sources.files import read_stored, stream_path
 from adpulse.sources.topics import Broker, publish_stream, stream_topic
 from adpulse.sources.workspace import run_folder
 from adpulse.streaming import jobs
+from adpulse.streaming.matching import IntervalJoin
 
 WINDOW_COLUMNS = ["window_start", "window_end", "ad_id", "click_count"]
 TTL = "10 minutes"
@@ -201,11 +202,9 @@ def stream_valid_click_counts(spark: SparkSession, folder: str, size: str = "1 h
 def stream_impression_click_match(spark: SparkSession, folder: str, ttl: str = TTL, delay: str = "1 hour") -> DataFrame:
     """Clicks joined to their impression served at most ``ttl`` earlier."""
     run = run_folder(spark, "stream_impression_click_match")
-    joined = jobs.interval_join(
-        tables.stream_table(spark, folder, "click_log"), tables.stream_table(spark, folder, "impression_log"), ttl, delay
-    )
-    run_to_end(append_table(joined, f"{run}/out", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/out").select("click_id", "impression_id", "ad_id", "served_at", "click_timestamp")
+    join = IntervalJoin(spark, f"{run}/out", f"{run}/checkpoint", ttl, delay)
+    run_to_end(join.start(tables.stream_table(spark, folder, "click_log"), tables.stream_table(spark, folder, "impression_log")))
+    return join.matches()
 
 
 SALTED_TOPIC = "clicks-keyed"

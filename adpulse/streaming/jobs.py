@@ -9,15 +9,12 @@ to run continuously.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.functions import messages as msg
-from adpulse.functions.time import interval_micros
 from adpulse.operators import reach
 from adpulse.operators.counts import window_counts
 from adpulse.sources.files import read_stored
@@ -174,26 +171,3 @@ def dedupe_stream(stream: DataFrame, ttl: str, key: str = "impression_id", ts: s
     timed = keyed.withColumn(clock, F.current_timestamp()) if by_arrival else keyed
     kept = timed.withWatermark(clock, ttl).dropDuplicatesWithinWatermark([key, *extra_keys])
     return kept.select(*stream.columns).unionByName(loose)
-
-
-def interval_join(clicks: DataFrame, impressions: DataFrame, ttl: str, delay: str) -> DataFrame:
-    """Clicks joined to the impression they name, served at most ``ttl``
-    earlier. Both sides carry watermarks, so join state is dropped once no
-    future row could match; repeated impressions are deduplicated first."""
-    span = _dt.timedelta(microseconds=interval_micros(ttl))
-    imp = (
-        impressions.where(F.col("impression_id").isNotNull() & F.col("served_at").isNotNull())
-        .select(F.col("impression_id").alias("imp_id"), "served_at")
-        .withWatermark("served_at", delay)
-        .dropDuplicatesWithinWatermark(["imp_id"])
-    )
-    clk = (
-        clicks.where(F.col("impression_id").isNotNull() & F.col("click_timestamp").isNotNull())
-        .withWatermark("click_timestamp", delay)
-    )
-    cond = (
-        (clk["impression_id"] == imp["imp_id"])
-        & (clk["click_timestamp"] >= imp["served_at"])
-        & (clk["click_timestamp"] <= imp["served_at"] + F.lit(span))
-    )
-    return clk.join(imp, cond, "inner").select("click_id", "impression_id", "ad_id", "served_at", "click_timestamp")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from adpulse.plans import integrity, streams
 from adpulse.sources.sinks import KeyedUpdates, append_table, compact, run_to_end
 from adpulse.streaming import jobs
+from adpulse.streaming.matching import IntervalJoin
 from adpulse.sources import tables
 from tests import rows as R
 from tests.support import assert_same_rows
@@ -277,3 +278,30 @@ def test_readers_start_from_the_newest_complete_compaction(spark, scratch):
     assert latest() == expected
     sink.compact(spark, jobs.AD_COUNT_SCHEMA)
     assert latest() == expected
+
+
+def test_interval_join_over_micro_batches(spark, scratch):
+    def arrive(clicks, impressions):
+        spark.createDataFrame(clicks, "click_id long, impression_id string, click_timestamp timestamp").selectExpr(
+            "click_id", "'ad' AS ad_id", "click_timestamp", "impression_id").coalesce(1).write.mode("append").parquet(f"{scratch}/clicks")
+        spark.createDataFrame(impressions, "impression_id string, served_at timestamp").coalesce(1).write.mode("append").parquet(f"{scratch}/served")
+        join = IntervalJoin(spark, f"{scratch}/out", f"{scratch}/checkpoint", "10 minutes", "1 hour")
+        streamed = [spark.readStream.schema(tables.SCHEMAS[t]).parquet(f"{scratch}/{d}") for t, d in (("click_log", "clicks"), ("impression_log", "served"))]
+        query = join.start(*streamed)
+        run_to_end(query)
+        assert not any(p.stateOperators for p in query.recentProgress), "rows must not be held in executor memory between batches"
+        return sorted(r.click_id for r in join.matches().collect()), sorted(r.impression_id for r in join.open_rows().collect())
+
+    def t(minute):
+        return R.at(f"2024-08-10 {minute // 60:02d}:{minute % 60:02d}:00")
+
+    # Made-up rows. Click 1 comes twice, 2 comes before its impression, 3 is too late for its own, 4 names nothing.
+    first = arrive([(1, "a", t(605)), (1, "a", t(605)), (2, "b", t(606)), (3, "c", t(611)), (4, None, t(605))],
+                   [("a", t(600)), ("a", t(600)), ("c", t(600)), ("old", t(30)), (None, t(600))])
+    assert first == ([1, 1], ["a", "a", "b", "c"])
+    # A repeated impression matches nothing twice; a click may name an impression of an earlier batch.
+    second = arrive([(5, "a", t(610)), (6, "old", t(35))], [("b", t(604)), ("a", t(600))])
+    assert second == ([1, 1, 2, 5], ["a", "b", "c"])
+    # Once both streams are far ahead, all that went before is forgotten.
+    assert arrive([(7, "x", t(900))], [("y", t(900))]) == ([1, 1, 2, 5], ["x", "y"])
+    assert arrive([(8, "a", t(609))], [("x", t(895))]) == ([1, 1, 2, 5, 7], ["x", "y"])
