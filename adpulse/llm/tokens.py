@@ -56,10 +56,21 @@ class Recent:
     def values(self, keys: list[str], make: Callable[[list[str]], list]) -> list:
         """The value of each of these distinct keys; ``make`` gives those of all that are not kept."""
         new, old = self._new, self._old
-        new.update({k: old[k] for k in keys if k not in new and k in old})
-        unknown = [k for k in keys if k not in new]
-        new.update(zip(unknown, make(unknown)))
-        found = [new[k] for k in keys]
+        found = list(map(new.get, keys))
+        missing = [i for i, value in enumerate(found) if value is None]
+        unknown, places = [], []
+        for i in missing:
+            key = keys[i]
+            value = old.get(key)
+            if value is None:
+                unknown.append(key)
+                places.append(i)
+            else:
+                new[key] = found[i] = value
+        made = make(unknown)
+        new.update(zip(unknown, made))
+        for i, value in zip(places, made):
+            found[i] = value
         for key in unknown:
             if len(key) > _LONGEST_KEPT:
                 del new[key]
@@ -174,7 +185,7 @@ class TokenCoder:
         first = counts.cumsum() - counts
         firsts = pc.take(split.flatten(), pa.array(first)).to_pylist()
         at[first] = len(words.dictionary) + np.arange(len(first))
-        coded = self._words.values(words.dictionary.to_pylist(), self.new_words) + self._ids(firsts)
+        coded = self._words.values(words.dictionary.to_numpy(zero_copy_only=False).tolist(), self.new_words) + self._ids(firsts)
         lengths = np.fromiter(map(len, coded), dtype="i8", count=len(coded)) // 4
         ids = gather(np.frombuffer(b"".join(coded), dtype="<u4"), (lengths.cumsum() - lengths)[at], lengths[at])
         return ids, np.add.reduceat(lengths[at], first) if len(first) else first
@@ -186,7 +197,14 @@ class TokenCoder:
     def _ids(self, texts: list[str]) -> list[bytes]:
         """The ids of short texts, part by part where their letters and signs are plain."""
         special = self._special and self._special.search("\n".join(texts))
-        cuts = [_PARTS.findall(t) if _PLAIN.fullmatch(t, t[:1] == " ") and not (special and self._special.search(t)) else None for t in texts]
+
+        def cut_up(text: str) -> list[str] | None:
+            spaced = text[:1] == " "
+            if not special and text.isascii() and text[spaced:].isalpha():
+                return [text]
+            return _PARTS.findall(text) if _PLAIN.fullmatch(text, spaced) and not (special and self._special.search(text)) else None
+
+        cuts = list(map(cut_up, texts))
         parts = list({p for cut in cuts if cut for p in cut})
         ids = dict(zip(parts, self._parts.values(parts, self._learn_parts))).__getitem__
         return [b"".join(map(ids, cut)) if cut else self._slow(text) for text, cut in zip(texts, cuts)]
