@@ -155,18 +155,24 @@ class TokenCoder:
         self._letters = byte_letters()
         self._words, self._parts = Recent(kept), Recent(kept)
 
-    def encode(self, texts: Iterable[pa.Array], chars: int = GROUP_CHARS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The ids of a group of texts of about ``chars`` bytes, one after the other, and how many each text has."""
+    def encode(self, texts: Iterable[pa.Array], chars: int = GROUP_CHARS, at_once: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of a group of texts of about ``chars`` bytes, one after the other, and how many each text has.
+
+        With ``at_once`` a group is encoded in parts of about so many bytes, which takes less memory.
+        """
         for group in grouped(texts, chars):
-            # Nothing here forms cycles, and the collector would walk all new words again and again.
-            collects = gc.isenabled()
-            gc.disable()
-            try:
-                coded = self._encode(group) if self._by_words else self._whole(group.to_pylist())
-            finally:
-                if collects:
-                    gc.enable()
-            yield coded
+            ids, lengths = zip(*map(self._coded, grouped([group], at_once or chars)))
+            yield np.concatenate(ids), np.concatenate(lengths)
+
+    def _coded(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # Nothing here forms cycles, and the collector would walk all new words again and again.
+        collects = gc.isenabled()
+        gc.disable()
+        try:
+            return self._encode(texts) if self._by_words else self._whole(texts.to_pylist())
+        finally:
+            if collects:
+                gc.enable()
 
     def tokens(self) -> dict[int, str]:
         """The token of each id, spelled in ``byte_letters``."""
@@ -213,12 +219,19 @@ class TokenCoder:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes() if text else b""
 
     def _learn_parts(self, parts: list[str]) -> list[bytes]:
-        # Bytes as Latin-1 characters, each replaced by the letter that stands for it.
         tokenize, letters = self._tokenizer.model.tokenize, self._letters
-        return [array("I", [t.id for t in tokenize(p.encode().decode("latin-1").translate(letters))]).tobytes() for p in parts]
+        space, line_end = letters[32], letters[10]
+
+        def spelled(part: str) -> str:
+            if part.isascii():  # Visible characters stand for themselves.
+                return part.replace(" ", space).replace("\n", line_end)
+            # Bytes as Latin-1 characters, each replaced by the letter that stands for it.
+            return part.encode().decode("latin-1").translate(letters)
+
+        return [array("I", [t.id for t in tokenize(spelled(p))]).tobytes() for p in parts]
 
 
 @lru_cache(maxsize=1)
-def coder(path: str) -> TokenCoder:
+def coder(path: str, kept: int = KEPT) -> TokenCoder:
     """The worker's coder for a vocabulary file, made once per process."""
-    return TokenCoder(path)
+    return TokenCoder(path, kept=kept)

@@ -9,6 +9,7 @@ from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 
 from adpulse.llm import covertree, licenses, mixing, packing, phrases, sharding, simhash, surrogates, tokenfile, toxicity
 from adpulse.llm.components import connected_components
-from adpulse.llm.tokens import vocabulary_file
+from adpulse.llm.tokens import TokenCoder, vocabulary_file
 from tests.llm.conftest import DOCS, doc, prose
 
 
@@ -458,3 +459,12 @@ def test_many_shards_are_even(spark):
         found = sharding.assign_shards(rows, "doc_id", shards, nodes).groupBy("shard").agg(F.count("*").alias("n"), F.max("slot").alias("last")).collect()
         assert len(found) == shards and {r["n"] for r in found} == {20_003 // shards, 20_003 // shards + 1}
         assert all(r["last"] == r["n"] - 1 for r in found)
+
+
+def test_groups_encoded_in_parts_have_the_same_ids():
+    # Made-up words, more than are kept, so that some are met again after they were dropped.
+    texts = pa.array([" ".join(f"w{i * j % 997}é it's\n{i}" for j in range(40)) for i in range(60)] + ["", None])
+    whole = list(TokenCoder(vocabulary_file()).encode([texts], 20_000))
+    parts = list(TokenCoder(vocabulary_file(), kept=50).encode([texts], 20_000, 3_000))
+    assert len(whole) == len(parts) > 1
+    assert all(a.tolist() == b.tolist() for one, other in zip(whole, parts) for a, b in zip(one, other))
