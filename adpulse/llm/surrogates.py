@@ -88,17 +88,18 @@ def _script(x: Column) -> Column:
     return F.when(x.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
 
 
-def _given_key(x: Column) -> Column:
+def _given_key(mention: Column) -> Column:
     """Key of the given name in a mention of a person, null if it has none."""
+    x = mention["text"]
     gender = F.when(x.rlike(f"^(?:{MALE}) "), "m").otherwise("f")
     name = F.element_at(F.split(x, " "), 2)
     return F.when(F.size(F.split(x, " ")) > 2, F.concat(F.lit("given-"), _script(name), F.lit("-"), gender, F.lit(":"), _name_key(name)))
 
 
-def _main_key(x: Column) -> Column:
+def _main_key(mention: Column) -> Column:
     """What a mention refers to, whatever its format: kind and canonical form."""
+    x, kind = mention["text"], mention["kind"]
     surname = F.element_at(F.split(x, " "), -1)
-    kind = _kind(x)
     return (
         F.when(kind == "person", F.concat(F.lit("surname-"), _script(surname), F.lit(":"), _name_key(surname)))
         .when(kind == "phone", F.concat(F.lit("phone:"), F.substring(_digits(x), -10, 10)))
@@ -208,9 +209,9 @@ def _in_format(x: Column, surrogate: Column) -> Column:
     return F.concat(F.array_join(F.transform(F.sequence(F.lit(1), F.length(x)), place), ""), F.substring(whole, F.length(surrogate) + 1, F.length(whole)))
 
 
-def _replacement(x: Column, known: Column) -> Column:
-    kind, main = _kind(x), F.element_at(known, _main_key(x))
-    given = F.element_at(known, _given_key(x))
+def _replacement(mention: Column, known: Column) -> Column:
+    x, kind = mention["text"], mention["kind"]
+    main, given = F.element_at(known, _main_key(mention)), F.element_at(known, _given_key(mention))
     new = (
         F.when(kind.isin("phone", "card", "national"), _in_format(x, main))
         .when(kind == "secret", F.concat(F.substring(x, F.lit(1), F.length(x) - F.length(_secret_value(x))), main))
@@ -229,9 +230,9 @@ def _names(people: Column, known: Column) -> Column:
     def untitled(x: Column) -> Column:
         return F.regexp_replace(x, r"^\S+ ", "")
 
-    full = F.transform(people, lambda x: pair(untitled(x), untitled(_replacement(x, known))))
-    surnames = F.transform(people, lambda x: pair(F.element_at(F.split(x, " "), -1), F.element_at(known, _main_key(x))))
-    given = F.transform(people, lambda x: pair(F.element_at(F.split(x, " "), 2), F.element_at(known, _given_key(x))))
+    full = F.transform(people, lambda m: pair(untitled(m["text"]), untitled(_replacement(m, known))))
+    surnames = F.transform(people, lambda m: pair(F.element_at(F.split(m["text"], " "), -1), F.element_at(known, _main_key(m))))
+    given = F.transform(people, lambda m: pair(F.element_at(F.split(m["text"], " "), 2), F.element_at(known, _given_key(m))))
     return F.filter(F.array_distinct(F.concat(full, surnames, given)), lambda n: n["surrogate"].isNotNull())
 
 
@@ -252,15 +253,17 @@ def replace_private(docs: DataFrame, secret: str, text: str = "text") -> DataFra
     entity recurs, and different for different entities. Texts without such
     entities, null and empty texts stay as they are, and so do repeated rows.
     """
+    # Kinds are stored with the mentions: told again at each use, they would make up nearly all of the later plans.
+    mentions = F.transform(F.regexp_extract_all(F.col(text), F.lit(PRIVATE), F.lit(0)), lambda x: F.struct(x.alias("text"), _kind(x).alias("kind")))
     located = stored(
         docs.select(
             F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.xxhash64(text).alias("text_key"),
-            F.regexp_extract_all(F.col(text), F.lit(PRIVATE), F.lit(0)).alias("mentions"),
+            mentions.alias("mentions"),
         ),
         "mentions",
     )
     private = F.coalesce(F.size("mentions") > 0, F.lit(False))
-    people = F.filter("mentions", lambda x: _kind(x) == "person")
+    people = F.filter("mentions", lambda m: m["kind"] == "person")
     keys = F.array_compact(F.array_union(F.transform("mentions", _main_key), F.transform(people, _given_key)))
     found = stored(
         located.where(private).select("text_key", F.explode(keys).alias("key")).distinct(),
@@ -271,7 +274,7 @@ def replace_private(docs: DataFrame, secret: str, text: str = "text") -> DataFra
         .agg(F.map_from_entries(F.collect_set(F.struct("key", "surrogate"))).alias("known"))
     )
     old = F.col(f"doc.`{text}`")
-    new = F.transform("mentions", lambda x: _replacement(x, F.col("known")))
+    new = F.transform("mentions", lambda m: _replacement(m, F.col("known")))
     any_name = F.array_join(F.transform("names", lambda n: F.replace(n["name"], F.lit("'"), F.lit("['’]"))), "|")
     pattern = F.concat(F.lit(r"(?<!\p{L}|\p{L}['’-])(?=\p{Lu})(?iu:"), any_name, F.lit(r")(?!\p{L}|['’-]\p{Lu})"))
     outside = F.split(old, PRIVATE, -1)

@@ -453,6 +453,11 @@ def test_masked_secrets_and_full_number_spaces_end(spark):
     assert len(set(changed)) == 10 and not set(changed) & set(texts)
 
 
+def test_plans_for_private_data_stay_small(spark, odd_docs):
+    plan = surrogates.replace_private(odd_docs, "a key")._jdf.queryExecution().optimizedPlan().toString()
+    assert len(plan) < 100_000
+
+
 def test_many_shards_are_even(spark):
     rows = spark.range(20_003).withColumnRenamed("id", "doc_id")
     for shards, nodes in ((5_000, 64), (1_000, 1)):
