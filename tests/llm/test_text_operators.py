@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import zlib
 from collections import defaultdict
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 
 from adpulse.llm import covertree, licenses, mixing, packing, phrases, sharding, simhash, surrogates, tokenfile, toxicity
 from adpulse.llm.components import connected_components
-from adpulse.llm.tokens import TokenCoder, vocabulary_file
+from adpulse.llm.tokens import TokenCoder, split_parts, vocabulary_file
 from tests.llm.conftest import DOCS, doc, prose
 
 
@@ -473,3 +474,24 @@ def test_groups_encoded_in_parts_have_the_same_ids():
     parts = list(TokenCoder(vocabulary_file(), kept=50).encode([texts], 20_000, 3_000))
     assert len(whole) == len(parts) > 1
     assert all(a.tolist() == b.tolist() for one, other in zip(whole, parts) for a, b in zip(one, other))
+
+
+@pytest.mark.parametrize("plain", [False, True])
+def test_odd_texts_have_the_ids_of_whole_ones(plain):
+    # Made-up mixtures of letters, signs and white space that a vocabulary parts in different ways.
+    signs = [*"  \n\n\t\r\v\f\x1c\x85\xa0\u2003\u3000''’×÷éßыҊ\u0301中ʔª½7!-.\x00😀", "s", "re", "Ll", "42", "<|endoftext|>"]
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 12))) for _ in range(5000)]
+    tokenizer = Tokenizer.from_file(vocabulary_file())
+    tokenizer.encode_special_tokens = plain
+    want = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    groups = list(TokenCoder(vocabulary_file(), plain=plain, kept=500).encode([pa.array(texts)], 10_000))
+    ids, lengths = (np.concatenate(x) for x in zip(*groups))
+    assert lengths.tolist() == list(map(len, want)) and ids.tolist() == [i for found in want for i in found]
+
+
+def test_words_share_their_parts_whatever_signs_they_have():
+    texts = pa.array(["so word, word. word!\nSo word", "", " word7"], pa.large_string())
+    parts, counts = split_parts(texts, np.zeros(3, dtype=bool))
+    assert parts.to_pylist() == ["so", " word", ",", " word", ".", " word", "!", "\n", "So", " word", " word", "7"]
+    assert counts.tolist() == [10, 0, 2]
