@@ -15,11 +15,8 @@ from adpulse.llm.tokens import coder, gather, vocabulary_file, with_end
 #: Documents packed together at most, and ids after which a pool is closed.
 POOL_DOCS = 2048
 POOL_IDS = 4_000_000
-#: Texts are packed in groups of about so many bytes, and encoded in smaller parts to save memory.
+#: Texts are encoded and packed in groups of about so many bytes.
 GROUP_CHARS = 4_000_000
-PART_CHARS = 2_000_000
-#: Words kept: fewer than usual, as workers hold on to them while later jobs run.
-KEPT = 50_000
 _SCHEMA = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("tokens", pa.binary()), ("doc_tokens", pa.int64()),
     ("sequence_id", pa.int64()), ("offset", pa.int64()), ("cost", pa.float64()),
@@ -83,7 +80,7 @@ def pack_documents(docs: DataFrame, end_id: int, capacity: int = 1024, vocabular
                 yield batch.column(1)
 
         left = pa.array([], pa.int64())
-        for ids, lengths in coder(file, KEPT).encode(texts(), GROUP_CHARS, PART_CHARS):
+        for ids, lengths in coder(file).encode(texts(), GROUP_CHARS):
             left = pa.concat_arrays([left, *doc_ids])
             doc_ids.clear()
             ids, lengths = with_end(ids, lengths, end_id)
