op10_near_embeddings: read and send vectors as flat numbers

Symptom: comparing vectors cost far more CPU than the comparisons themselves, most of it in Python.
Evidence: each block of 4096 vectors took about 230 ms to turn into Python lists and back, against 70 to 80 ms for the products of two blocks; single-precision vectors were widened to double before every shuffle, and the copies for other blocks were made row by row outside generated code.
Fix: take the numbers of a block from Arrow in one step, keep single-precision vectors as they are until they are compared in double precision, and make the copies with a plain exploded sequence.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 353 -> 273 s, shuffle 0.61 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.16 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 105 -> 71 MB; at 6 GB of input CPU 13503 -> 4081 s, shuffle 49.26 -> 34.19 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 1.59 GB, longest task 128 -> 78 s, peak JVM execution memory of a task 872 -> 570 MB; with hot keys, at 0.6 GB of input CPU 337 -> 265 s, shuffle 0.43 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.14 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -6,8 +6,10 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adpulse.llm.components import connected_components
 from adpulse.llm.store import stored
@@ -96,10 +98,10 @@ def near_leaves(root: Node, points: np.ndarray, radii: np.ndarray, reach: float)
 
 
 def _unit(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
-    rows = column.to_pylist()
-    out = np.zeros((len(rows), width))
-    for i, row in enumerate(rows):
-        out[i, : len(row)] = row
+    """The vectors as rows of length one, shorter ones filled up with zeros."""
+    lengths = np.asarray(pc.list_value_length(column))
+    out = np.zeros((len(column), width))
+    out[np.arange(width) < lengths[:, None]] = np.asarray(pc.list_flatten(column))
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
 
@@ -146,7 +148,9 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, centres: int = CENTRES
     odd = F.exists(numbers, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = F.coalesce(~odd & F.exists(numbers, lambda x: x != 0), F.lit(False))
     same = F.when(usable, F.concat_ws("-", F.xxhash64(numbers), F.xxhash64(F.lit(1), numbers)))
-    keyed = vectors.select("vec_id", F.when(usable, numbers).alias("vector"), same.alias("same"))
+    single = vectors.schema["embedding"].dataType.elementType == T.FloatType()
+    vector = F.col("embedding") if single else numbers
+    keyed = vectors.select("vec_id", F.when(usable, vector).alias("vector"), same.alias("same"))
     classes = stored(
         keyed.where("same IS NOT NULL AND vec_id IS NOT NULL").groupBy("same")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")),
@@ -169,7 +173,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, centres: int = CENTRES
                                   names=["node", "copies", "vector", "leaf", "gap"])
 
     placed = stored(
-        classes.select("node", "copies", "vector").mapInArrow(nearest, "node long, copies long, vector array<double>, leaf long, gap double"),
+        classes.select("node", "copies", "vector").mapInArrow(nearest, f"node long, copies long, vector array<{'float' if single else 'double'}>, leaf long, gap double"),
         "vector-leaves",
     )
     found = {r["leaf"]: r for r in placed.groupBy("leaf").agg(F.count("*").alias("n"), F.max("gap").alias("radius")).collect()}
@@ -212,9 +216,10 @@ def _plan(order: list[int], pairs: set[tuple[int, int]], sizes: dict[int, int],
 def _compare(placed: DataFrame, compared: DataFrame, least: float, width: int) -> DataFrame:
     """Compare the blocks of all groups that meet, each pair of blocks in one task."""
     own = F.struct(F.col("own").alias("g"), F.pmod(F.xxhash64("node"), F.col("own_blocks")).cast("int").alias("b"))
-    others = F.transform(F.sequence(F.lit(0), F.col("other_blocks") - 1), lambda b: F.struct(F.col("other").alias("g"), b.cast("int").alias("b")))
+    others = F.sequence(F.lit(0), F.col("other_blocks") - 1)
     sided = (
-        placed.join(F.broadcast(compared), "leaf").select("node", "copies", "vector", own.alias("mine"), F.explode(others).alias("theirs"))
+        placed.join(F.broadcast(compared), "leaf").select("node", "copies", "vector", own.alias("mine"), "other", F.explode(others).alias("b"))
+        .withColumn("theirs", F.struct(F.col("other").alias("g"), "b"))
         .select("node", "copies", "vector", F.least("mine", "theirs").alias("one"), F.greatest("mine", "theirs").alias("two"), (F.col("mine") > F.col("theirs")).alias("second"))
     )
 

@@ -277,6 +277,21 @@ def test_nearly_equal_vectors_in_the_sample_are_linked(spark):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {i: (1, 0) if i < 2 else (29, 2) for i in range(32)}
 
 
+def test_single_precision_vectors_are_sent_as_stored(spark, monkeypatch):
+    kinds, stored = {}, covertree.stored
+    monkeypatch.setattr(covertree, "stored", lambda df, name: kinds.update({name: dict(df.dtypes)}) or stored(df, name))
+    rng = np.random.default_rng(6)
+    rows = [(b + rng.normal(size=12) * s).astype("f4").tolist() for b in rng.normal(size=(9, 12)) for s in (0, 0.05, 0.2)]
+    rows += [rows[0][:5], rows[0][:5] + [0.0] * 7, [3.0], None, [], [None] * 12, [float("inf")] * 12]
+    vectors = [*enumerate(rows), (4, rows[4]), (4, rows[9]), (None, rows[0])]
+    found = []
+    for kind in ("float", "double"):
+        frame = spark.createDataFrame(vectors, f"vec_id long, embedding array<{kind}>")
+        found.append(sorted(map(str, covertree.near_vectors(frame, centres=8, block=6).collect())))
+        assert kinds["vectors"]["vector"] == kinds["vector-leaves"]["vector"] == f"array<{kind}>"
+    assert found[0] == found[1] and len(found[0]) == len(vectors)
+
+
 def test_cover_tree_prunes():
     rng = np.random.default_rng(2)
     points = np.concatenate([c + rng.normal(size=(10, 8)) * 0.01 for c in np.eye(8)])
