@@ -142,6 +142,30 @@ def test_replayed_batch_overwrites_its_folder(spark, scratch):
     assert sink.read_log(spark, jobs.WINDOW_COUNT_SCHEMA).count() == 2
 
 
+def test_latest_totals_are_found_without_sorting(spark, scratch):
+    sink = KeyedUpdates(f"{scratch}/log", jobs.WINDOW_KEYS)
+    t, t2 = R.at("2024-08-10 01:00:00"), R.at("2024-08-10 01:01:00")
+    batches = [[(t, t2, "a", 3), (None, None, None, 1), (t, t2, None, 2)], [(t, t2, "a", None), (None, t2, None, 4)], []]
+    for n, rows in enumerate(batches):
+        sink.write_batch(spark.createDataFrame(rows, jobs.WINDOW_COUNT_SCHEMA), n)
+    latest = sink.latest(spark, jobs.WINDOW_COUNT_SCHEMA)
+    assert {tuple(r) for r in latest.collect()} == {(t, t2, "a", None), (None, t2, None, 4), (t, t2, None, 2)}
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_micro_batch_is_stored_in_as_many_files_as_it_needs(spark, mid_dir, scratch):
+    from pathlib import Path
+
+    counts = jobs.watermarked_window_counts(tables.stream_table(spark, mid_dir, "click_log"), "1 day", None)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    sink = jobs.upsert_window_counts(counts, f"{scratch}/log", f"{scratch}/cp")
+    assert len(list(Path(sink.path, "batch_id=0").glob("part-*"))) == 1
+    assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive
+    assert Counter(tuple(r) for r in sink.latest(spark, jobs.WINDOW_COUNT_SCHEMA).collect()) == Counter(
+        tuple(r) for r in jobs.watermarked_window_counts(tables.clicks(spark, mid_dir), "1 day", None).collect())
+
+
 def test_stream_match_equals_batch_match(spark, mid_dir):
     batch = integrity.click_impression_match(spark, mid_dir).select("click_id", "impression_id", "click_timestamp")
     streamed = streams.stream_impression_click_match(spark, mid_dir).select("click_id", "impression_id", "click_timestamp")
