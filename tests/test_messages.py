@@ -74,6 +74,19 @@ def test_live_clicks_need_only_the_ad(spark):
     assert [(r.ad_id, r.reject_reason) for r in decoded] == [("ad1", None)] * 5
 
 
+def test_live_clicks_read_other_fields_only_on_demand(spark):
+    # Made-up live clicks, some of them broken on purpose.
+    whole = '{"ad_id": "ad1", "user_id": "u1", "ts": "2025-03-04T01:02:03Z"}'
+    values = [whole, f" \t\r\n{whole}\n", '{"ad_id": "ad1", "user_id": 7, "ts": "soon"}', f"[{whole}]", f"\u00a0{whole}", f"{whole}, 1", '"{"', "{}", "", None]
+    decoded = msg.decode_live_clicks(R.messages(spark, "ad-clicks", values))
+    got = [(r.ad_id, r.user_id, r.ts, r.reject_reason) for r in decoded.orderBy("offset").collect()]
+    full = ("ad1", "u1", dt.datetime(2025, 3, 4, 1, 2, 3), None)
+    broken = (None, None, None, "bad_json")
+    assert got == [full, full, ("ad1", None, None, None), broken, broken, broken, broken, (None, None, None, "missing_field"), broken, broken]
+    counted = msg.valid(decoded).groupBy("ad_id").count()._jdf.queryExecution().optimizedPlan().toString()
+    assert "ad_id" in counted and "user_id" not in counted and "$[0].ts" not in counted
+
+
 def test_impression_reasons(spark):
     values = [
         '{"user_id": "u1", "event_id": "ad1", "timestamp": "2024-08-10T01:02:03.123456789-07:00"}',
